@@ -24,13 +24,13 @@ def parse_due(text) -> Column:
     impossible dates give NULL. ANSI mode never raises here.
     """
     t = _col(text)
-    return F.when(t.rlike(DUE_DATE_RE), F.try_to_date(t, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(DUE_DATE_RE), F.try_to_date(t, "yyyy-M-d"))
 
 
 def token_date(token) -> Column:
     """Date from the first eight characters of a batch token, or NULL."""
     t = _col(token)
-    return F.when(t.rlike(TOKEN_DATE_RE), F.try_to_date(F.substring(t, 1, 8), F.lit("yyyyMMdd")))
+    return F.when(t.rlike(TOKEN_DATE_RE), F.try_to_date(F.substring(t, 1, 8), "yyyyMMdd"))
 
 
 def date_lit(d: _dt.date) -> Column:
