@@ -143,3 +143,12 @@ def early_intake(spark: SparkSession, data_dir: str, config: AuditConfig = EARLY
     return I.intake(batch, read_ledger(spark, data_dir), config).select(
         "row_id", "processed_on", "batch_token", "warnings", "first_name", "last_name", "email",
         "label", "email_local")
+
+
+def replay_intake_days(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ledger's growth rebuilt by one intake per token date, in date order."""
+    from regaudit.plans.jobs import replay_days
+
+    rows = replay_days(_pending(spark, data_dir), read_ledger(spark, data_dir), config)
+    return rows.select("row_id", "processed_on", "batch_token", "warnings", "first_name", "last_name",
+                       "email", "label", "email_local")

@@ -193,3 +193,10 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_triage(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The reviewed ledger after triage: actions, labels, due dates, numbers."""
     return T.drop_rule_columns(triage_ledger(_reviewed(spark, data_dir), config)).select(*LEDGER_COLUMNS)
+
+
+def review_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's line in the reviewers' sheet: by number (missing last), then row id."""
+    from regaudit.plans.jobs import review_positions
+
+    return review_positions(read_ledger(spark, data_dir)).select("row_id", "position")
