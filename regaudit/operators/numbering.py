@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from regaudit.operators.ordering import assign_positions
 
-NUMBERING_ORDER = [F.asc_nulls_last("processed_on"), "actions", "last_name", "first_name", "email", "row_id"]
+
+def numbering_keys() -> list:
+    """Sort key for unnumbered rows (a total order, ending in row_id)."""
+    return [F.asc_nulls_last("processed_on"), "actions", "last_name", "first_name", "email", "row_id"]
 
 
 def number_stats(ledger: DataFrame) -> DataFrame:
@@ -33,14 +36,14 @@ def assign_numbers(ledger: DataFrame) -> DataFrame:
     start = next_number(ledger)
     numbered = ledger.filter(F.col("number").isNotNull()).withColumn("assigned", F.lit(False))
     todo = ledger.filter(F.col("number").isNull()).drop("number")
-    fresh = assign_positions(todo, NUMBERING_ORDER, name="number", start=start).withColumn("assigned", F.lit(True))
+    fresh = assign_positions(todo, numbering_keys(), name="number", start=start).withColumn("assigned", F.lit(True))
     return numbered.unionByName(fresh)
 
 
 def numbering_order(ledger: DataFrame) -> DataFrame:
     """Position of every row in the order numbering reads the ledger."""
     keys = ledger.select("row_id", "number", "processed_on", "actions", "last_name", "first_name", "email")
-    order = [F.asc_nulls_last("number")] + NUMBERING_ORDER
+    order = [F.asc_nulls_last("number")] + numbering_keys()
     return assign_positions(keys, order).select("row_id", "position")
 
 
