@@ -39,6 +39,8 @@ def propagate_min_labels(labels: DataFrame, edges: DataFrame, max_iterations: in
     """
     spark = labels.sparkSession
     checkpoint_dir(spark)
+    # Edges are read in every round; materialise them once.
+    edges = edges.checkpoint(eager=True)
     current = labels.checkpoint(eager=True)
     for _ in range(max_iterations):
         offers = (edges.join(current.withColumnRenamed("node", "a"), "a")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regaudit.config import DEFAULT_CONFIG, PERSON_KEY, WARNING_CODES, AuditConfig
-from regaudit.functions import batch_token, date_lit, email_domain, email_local, parse_due, token_date
+from regaudit.functions import batch_token, date_lit, email_domain, email_local, has_code, parse_due, token_date
 from regaudit.operators.triage import appended_codes
 
 _WARNING_FLAGS = {
@@ -36,6 +36,12 @@ def warning_summary(flagged: DataFrame) -> DataFrame:
     return long.filter(F.col("flagged_rows") > 0).select("batch_token", "code", "flagged_rows", "batch_rows")
 
 
+def warning_summary_from_text(rows: DataFrame) -> DataFrame:
+    """:func:`warning_summary` computed from stored warnings text instead of flag columns."""
+    flags = rows.select("batch_token", *[has_code("warnings", c).alias(_WARNING_FLAGS[c]) for c in WARNING_CODES])
+    return warning_summary(flags)
+
+
 def action_summary(triaged: DataFrame) -> DataFrame:
     """Per action code appended in this run: rows that gained it, and new rows among them."""
     codes = triaged.select(F.explode(appended_codes(triaged)).alias("code"), "_was_new")
