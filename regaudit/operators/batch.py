@@ -17,6 +17,11 @@ from regaudit.operators.deliveries import accepted_pending_files
 
 BATCH_COLUMNS = ["source_file", "line_no", "batch_token", "first_name", "last_name", "email", "label"]
 
+# Up to this many pending files, their names are pushed into the registrations
+# scan as a literal IN filter, so Parquet statistics skip row groups of
+# already-loaded files; beyond it the join alone selects the rows.
+MAX_PUSHED_FILES = 2000
+
 
 def fill_key_blanks(df: DataFrame) -> DataFrame:
     """NULL names, address and label become ''; nothing is trimmed."""
@@ -26,22 +31,28 @@ def fill_key_blanks(df: DataFrame) -> DataFrame:
 def pending_batch(registrations: DataFrame, deliveries: DataFrame, keep_extra: bool = True) -> DataFrame:
     """Rows of the files intake loads now, each with its own file's token.
 
-    A semi-join on source_file against the (small) set of accepted pending
-    files; if registrations are stored partitioned by file folder, this join
-    prunes partitions at run time.
+    A join on source_file against the set of accepted pending files. A
+    bounded list of their names is also pushed into the scan, so that only
+    row groups (or partitions) of pending files are read.
     """
     files = accepted_pending_files(deliveries)
+    names = [r["source_file"] for r in files.select("source_file").limit(MAX_PUSHED_FILES + 1).collect()]
+    if len(names) <= MAX_PUSHED_FILES:
+        registrations = registrations.filter(F.col("source_file").isin(names))
     rows = registrations.join(files, "source_file", "inner")
     rows = fill_key_blanks(rows)
     extra = ["company", "registered_at"] if keep_extra else []
     return rows.select(*BATCH_COLUMNS, *extra)
 
 
-def tag_first_token(batch: DataFrame) -> DataFrame:
-    """Every row gets the token of the first pending file in source_file order."""
-    first = (batch.select("source_file", "batch_token")
-             .agg(F.min(F.struct("source_file", "batch_token")).alias("f"))
-             .first())
+def tag_first_token(batch: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Every row gets the token of the first pending file in source_file order.
+
+    ``files`` are the accepted pending files (source_file, batch_token); a
+    file with no rows still counts. Without it, the batch's own files are used.
+    """
+    source = files if files is not None else batch.select("source_file", "batch_token")
+    first = source.agg(F.min(F.struct("source_file", "batch_token")).alias("f")).first()
     token = first["f"]["batch_token"] if first and first["f"] else ""
     return batch.withColumn("batch_token", F.lit(token))
 

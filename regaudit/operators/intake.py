@@ -16,6 +16,7 @@ from regaudit.functions import date_lit
 from regaudit.operators.batch import drop_known, first_per_row, latest_per_key, tag_first_token
 from regaudit.operators.flags import flag_candidates, with_warnings
 from regaudit.operators.ordering import assign_positions
+from regaudit.session import checkpoint_dir
 
 NEW_ROW_ORDER = ["last_name", "first_name", "email", "source_file", "line_no"]
 
@@ -28,17 +29,23 @@ def unknown_registrations(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     return drop_known(latest_per_key(batch), ledger)
 
 
-def early_candidates(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def early_candidates(batch: DataFrame, ledger: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The earlier rules: first file's token, exact-row collapse, all-column match."""
-    tagged = tag_first_token(batch)
+    tagged = tag_first_token(batch, files)
     data = ["batch_token", "first_name", "last_name", "email", "label", "company", "registered_at"]
     firsts = first_per_row(tagged, data).drop("copies")
     return drop_known(firsts, ledger, keys=PERSON_KEY + ["batch_token"])
 
 
 def suspicious(candidates: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Candidates with every flag column and the warnings text."""
-    return with_warnings(flag_candidates(candidates, ledger, config), config)
+    """Candidates with every flag column and the warnings text.
+
+    The candidates feed three branches (the rows, name counts and local-part
+    counts), so they are checkpointed once instead of being recomputed from
+    the registrations scan in each branch.
+    """
+    checkpoint_dir(candidates.sparkSession)
+    return with_warnings(flag_candidates(candidates.checkpoint(eager=True), ledger, config), config)
 
 
 def next_row_id(ledger: DataFrame) -> int:
@@ -47,13 +54,15 @@ def next_row_id(ledger: DataFrame) -> int:
     return (top or 0) + 1
 
 
-def intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+def intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
+           files: DataFrame | None = None) -> DataFrame:
     """New ledger rows from a batch, with row ids continuing the ledger's.
 
     Returns only the appended rows; the ledger's own rows never change.
+    ``files`` (accepted pending files) gives the earlier rules their first token.
     """
     if config.profile == "early":
-        candidates = early_candidates(batch, ledger)
+        candidates = early_candidates(batch, ledger, files)
     else:
         candidates = unknown_registrations(batch, ledger)
     flagged = suspicious(candidates, ledger, config)

@@ -116,15 +116,19 @@ def daily_intake(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAU
     return I.intake(batch, read_ledger(spark, data_dir), config).select(*I.INTAKE_COLUMNS)
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.accepted_pending_files(read_deliveries(spark, data_dir))
+
+
 def first_token_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending rows tagged with the first pending file's token."""
-    return B.tag_first_token(_pending(spark, data_dir, keep_extra=False)).select(
+    return B.tag_first_token(_pending(spark, data_dir, keep_extra=False), _files(spark, data_dir)).select(
         "source_file", "line_no", "batch_token")
 
 
 def exact_duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending rows collapsed on all data columns, first arrival kept, copies counted."""
-    tagged = B.tag_first_token(_pending(spark, data_dir))
+    tagged = B.tag_first_token(_pending(spark, data_dir), _files(spark, data_dir))
     data = ["batch_token", "first_name", "last_name", "email", "label", "company", "registered_at"]
     return B.first_per_row(tagged, data).select(
         "source_file", "line_no", "first_name", "last_name", "email", "label", "copies")
@@ -133,14 +137,14 @@ def exact_duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFra
 def drop_known_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-collapsed pending rows the ledger does not hold with the same token."""
     ledger = read_ledger(spark, data_dir)
-    return I.early_candidates(_pending(spark, data_dir), ledger).select(
+    return I.early_candidates(_pending(spark, data_dir), ledger, _files(spark, data_dir)).select(
         "source_file", "line_no", "first_name", "last_name", "email", "label")
 
 
 def early_intake(spark: SparkSession, data_dir: str, config: AuditConfig = EARLY_CONFIG) -> DataFrame:
     """Intake under the earlier rules (first-file token, exact collapse, token-only messages)."""
     batch = _pending(spark, data_dir)
-    return I.intake(batch, read_ledger(spark, data_dir), config).select(
+    return I.intake(batch, read_ledger(spark, data_dir), config, _files(spark, data_dir)).select(
         "row_id", "processed_on", "batch_token", "warnings", "first_name", "last_name", "email",
         "label", "email_local")
 

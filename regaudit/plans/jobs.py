@@ -60,7 +60,8 @@ def run_intake(store: LedgerStore, registrations: DataFrame, config: AuditConfig
     ledger = store.read_ledger(base)
     deliveries = store.read_deliveries(base)
     run_id = store.next_run_id()
-    new_rows = I.intake(pending_batch(registrations, deliveries), ledger, config)
+    new_rows = I.intake(pending_batch(registrations, deliveries), ledger, config,
+                        D.accepted_pending_files(deliveries))
     appended = store.write_table(I.as_ledger_rows(new_rows).select(*LEDGER_COLUMNS), "ledger-append")
     rejected = D.rejected_files(deliveries.filter(F.col("loaded_run").isNull()))
     rejected_path = store.write_table(rejected, "rejected-files")

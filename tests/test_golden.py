@@ -170,3 +170,13 @@ def test_eligibility_after_followups(spark):
     df = T.mark_eligible(T.due_followups(ledger_rows(spark, rows), DEFAULT_CONFIG))
     assert [r._eligible for r in df.orderBy("row_id").collect()] == [True, False, False, True]
     assert df.filter(F.col("_r1")).count() == 1
+
+
+def test_first_token_counts_a_header_only_file(spark):
+    from regaudit.operators.batch import tag_first_token
+    from regaudit.operators.deliveries import accepted_pending_files
+    empty = "in_box/site_0/reg_20251130.csv"
+    dl = deliveries(spark, [empty, F1, F2])
+    _, batch = intake_inputs(spark)
+    tagged = tag_first_token(batch, accepted_pending_files(dl))
+    assert {r.batch_token for r in tagged.collect()} == {"20251130"}
