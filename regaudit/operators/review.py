@@ -98,6 +98,27 @@ def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "removed_rows", "edited_rows")
 
 
+def review_changes(ledger: DataFrame, edits: DataFrame) -> DataFrame:
+    """One row: changed, removed_rows, edited_rows that applying ``edits`` would cause.
+
+    Equal to :func:`ledger_changes` of the ledger and :func:`apply_edits`,
+    but only rows some edit touches are compared, so the whole ledger is
+    not joined with a second copy of itself. Edits for unknown rows and
+    edits that set a cell to its current value change nothing.
+    """
+    resolved = resolve_edits(edits)
+    removed = F.coalesce(F.col("remove"), F.lit(False))
+    differs = F.lit(False)
+    for c in REVIEW_COLUMNS:
+        differs = differs | (resolved[c].isNotNull() & ~resolved[c].eqNullSafe(F.col(f"_l_{c}")))
+    ledger_cells = ledger.select("row_id", *[F.col(c).alias(f"_l_{c}") for c in REVIEW_COLUMNS])
+    touched = resolved.join(ledger_cells, "row_id", "inner")
+    stats = touched.agg(F.count_if(removed).cast("bigint").alias("removed_rows"),
+                        F.count_if(~removed & differs).cast("bigint").alias("edited_rows"))
+    return stats.select(((F.col("removed_rows") + F.col("edited_rows")) > 0).alias("changed"),
+                        "removed_rows", "edited_rows")
+
+
 def review_backlog(reviewed: DataFrame) -> DataFrame:
     """New rows whose review answers are missing or not in a standard form."""
     new = reviewed.filter(F.col("batch_token") != "")

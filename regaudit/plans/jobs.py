@@ -79,7 +79,7 @@ def run_triage(store: LedgerStore, edits: DataFrame, config: AuditConfig = DEFAU
     """Review, triage and number the latest ledger; commit it as a new version."""
     base = store.latest()
     ledger = store.read_ledger(base)
-    change = RV.ledger_changes(ledger, RV.apply_edits(ledger, edits)).first()
+    change = RV.review_changes(ledger, edits).first()
     if not change["changed"]:
         raise ReviewUnchanged("no reviewer edit changes the ledger; triage not run")
     orphans_path = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")

@@ -172,7 +172,7 @@ def reviewed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether reviewers changed anything since intake."""
-    return RV.ledger_changes(read_ledger(spark, data_dir), _reviewed(spark, data_dir))
+    return RV.review_changes(read_ledger(spark, data_dir), read_review_edits(spark, data_dir))
 
 
 def edit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,11 @@ def test_backlog_lists_missing_and_nonstandard(spark):
     out = RV.review_backlog(led).collect()
     assert [(r.row_id, r.missing, r.nonstandard) for r in out] == [
         (1, ["grad_year", "has_licenses"], ["has_duplicate"])]
+
+
+def test_review_changes_equals_full_comparison(spark, odd_dir):
+    from regaudit.sources.tables import read_ledger, read_review_edits
+    led, e = read_ledger(spark, odd_dir), read_review_edits(spark, odd_dir)
+    quick = RV.review_changes(led, e).first()
+    full = RV.ledger_changes(led, RV.apply_edits(led, e)).first()
+    assert tuple(quick) == tuple(full)
