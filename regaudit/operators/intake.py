@@ -55,11 +55,12 @@ def next_row_id(ledger: DataFrame) -> int:
 
 
 def intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
-           files: DataFrame | None = None) -> DataFrame:
+           files: DataFrame | None = None, start_row_id: int | None = None) -> DataFrame:
     """New ledger rows from a batch, with row ids continuing the ledger's.
 
     Returns only the appended rows; the ledger's own rows never change.
-    ``files`` (accepted pending files) gives the earlier rules their first token.
+    ``files`` (accepted pending files) gives the earlier rules their first token;
+    ``start_row_id`` skips looking up the ledger's largest row id when known.
     """
     if config.profile == "early":
         candidates = early_candidates(batch, ledger, files)
@@ -69,7 +70,8 @@ def intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CO
     rows = flagged.select(
         "source_file", "line_no", "batch_token", "warnings", "first_name", "last_name", "email",
         "label", F.coalesce("email_local", F.lit("")).alias("email_local"), "company", "registered_at")
-    numbered = assign_positions(rows, NEW_ROW_ORDER, name="row_id", start=next_row_id(ledger))
+    start = start_row_id if start_row_id is not None else next_row_id(ledger)
+    numbered = assign_positions(rows, NEW_ROW_ORDER, name="row_id", start=start)
     return numbered.select(
         "row_id", date_lit(config.as_of).alias("processed_on"), "batch_token", "warnings",
         "first_name", "last_name", "email", "label", "email_local",

@@ -3,7 +3,7 @@
 * :func:`run_intake` appends today's new rows and marks their files loaded.
 * :func:`run_triage` applies reviewers' edits, refuses an untouched ledger,
   quarantines edits for unknown rows, triages, numbers and commits.
-* :func:`replay_days` runs intake once per token date, in date order.
+* :func:`replay_days` / :func:`run_replay` replay intake once per token date, in date order.
 * :func:`import_ledger_sheet` starts a ledger from a sheet kept elsewhere.
 
 Nothing here overwrites data: every version is written to new folders and
@@ -14,7 +14,6 @@ the last committed version and adds no row twice.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from regaudit.operators import review as RV
 from regaudit.operators import triage as T
 from regaudit.operators.batch import pending_batch
 from regaudit.operators.ordering import assign_positions
+from regaudit.operators.replay import replay_intake
 from regaudit.plans.triage import triage_ledger
 from regaudit.sources.export import READ_OPTIONS, export_review, sheet_number
 from regaudit.sources.ledger_store import LedgerStore, Version
@@ -95,58 +95,33 @@ def run_triage(store: LedgerStore, edits: DataFrame, config: AuditConfig = DEFAU
     return StageResult(version, result)
 
 
-def _day_of(prefix: str) -> _dt.date | None:
-    try:
-        return _dt.datetime.strptime(prefix, "%Y%m%d").date()
-    except ValueError:
-        return None
+def replay_days(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every row that one intake per token date, in date order, appends (single pass)."""
+    return replay_intake(batch, ledger, config).drop("token_day")
 
 
-def replay_days(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
-                on_day=None) -> DataFrame:
-    """Intake once per token date (first eight token characters), in date order.
+def run_replay(store: LedgerStore, registrations: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Replay the pending files day by day on the latest version, one committed version per date.
 
-    Each day matches against the ledger plus all rows appended on earlier
-    days and gets that date as its run date. ``on_day(date, rows)`` is called
-    after each day, e.g. to commit a version. Returns every appended row.
+    The rows of all days are computed once; each day's share is then written
+    and committed in date order, with that day's files marked loaded.
     """
-    keyed = batch.withColumn("_day", F.substring("batch_token", 1, 8))
-    days = sorted(r["_day"] for r in keyed.select("_day").distinct().collect())
-    current = ledger
-    appended = None
-    for day in days:
-        rows = I.intake(keyed.filter(F.col("_day") == day).drop("_day"), current,
-                        config.with_(as_of=_day_of(day)))
-        rows = rows.checkpoint(eager=True)
-        if on_day is not None:
-            on_day(day, rows)
-        current = current.unionByName(I.as_ledger_rows(rows).select(*LEDGER_COLUMNS))
-        appended = rows if appended is None else appended.unionByName(rows)
-    if appended is None:
-        return I.intake(batch.limit(0), ledger, config)
-    return appended
-
-
-def run_replay(store: LedgerStore, registrations: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """:func:`replay_days` on the latest version, committing one version per date."""
     base = store.latest()
     ledger = store.read_ledger(base)
     deliveries = store.read_deliveries(base)
-    paths = list(base.ledger_paths if base else [])
-    manifest_path = base.deliveries_path if base else None
+    rows = replay_intake(pending_batch(registrations, deliveries), ledger, config).checkpoint(eager=True)
     files = D.accepted_pending_files(deliveries).withColumn("_day", F.substring("batch_token", 1, 8))
-
-    def commit_day(day, rows):
-        nonlocal manifest_path
+    paths = list(base.ledger_paths if base else [])
+    manifest = deliveries
+    for day in sorted(r["token_day"] for r in rows.select("token_day").distinct().collect()):
         run_id = store.next_run_id()
-        appended = store.write_table(I.as_ledger_rows(rows).select(*LEDGER_COLUMNS), "ledger-append")
-        paths.append(appended)
-        manifest = store.read_deliveries(store.latest()) if store.latest() else deliveries
-        day_files = files.filter(F.col("_day") == day)
-        manifest_path = store.write_table(mark_loaded(manifest, day_files, run_id), "deliveries")
+        day_rows = rows.filter(F.col("token_day") == day)
+        paths.append(store.write_table(I.as_ledger_rows(day_rows).select(*LEDGER_COLUMNS), "ledger-append"))
+        manifest_path = store.write_table(mark_loaded(manifest, files.filter(F.col("_day") == day), run_id),
+                                          "deliveries")
+        manifest = store.spark.read.parquet(manifest_path)
         store.commit(list(paths), manifest_path, {"kind": "intake", "run_id": run_id, "token_day": day})
-
-    return replay_days(pending_batch(registrations, deliveries), ledger, config, commit_day)
+    return rows.drop("token_day")
 
 
 def review_positions(ledger: DataFrame) -> DataFrame:

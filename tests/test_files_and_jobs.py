@@ -138,20 +138,54 @@ def test_export_round_trip_keeps_odd_text(spark, scratch):
     assert got == want
 
 
+def stepwise_replay(spark, batch, ledger, config=DEFAULT_CONFIG):
+    """Brute force: run intake once per token date in order, growing the ledger."""
+    from pyspark.sql import functions as F
+    from regaudit.config import LEDGER_COLUMNS
+    from regaudit.operators import intake as I
+    keyed = batch.withColumn("_day", F.substring("batch_token", 1, 8))
+    days = sorted(r["_day"] for r in keyed.select("_day").distinct().collect())
+    current, out = ledger, []
+    for day in days:
+        d = dt.datetime.strptime(day, "%Y%m%d").date()
+        rows = I.intake(keyed.filter(F.col("_day") == day).drop("_day"), current, config.with_(as_of=d))
+        rows = rows.checkpoint(eager=True)
+        out.extend(rows.collect())
+        current = current.unionByName(I.as_ledger_rows(rows).select(*LEDGER_COLUMNS))
+    return out
+
+
 def test_replay_days_matches_day_by_day(spark):
     from frames import registrations
-    from regaudit.operators import intake as I
     from regaudit.operators.batch import pending_batch
-    files = ["s/reg_20251201.csv", "s/reg_20251202.csv"]
+    files = ["s/reg_20251201.csv", "s/reg_20251202.csv", "s/reg_20251202-1.csv", "s/reg_20251203.csv"]
     regs = registrations(spark, [
         (files[0], 2, "Ann", "Lee", "ann@x.example", "Student"),
+        (files[0], 3, "Eve", "Ash", None, "Student"),
         (files[1], 2, "Ann", "Lee", "ann@x.example", "Student"),
         (files[1], 3, "Bo", "Kim", "ann@y.example", "Staff"),
+        (files[2], 2, "Bo", "Kim", "bo@y.example", "Staff"),
+        (files[2], 3, "Fay", "Orr", "nobody", "Staff"),
+        (files[3], 2, "Ann", "Lee", "ann@z.example", "Alumni"),
+        (files[3], 3, "Gus", "Pym", "", "Student"),
+        (files[3], 4, "Bo", "Kim", "bo@y.example", "Staff"),
     ])
     batch = pending_batch(regs, deliveries(spark, files))
     led = ledger_rows(spark, [dict(first_name="Cy", email="cy@x.example", email_local="cy")])
-    out = {r.row_id: r for r in jobs.replay_days(batch, led, DEFAULT_CONFIG).collect()}
-    assert sorted(out) == [2, 3]
-    assert (out[2].first_name, out[2].processed_on, out[2].warnings) == ("Ann", dt.date(2025, 12, 1), "")
-    assert out[3].first_name == "Bo" and out[3].warnings == "LOCAL_SEEN(ann, 20251202);"
-    assert I.intake(batch, led, DEFAULT_CONFIG).count() == 2
+    got = {r.row_id: r for r in jobs.replay_days(batch, led, DEFAULT_CONFIG).collect()}
+    want = {r.row_id: r for r in stepwise_replay(spark, batch, led)}
+    assert {k: tuple(v) for k, v in got.items()} == {k: tuple(v) for k, v in want.items()}
+    assert (got[2].first_name, got[2].processed_on) == ("Eve", dt.date(2025, 12, 1))
+    assert any(r.warnings.startswith("NAME_SEEN(Ann Lee") for r in got.values())
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_replay_matches_day_by_day_on_tables(spark, medium_dir, odd_dir, which):
+    from regaudit.operators.batch import pending_batch
+    from regaudit.sources.tables import read_deliveries, read_ledger, read_registrations
+    d = medium_dir if which == "medium" else odd_dir
+    batch = pending_batch(read_registrations(spark, d), read_deliveries(spark, d))
+    led = read_ledger(spark, d)
+    got = sorted(tuple(r) for r in jobs.replay_days(batch, led, DEFAULT_CONFIG).collect())
+    want = sorted(tuple(r) for r in stepwise_replay(spark, batch, led))
+    assert got == want
