@@ -31,43 +31,50 @@ def _keyed_rows(registrations: DataFrame) -> DataFrame:
         F.when(local.isNotNull(), F.struct(F.lit(1).alias("t"), local.alias("a"), F.lit("").alias("b"))).alias("lk"))
 
 
-def propagate_min_labels(labels: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Smallest label of each node's component.
+def component_roots(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(node, root): the smallest node of each node's connected component.
 
-    ``labels`` is (node, label) with one row per node; ``edges`` is (a, b).
-    Stops when no label changes.
+    Min-label propagation with pointer jumping: each round a node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label. Labels only decrease and stay inside the component, and jumping
+    halves label paths, so rounds grow with the logarithm of the component
+    diameter rather than with the diameter itself.
     """
-    spark = labels.sparkSession
+    spark = nodes.sparkSession
     checkpoint_dir(spark)
-    # Edges are read in every round; materialise them once.
     edges = edges.checkpoint(eager=True)
-    current = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offers = (edges.join(current.withColumnRenamed("node", "a"), "a")
-                  .select(F.col("b").alias("node"), "label")
+    current = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        offers = (edges.join(current.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
                   .unionByName(edges.join(current.withColumnRenamed("node", "b"), "b")
                                .select(F.col("a").alias("node"), "label")))
         best = offers.groupBy("node").agg(F.min("label").alias("offer"))
-        step = (current.join(best, "node", "left")
-                .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("new"))
-                .checkpoint(eager=True))
-        changed = step.filter(F.col("new") < F.col("label")).limit(1).count()
-        current = step.select("node", F.col("new").alias("label"))
+        hooked = (current.join(best, "node", "left")
+                  .select("node", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("offer", "label")).alias("label")))
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = (hooked.join(parents, "label", "left")
+                  .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .checkpoint(eager=True))
+        changed = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
+        current = jumped.select("node", "label")
         if changed == 0:
-            return current
-    raise RuntimeError("label propagation did not converge")
+            return current.withColumnRenamed("label", "root")
+    raise RuntimeError("connected components did not converge")
 
 
 def registrant_clusters(registrations: DataFrame) -> DataFrame:
     """Per registration row: its cluster's first row and the cluster's size."""
     rows = _keyed_rows(registrations)
-    nodes = (rows.select(F.explode(F.array_compact(F.array("nk", "lk"))).alias("node"), "rid")
-             .groupBy("node").agg(F.min("rid").alias("label")))
+    node_first = (rows.select(F.explode(F.array_compact(F.array("nk", "lk"))).alias("node"), "rid")
+                  .groupBy("node").agg(F.min("rid").alias("first")))
     edges = rows.filter(F.col("nk").isNotNull() & F.col("lk").isNotNull()).select(
         F.col("nk").alias("a"), F.col("lk").alias("b")).distinct()
-    comp = propagate_min_labels(nodes, edges)
-    by_name = comp.select(F.col("node").alias("nk"), F.col("label").alias("_ln"))
-    by_local = comp.select(F.col("node").alias("lk"), F.col("label").alias("_ll"))
+    roots = component_roots(edges, node_first.select("node"))
+    firsts = (roots.join(node_first, "node").groupBy("root").agg(F.min("first").alias("cluster")))
+    labels = roots.join(firsts, "root").select("node", "cluster")
+    by_name = labels.select(F.col("node").alias("nk"), F.col("cluster").alias("_ln"))
+    by_local = labels.select(F.col("node").alias("lk"), F.col("cluster").alias("_ll"))
     labelled = (rows.join(by_name, "nk", "left").join(by_local, "lk", "left")
                 .withColumn("cluster", F.coalesce("_ln", "_ll", "rid")))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
