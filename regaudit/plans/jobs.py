@@ -1,6 +1,7 @@
 """Jobs that read a ledger version, run a stage and commit a new version.
 
 * :func:`run_intake` appends today's new rows and marks their files loaded.
+* :func:`run_review` applies reviewers' edits and quarantines unknown rows.
 * :func:`run_triage` applies reviewers' edits, refuses an untouched ledger,
   quarantines edits for unknown rows, triages, numbers and commits.
 * :func:`replay_days` / :func:`run_replay` replay intake once per token date, in date order.
@@ -74,20 +75,45 @@ def run_intake(store: LedgerStore, registrations: DataFrame, config: AuditConfig
     return StageResult(version, spark.read.parquet(appended), spark.read.parquet(rejected_path))
 
 
-def run_triage(store: LedgerStore, edits: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
-               export_path: str | None = None) -> StageResult:
-    """Review, triage and number the latest ledger; commit it as a new version."""
+def run_review(store: LedgerStore, edits: DataFrame) -> StageResult:
+    """Apply reviewers' edits to the latest ledger and commit the reviewed ledger.
+
+    Edits for row ids the ledger lacks are quarantined (written with the
+    version and returned as ``rejected``), never applied.
+    """
     base = store.latest()
     ledger = store.read_ledger(base)
-    change = RV.review_changes(ledger, edits).first()
-    if not change["changed"]:
-        raise ReviewUnchanged("no reviewer edit changes the ledger; triage not run")
     orphans_path = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
     known = edits.join(ledger.select("row_id"), "row_id", "left_semi")
-    reviewed = RV.apply_edits(ledger, known)
+    path = store.write_table(RV.apply_edits(ledger, known).select(*LEDGER_COLUMNS), "ledger")
+    version = store.commit([path], base.deliveries_path if base else None,
+                           {"kind": "review", "orphan_edits_path": orphans_path})
+    spark = store.spark
+    return StageResult(version, spark.read.parquet(path), spark.read.parquet(orphans_path))
+
+
+def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig = DEFAULT_CONFIG,
+               export_path: str | None = None) -> StageResult:
+    """Review, triage and number the latest ledger; commit it as a new version.
+
+    With ``edits`` the reviewers' edits are applied first and triage refuses
+    to run when they change nothing; edits for unknown rows are quarantined.
+    With ``edits=None`` the latest version is taken as already reviewed.
+    """
+    base = store.latest()
+    ledger = store.read_ledger(base)
+    meta = {"kind": "triage", "as_of": config.as_of.isoformat(), "profile": config.profile}
+    if edits is not None:
+        change = RV.review_changes(ledger, edits).first()
+        if not change["changed"]:
+            raise ReviewUnchanged("no reviewer edit changes the ledger; triage not run")
+        meta["orphan_edits_path"] = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
+        known = edits.join(ledger.select("row_id"), "row_id", "left_semi")
+        reviewed = RV.apply_edits(ledger, known)
+    else:
+        reviewed = ledger
     triaged = T.drop_rule_columns(triage_ledger(reviewed, config)).select(*LEDGER_COLUMNS)
     path = store.write_table(triaged, "ledger")
-    meta = {"kind": "triage", "as_of": config.as_of.isoformat(), "orphan_edits_path": orphans_path}
     version = store.commit([path], base.deliveries_path if base else None, meta)
     result = store.spark.read.parquet(path)
     if export_path:

@@ -189,3 +189,37 @@ def test_replay_matches_day_by_day_on_tables(spark, medium_dir, odd_dir, which):
     got = sorted(tuple(r) for r in jobs.replay_days(batch, led, DEFAULT_CONFIG).collect())
     want = sorted(tuple(r) for r in stepwise_replay(spark, batch, led))
     assert got == want
+
+
+def test_replay_job_commits_one_version_per_day(spark, scratch):
+    from frames import registrations
+    files = ["s/reg_20251201.csv", "s/reg_20251202.csv", "s/reg_20251202-1.csv"]
+    store = LedgerStore(spark, os.path.join(scratch, "store"))
+    store.import_tables(ledger_rows(spark, [dict(first_name="Cy", email="cy@x.example")]), deliveries(spark, files))
+    regs = registrations(spark, [(files[0], 2, "Ann", "Lee", "a@x.example", "Student"),
+                                 (files[1], 2, "Bo", "Kim", "b@x.example", "Staff"),
+                                 (files[2], 2, "Ann", "Lee", "a@x.example", "Student")])
+    first = store.latest().seq
+    rows = jobs.run_replay(store, regs, DEFAULT_CONFIG).collect()
+    assert sorted((r.row_id, r.first_name) for r in rows) == [(2, "Ann"), (3, "Bo")]
+    assert store.latest().seq == first + 2
+    assert store.read_ledger().count() == 3
+    loaded = {r.source_file: r.loaded_run for r in store.read_deliveries().collect()}
+    assert loaded[files[0]] == first + 1 and loaded[files[1]] == loaded[files[2]] == first + 2
+    assert jobs.run_intake(store, regs, DEFAULT_CONFIG).rows.count() == 0
+
+
+def test_review_then_early_triage_jobs(spark, scratch):
+    from regaudit.config import EARLY_CONFIG
+    store = LedgerStore(spark, os.path.join(scratch, "store"))
+    store.import_tables(ledger_rows(spark, [
+        dict(first_name="Ann", batch_token="20251202", label="Student", in_backend="0", has_licenses="No"),
+        dict(first_name="Bo", batch_token="20251202", label="Student", in_backend="2", has_licenses="No"),
+    ]), deliveries(spark, []))
+    reviewed = jobs.run_review(store, edits(spark, [
+        dict(row_id=2, edited_at=dt.datetime(2025, 12, 2), in_backend="3"),
+        dict(row_id=9, edited_at=dt.datetime(2025, 12, 2), notes="ghost")]))
+    assert [r.row_id for r in reviewed.rejected.collect()] == [9]
+    out = {r.first_name: r for r in jobs.run_triage(store, None, EARLY_CONFIG).rows.collect()}
+    assert out["Ann"].actions == "CREATE_ACCOUNT;" and out["Ann"].number is None
+    assert out["Bo"].actions == "PICK_ACCOUNT;ASSIGN_LICENSES;" and out["Bo"].batch_token == ""
