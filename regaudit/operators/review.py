@@ -51,6 +51,18 @@ def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
             .select(*out, *extra))
 
 
+def sheet_edits(sheet: DataFrame, reviewer: str, edited_at) -> DataFrame:
+    """Edits from a reviewed sheet (see :func:`regaudit.sources.export.read_review_sheet`).
+
+    Every reviewer cell becomes an edit saved at ``edited_at``; cells left
+    as they were change nothing when applied, and a marked ``remove`` cell
+    removes the row.
+    """
+    return sheet.select(
+        "row_id", F.lit(edited_at).cast("timestamp").alias("edited_at"), F.lit(reviewer).alias("reviewer"),
+        F.col("remove").cast("boolean").alias("remove"), *[F.col(c) for c in REVIEW_COLUMNS])
+
+
 def orphan_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     """Edits whose row id is not in the ledger, summarised per row id."""
     orphans = edits.join(ledger.select("row_id"), "row_id", "left_anti")

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from frames import deliveries, edits, ledger_rows
 
 from regaudit.config import DEFAULT_CONFIG
@@ -223,3 +224,36 @@ def test_review_then_early_triage_jobs(spark, scratch):
     out = {r.first_name: r for r in jobs.run_triage(store, None, EARLY_CONFIG).rows.collect()}
     assert out["Ann"].actions == "CREATE_ACCOUNT;" and out["Ann"].number is None
     assert out["Bo"].actions == "PICK_ACCOUNT;ASSIGN_LICENSES;" and out["Bo"].batch_token == ""
+
+
+def test_command_line_cycle(spark, scratch):
+    import regaudit.__main__ as cli
+    from regaudit.sources.export import read_review_sheet
+    manifest = landing(os.path.join(scratch, "landing"))
+    led = ledger_rows(spark, [dict(first_name="Zed", email="z@x.example", number=1)])
+    led.write.parquet(os.path.join(scratch, "ledger.parquet"))
+    spark.createDataFrame([(f, dt.datetime(2025, 12, 3, 6, 0), h, None, None) for f, h in manifest],
+                          DELIVERIES_SCHEMA).write.parquet(os.path.join(scratch, "deliveries.parquet"))
+    store = ["--store", os.path.join(scratch, "store")]
+    stop = spark.stop
+    spark.stop = lambda: None
+    try:
+        assert cli.main(store + ["init", "--ledger", os.path.join(scratch, "ledger.parquet"),
+                                 "--deliveries", os.path.join(scratch, "deliveries.parquet")]) == 0
+        assert cli.main(store + ["intake", "--landing", os.path.join(scratch, "landing"),
+                                 "--as-of", "2025-12-03"]) == 0
+        sheet = os.path.join(scratch, "sheet")
+        assert cli.main(store + ["export", "--out", sheet]) == 0
+        edited = os.path.join(scratch, "edited")
+        (read_review_sheet(spark, sheet)
+         .withColumn("grad_year", F.when(F.col("first_name") == "Cy", "ALUM").otherwise(F.col("grad_year")))
+         .write.parquet(edited + ".rows"))
+        from regaudit.operators.review import sheet_edits
+        sheet_edits(spark.read.parquet(edited + ".rows"), "rv-t", dt.datetime(2025, 12, 3, 9)) \
+            .write.parquet(edited + ".edits")
+        assert cli.main(store + ["triage", "--edits", edited + ".edits", "--as-of", "2025-12-03"]) == 0
+    finally:
+        spark.stop = stop
+    rows = {r.first_name: r for r in LedgerStore(spark, os.path.join(scratch, "store")).read_ledger().collect()}
+    assert rows["Cy"].label == "Alumni" and rows["Cy"].actions == "CHANGE_TO_ALUMNI;"
+    assert sorted(r.number for r in rows.values()) == [1, 2, 3, 4, 5, 6]
