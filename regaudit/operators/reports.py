@@ -184,3 +184,42 @@ def relabel_readd_risk(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     return candidates.join(labels, key, "inner").select(
         "source_file", "line_no", *key, "label", "ledger_labels")
 
+
+
+def reviewer_activity(edits: DataFrame) -> DataFrame:
+    """Per reviewer and day: edits saved, distinct rows edited, removals, and cells touched."""
+    from regaudit.operators.review import EDIT_COLUMNS
+    cells = sum((F.col(c).isNotNull().cast("int") for c in EDIT_COLUMNS), F.lit(0))
+    per_row = (edits.withColumn("day", F.to_date("edited_at"))
+               .groupBy("reviewer", "day", "row_id")
+               .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce("remove", F.lit(False))).alias("_rm"),
+                    F.sum(cells).alias("_cells")))
+    return (per_row.groupBy("reviewer", "day")
+            .agg(F.sum("_n").cast("bigint").alias("edits"), F.count(F.lit(1)).cast("bigint").alias("rows_edited"),
+                 F.sum("_rm").cast("bigint").alias("removals"), F.sum("_cells").cast("bigint").alias("cells")))
+
+
+def number_gaps(ledger: DataFrame) -> DataFrame:
+    """Runs of record numbers below the largest that no ledger row holds.
+
+    Distinct numbers get consecutive positions (no global window); joining
+    each position with the next pairs every number with its successor.
+    """
+    from regaudit.operators.ordering import assign_positions
+    nums = ledger.select("number").filter(F.col("number").isNotNull()).distinct()
+    placed = assign_positions(nums, ["number"], name="_p")
+    nxt = placed.select((F.col("_p") - 1).alias("_p"), F.col("number").alias("_next"))
+    first = placed.filter(F.col("_p") == 1).select(F.lit(0).cast("bigint").alias("number"), F.lit(0).alias("_p"),
+                                                    F.col("number").alias("_next"))
+    pairs = placed.join(nxt, "_p").select("number", "_p", "_next").unionByName(first)
+    return (pairs.filter(F.col("_next") - F.col("number") > 1)
+            .select((F.col("number") + 1).cast("bigint").alias("first_missing"),
+                    (F.col("_next") - 1).cast("bigint").alias("last_missing"),
+                    (F.col("_next") - F.col("number") - 1).cast("bigint").alias("missing")))
+
+
+def repeated_followups(ledger: DataFrame) -> DataFrame:
+    """Rows whose action history holds the follow-up action two or more times."""
+    sent = (F.size(F.split(F.concat(F.lit(";"), F.col("actions")), ";SEND_FOLLOWUP;", -1)) - 1)
+    return (ledger.withColumn("followups", sent.cast("bigint")).filter(F.col("followups") >= 2)
+            .select("row_id", "number", "batch_token", "email", "followups", "followup_due", "email_text"))

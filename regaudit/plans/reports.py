@@ -86,3 +86,18 @@ def relabel_readd_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_ledger(spark, data_dir)
     cands = _unknown(_pending(spark, data_dir, keep_extra=False), ledger)
     return R.relabel_readd_risk(cands, ledger)
+
+
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review workload per reviewer and day."""
+    return R.reviewer_activity(read_review_edits(spark, data_dir))
+
+
+def number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record numbers never handed out, as runs."""
+    return R.number_gaps(read_ledger(spark, data_dir))
+
+
+def repeated_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows already chased two or more times."""
+    return R.repeated_followups(read_ledger(spark, data_dir))

@@ -180,3 +180,14 @@ def test_first_token_counts_a_header_only_file(spark):
     _, batch = intake_inputs(spark)
     tagged = tag_first_token(batch, accepted_pending_files(dl))
     assert {r.batch_token for r in tagged.collect()} == {"20251130"}
+
+
+def test_number_gaps_and_repeated_followups(spark):
+    from regaudit.operators.reports import number_gaps, repeated_followups
+    led = ledger_rows(spark, [dict(number=n, actions=a) for n, a in [
+        (3, "SEND_FOLLOWUP;"), (4, "SEND_FOLLOWUP;PICK_ACCOUNT;SEND_FOLLOWUP;"), (4, ""), (9, "X_SEND_FOLLOWUP;"),
+        (None, "SEND_FOLLOWUP;SEND_FOLLOWUP;SEND_FOLLOWUP;"), (10, "")]])
+    gaps = sorted(tuple(r) for r in number_gaps(led).collect())
+    assert gaps == [(1, 2, 2), (5, 8, 4)]
+    chased = {r.row_id: r.followups for r in repeated_followups(led).collect()}
+    assert chased == {2: 2, 5: 3}
