@@ -220,6 +220,6 @@ def number_gaps(ledger: DataFrame) -> DataFrame:
 
 def repeated_followups(ledger: DataFrame) -> DataFrame:
     """Rows whose action history holds the follow-up action two or more times."""
-    sent = (F.size(F.split(F.concat(F.lit(";"), F.col("actions")), ";SEND_FOLLOWUP;", -1)) - 1)
+    sent = F.size(F.filter(F.split(F.col("actions"), ";"), lambda code: code == F.lit("SEND_FOLLOWUP")))
     return (ledger.withColumn("followups", sent.cast("bigint")).filter(F.col("followups") >= 2)
             .select("row_id", "number", "batch_token", "email", "followups", "followup_due", "email_text"))

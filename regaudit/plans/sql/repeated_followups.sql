@@ -1,5 +1,4 @@
-SELECT row_id, number, batch_token, email,
-       CAST((length(';' || actions) - length(replace(';' || actions, ';SEND_FOLLOWUP;', ''))) / 15 AS BIGINT) AS followups,
-       followup_due, email_text
-FROM ledger
-WHERE (length(';' || actions) - length(replace(';' || actions, ';SEND_FOLLOWUP;', ''))) / 15 >= 2
+WITH c AS (
+  SELECT *, CAST(len(list_filter(string_split(actions, ';'), lambda x: x = 'SEND_FOLLOWUP')) AS BIGINT) AS followups
+  FROM ledger)
+SELECT row_id, number, batch_token, email, followups, followup_due, email_text FROM c WHERE followups >= 2
