@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from regaudit.config import PERSON_KEY
 from regaudit.functions import blank_to_empty
 from regaudit.operators.deliveries import accepted_pending_files
+from regaudit.operators.joins import restrict_to_keys
 
 BATCH_COLUMNS = ["source_file", "line_no", "batch_token", "first_name", "last_name", "email", "label"]
 
@@ -85,8 +86,10 @@ def first_per_row(batch: DataFrame, data_columns) -> DataFrame:
 def drop_known(batch: DataFrame, ledger: DataFrame, keys=PERSON_KEY) -> DataFrame:
     """Rows whose key no ledger row holds (a true anti-join).
 
-    The ledger's keys are made distinct first, so a key the ledger holds many
-    times is shuffled once and cannot fan out or skew the join.
+    The ledger's keys are first narrowed to the batch's keys (a broadcast
+    filter when the batch is small, so the ledger is not shuffled) and made
+    distinct, so a key the ledger holds many times cannot fan out or skew
+    the join.
     """
-    known = ledger.select(*keys).distinct()
+    known = restrict_to_keys(ledger.select(*keys), batch, keys).distinct()
     return batch.join(known, list(keys), "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from regaudit.config import DEFAULT_CONFIG, AuditConfig
 from regaudit.functions import append_if, code, email_local, matches, with_values
+from regaudit.operators.joins import bounded_count, restrict_to_keys
 
 
 def with_email_local(df: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def alumni_flag(df: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFram
     return df.withColumn("alumni", matches("email", config.alumni_regex))
 
 
-def key_counts(batch: DataFrame, ledger: DataFrame, keys, ledger_filter=None) -> DataFrame:
+def key_counts(batch: DataFrame, ledger: DataFrame, keys, ledger_filter=None,
+               batch_rows: int | None = None) -> DataFrame:
     """Per key present in ``batch``: rows in the batch and rows in the ledger.
 
     NULL key values group together (as Spark's grouping does); pass
@@ -34,6 +36,8 @@ def key_counts(batch: DataFrame, ledger: DataFrame, keys, ledger_filter=None) ->
     led = ledger.select(*keys)
     if ledger_filter is not None:
         led = led.filter(ledger_filter)
+    # Only ledger rows sharing a key with the batch can matter.
+    led = restrict_to_keys(led, batch, keys, small_rows=batch_rows)
     both = (batch.select(*keys, F.lit(1).alias("_b"), F.lit(0).alias("_l"))
             .unionByName(led.select(*keys, F.lit(0).alias("_b"), F.lit(1).alias("_l"))))
     return (both.groupBy(*keys)
@@ -55,16 +59,16 @@ def _join_counts(batch: DataFrame, counts: DataFrame, keys, null_safe: bool) ->
     return batch.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
-def name_flags(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def name_flags(batch: DataFrame, ledger: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Add name_count (batch rows with the same names) and name_ledger_rows."""
     keys = ["first_name", "last_name"]
-    counts = key_counts(batch, ledger, keys)
+    counts = key_counts(batch, ledger, keys, batch_rows=batch_rows)
     return (_join_counts(batch, counts, keys, null_safe=False)
             .withColumnRenamed("batch_rows", "name_count")
             .withColumnRenamed("ledger_rows", "name_ledger_rows"))
 
 
-def local_flags(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def local_flags(batch: DataFrame, ledger: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Add local_count and local_ledger_rows for the batch's email_local.
 
     Batch rows without a local part count as one group with each other but
@@ -72,7 +76,8 @@ def local_flags(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     keys = ["email_local"]
     counts = key_counts(batch, ledger, keys,
-                        ledger_filter=F.col("email_local").isNotNull() & (F.col("email_local") != ""))
+                        ledger_filter=F.col("email_local").isNotNull() & (F.col("email_local") != ""),
+                        batch_rows=batch_rows)
     return (_join_counts(batch, counts, keys, null_safe=True)
             .withColumnRenamed("batch_rows", "local_count")
             .withColumnRenamed("ledger_rows", "local_ledger_rows"))
@@ -81,9 +86,10 @@ def local_flags(batch: DataFrame, ledger: DataFrame) -> DataFrame:
 def flag_candidates(candidates: DataFrame, ledger: DataFrame,
                     config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """All intake flags of the new rows as boolean and count columns."""
+    rows = bounded_count(candidates)
     df = alumni_flag(with_email_local(candidates), config)
-    df = name_flags(df, ledger)
-    df = local_flags(df, ledger)
+    df = name_flags(df, ledger, rows)
+    df = local_flags(df, ledger, rows)
     return (df.withColumn("name_repeat", F.col("name_count") > 1)
             .withColumn("name_seen", F.col("name_ledger_rows") > 0)
             .withColumn("local_repeat", F.col("local_count") > 1)

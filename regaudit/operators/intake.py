@@ -25,15 +25,21 @@ INTAKE_COLUMNS = ["row_id", "processed_on", "batch_token", "warnings", "first_na
 
 
 def unknown_registrations(batch: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Last arrival per person key, minus keys already in the ledger."""
-    return drop_known(latest_per_key(batch), ledger)
+    """Last arrival per person key, minus keys already in the ledger.
+
+    The collapsed batch is checkpointed: its size decides whether its keys
+    are broadcast, and the ledger match and later steps reuse it.
+    """
+    checkpoint_dir(batch.sparkSession)
+    return drop_known(latest_per_key(batch).checkpoint(eager=True), ledger)
 
 
 def early_candidates(batch: DataFrame, ledger: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The earlier rules: first file's token, exact-row collapse, all-column match."""
     tagged = tag_first_token(batch, files)
     data = ["batch_token", "first_name", "last_name", "email", "label", "company", "registered_at"]
-    firsts = first_per_row(tagged, data).drop("copies")
+    checkpoint_dir(batch.sparkSession)
+    firsts = first_per_row(tagged, data).drop("copies").checkpoint(eager=True)
     return drop_known(firsts, ledger, keys=PERSON_KEY + ["batch_token"])
 
 

@@ -25,6 +25,7 @@ from regaudit.config import DEFAULT_CONFIG, PERSON_KEY, AuditConfig
 from regaudit.operators.batch import drop_known
 from regaudit.operators.flags import alumni_flag, with_email_local, with_warnings
 from regaudit.operators.intake import next_row_id
+from regaudit.operators.joins import restrict_to_keys
 from regaudit.operators.ordering import assign_positions
 from regaudit.session import checkpoint_dir
 
@@ -44,6 +45,7 @@ def first_day_rows(batch: DataFrame) -> DataFrame:
 def _day_flags(cands: DataFrame, ledger_keys: DataFrame, keys, prefix: str, null_safe: bool) -> DataFrame:
     """Per (key, day) of the candidates: same-day count and seen (ledger or earlier day)."""
     per_day = cands.groupBy(*keys, DAY).agg(F.count(F.lit(1)).cast("bigint").alias(f"{prefix}_count"))
+    ledger_keys = restrict_to_keys(ledger_keys, cands, keys)
     both = (per_day.select(*keys, F.col(DAY).alias("_d"), F.lit(0).alias("_led"))
             .unionByName(ledger_keys.select(*keys, F.lit(None).cast("string").alias("_d"), F.lit(1).alias("_led"))))
     per_key = both.groupBy(*keys).agg(F.min("_d").alias("_min_day"), F.max("_led").alias("_in_ledger"))
