@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from regaudit.config import DEFAULT_CONFIG, PERSON_KEY, WARNING_CODES, AuditConfig
 from regaudit.functions import batch_token, date_lit, email_domain, email_local, has_code, parse_due, token_date
+from regaudit.operators.joins import restrict_to_keys
 from regaudit.operators.triage import appended_codes
 
 _WARNING_FLAGS = {
@@ -179,7 +180,7 @@ def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
 def relabel_readd_risk(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """New rows whose names and address the ledger holds under another label."""
     key = ["first_name", "last_name", "email"]
-    labels = (ledger.select(*key, "label").distinct()
+    labels = (restrict_to_keys(ledger.select(*key, "label"), candidates, key).distinct()
               .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("ledger_labels")))
     return candidates.join(labels, key, "inner").select(
         "source_file", "line_no", *key, "label", "ledger_labels")
