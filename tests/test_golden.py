@@ -191,3 +191,17 @@ def test_number_gaps_and_repeated_followups(spark):
     assert gaps == [(1, 2, 2), (5, 8, 4)]
     chased = {r.row_id: r.followups for r in repeated_followups(led).collect()}
     assert chased == {2: 2, 5: 3}
+
+
+def test_empty_inputs(spark):
+    from regaudit.operators.reports import number_gaps
+    from regaudit.plans.triage import triage_ledger
+    ledger, batch = intake_inputs(spark)
+    assert I.intake(batch.limit(0), ledger, DEFAULT_CONFIG).count() == 0
+    empty_ledger = ledger.limit(0)
+    rows = I.intake(batch, empty_ledger, DEFAULT_CONFIG).collect()
+    assert sorted(r.row_id for r in rows) == list(range(1, 11))
+    numbered = ledger_rows(spark, [dict(number=i) for i in (1, 2, 5)])
+    assert sorted(r.number for r in N.assign_numbers(numbered).collect()) == [1, 2, 5]
+    assert number_gaps(empty_ledger).count() == 0
+    assert triage_ledger(empty_ledger, DEFAULT_CONFIG).count() == 0
