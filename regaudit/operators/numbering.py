@@ -31,9 +31,13 @@ def next_number(ledger: DataFrame) -> int:
     return number_stats(ledger).first()["next_number"]
 
 
-def assign_numbers(ledger: DataFrame) -> DataFrame:
-    """Number every unnumbered row; add ``assigned`` for rows numbered now."""
-    start = next_number(ledger)
+def assign_numbers(ledger: DataFrame, start: int | None = None) -> DataFrame:
+    """Number every unnumbered row; add ``assigned`` for rows numbered now.
+
+    ``start`` is the first number to hand out when already known (see
+    :func:`next_number_after_review`); otherwise it is looked up.
+    """
+    start = start if start is not None else next_number(ledger)
     numbered = ledger.filter(F.col("number").isNotNull()).withColumn("assigned", F.lit(False))
     todo = ledger.filter(F.col("number").isNull()).drop("number")
     fresh = assign_positions(todo, numbering_keys(), name="number", start=start).withColumn("assigned", F.lit(True))
@@ -57,3 +61,18 @@ def ledger_order_by_action(ledger: DataFrame) -> DataFrame:
     """The earlier presentation order: action text, then row id."""
     keys = ledger.select("row_id", "actions")
     return assign_positions(keys, ["actions", "row_id"]).select("row_id", "actions", "position")
+
+
+def next_number_after_review(ledger: DataFrame, edits: DataFrame) -> int:
+    """The next free number of the ledger once ``edits`` are applied.
+
+    Edits never change numbers, only remove rows, so this reads the ledger's
+    row_id and number columns and drops rows whose latest removal answer is
+    true; the ledger is not joined with the edit values again.
+    """
+    touched = edits.filter(F.col("remove").isNotNull())
+    latest = touched.groupBy("row_id").agg(F.max(F.struct("edited_at", "remove")).getField("remove").alias("rm"))
+    removed = latest.filter(F.col("rm")).select("row_id")
+    numbers = ledger.select("row_id", "number").filter(F.col("number").isNotNull())
+    top = numbers.join(removed, "row_id", "left_anti").agg(F.max("number").alias("m")).first()["m"]
+    return (top or 0) + 1

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from regaudit.config import DEFAULT_CONFIG, LEDGER_COLUMNS, LEDGER_HEADERS, AuditConfig
 from regaudit.operators import deliveries as D
 from regaudit.operators import intake as I
+from regaudit.operators import numbering as N
 from regaudit.operators import review as RV
 from regaudit.operators import triage as T
 from regaudit.operators.batch import pending_batch
@@ -110,9 +111,11 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
         meta["orphan_edits_path"] = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
         known = edits.join(ledger.select("row_id"), "row_id", "left_semi")
         reviewed = RV.apply_edits(ledger, known)
+        first_number = N.next_number_after_review(ledger, known)
     else:
         reviewed = ledger
-    triaged = T.drop_rule_columns(triage_ledger(reviewed, config)).select(*LEDGER_COLUMNS)
+        first_number = None
+    triaged = T.drop_rule_columns(triage_ledger(reviewed, config, first_number)).select(*LEDGER_COLUMNS)
     path = store.write_table(triaged, "ledger")
     version = store.commit([path], base.deliveries_path if base else None, meta)
     result = store.spark.read.parquet(path)

@@ -29,16 +29,18 @@ def _reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.apply_edits(read_ledger(spark, data_dir), read_review_edits(spark, data_dir))
 
 
-def triage_ledger(reviewed: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+def triage_ledger(reviewed: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
+                  first_number: int | None = None) -> DataFrame:
     """Rules, then numbering on the final actions, then new flags cleared.
 
     Rule flag columns (``_*``) are kept for summaries; drop them with
-    :func:`regaudit.operators.triage.drop_rule_columns`.
+    :func:`regaudit.operators.triage.drop_rule_columns`. ``first_number``
+    is the next free number when already known.
     """
     ruled = T.recommend(reviewed, config)
     if config.profile == "early":
         return T.clear_new_flags(ruled)
-    numbered = N.assign_numbers(ruled).drop("assigned")
+    numbered = N.assign_numbers(ruled, first_number).drop("assigned")
     return T.clear_new_flags(numbered)
 
 
@@ -192,7 +194,10 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_triage(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The reviewed ledger after triage: actions, labels, due dates, numbers."""
-    return T.drop_rule_columns(triage_ledger(_reviewed(spark, data_dir), config)).select(*LEDGER_COLUMNS)
+    ledger, edits = read_ledger(spark, data_dir), read_review_edits(spark, data_dir)
+    reviewed = RV.apply_edits(ledger, edits)
+    start = N.next_number_after_review(ledger, edits)
+    return T.drop_rule_columns(triage_ledger(reviewed, config, start)).select(*LEDGER_COLUMNS)
 
 
 def review_export(spark: SparkSession, data_dir: str) -> DataFrame:
