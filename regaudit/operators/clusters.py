@@ -42,12 +42,13 @@ def component_roots(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
+    # Each edge in both directions, so one join per round reaches every neighbour.
+    arcs = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+            .checkpoint(eager=True))
     current = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        offers = (edges.join(current.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-                  .unionByName(edges.join(current.withColumnRenamed("node", "b"), "b")
-                               .select(F.col("a").alias("node"), "label")))
+        offers = arcs.join(current.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         best = offers.groupBy("node").agg(F.min("label").alias("offer"))
         hooked = (current.join(best, "node", "left")
                   .select("node", F.col("label").alias("old"),
