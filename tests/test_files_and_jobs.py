@@ -257,3 +257,16 @@ def test_command_line_cycle(spark, scratch):
     rows = {r.first_name: r for r in LedgerStore(spark, os.path.join(scratch, "store")).read_ledger().collect()}
     assert rows["Cy"].label == "Alumni" and rows["Cy"].actions == "CHANGE_TO_ALUMNI;"
     assert sorted(r.number for r in rows.values()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_csv_quoted_line_breaks_and_unknown_columns(spark, scratch):
+    # made-up registrants; one name holds a line break inside quotes
+    header = ["NOTE", "FIRST NAME", "LAST NAME", "COMPANY EMAIL", "LABEL"]
+    write(os.path.join(scratch, "in/reg_20251205.csv"),
+          ",".join(header) + "\n"
+          'x,"Ann\nMarie",Lee,am@campus.example,Student\n'
+          "y,Bo,Kim,bk@campus.example, Staff\n")
+    rows = sorted(read_registration_files(spark, scratch, [("in/reg_20251205.csv", header)],
+                                          multi_line=True).collect(), key=lambda r: r.line_no)
+    assert [(r.line_no, r.first_name, r.label) for r in rows] == [(2, "Ann\nMarie", "Student"), (3, "Bo", " Staff")]
+    assert "NOTE" not in rows[0].asDict()
