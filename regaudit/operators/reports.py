@@ -61,19 +61,26 @@ def registration_counts(registrations: DataFrame) -> DataFrame:
 
 
 def repeat_registrants(registrations: DataFrame) -> DataFrame:
-    """People (names and address) found in two or more files."""
+    """People (names and address) found in two or more files.
+
+    File counts come from one row per (person, file); labels from one row
+    per (person, label), so neither step collects anything that grows with
+    the number of files a person appears in.
+    """
     key = ["first_name", "last_name", "email"]
     regs = registrations.select("source_file", "label", *[F.coalesce(k, F.lit("")).alias(k) for k in key])
-    per_file = (regs.groupBy(*key, "source_file")
-                .agg(F.count(F.lit(1)).alias("n"), F.collect_set("label").alias("labels")))
+    per_file = regs.groupBy(*key, "source_file").agg(F.count(F.lit(1)).alias("n"))
     people = (per_file.groupBy(*key)
               .agg(F.count(F.lit(1)).cast("bigint").alias("files"),
                    F.sum("n").cast("bigint").alias("rows"),
-                   F.min("source_file").alias("_first"), F.max("source_file").alias("_last"),
-                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("labels")))).alias("labels")))
-    return (people.filter(F.col("files") >= 2)
+                   F.min("source_file").alias("_first"), F.max("source_file").alias("_last"))
+              .filter(F.col("files") >= 2))
+    labels = (regs.filter(F.col("label").isNotNull()).select(*key, "label").distinct()
+              .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("labels")))
+    return (people.join(labels, key, "left")
             .select(*key, "files", "rows", batch_token("_first").alias("first_token"),
-                    batch_token("_last").alias("last_token"), "labels"))
+                    batch_token("_last").alias("last_token"),
+                    F.coalesce("labels", F.array().cast("array<string>")).alias("labels")))
 
 
 def with_local_and_domain(registrations: DataFrame) -> DataFrame:
