@@ -231,3 +231,22 @@ def repeated_followups(ledger: DataFrame) -> DataFrame:
     sent = F.size(F.filter(F.split(F.col("actions"), ";"), lambda code: code == F.lit("SEND_FOLLOWUP")))
     return (ledger.withColumn("followups", sent.cast("bigint")).filter(F.col("followups") >= 2)
             .select("row_id", "number", "batch_token", "email", "followups", "followup_due", "email_text"))
+
+
+def label_drift(registrations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """People whose registered labels differ from the labels their ledger rows now hold.
+
+    Registrations with NULL names or address are read as ''; labels are
+    compared as distinct sets, so a person who registered as 'Student' and
+    was corrected to 'Alumni' appears with both lists. Only people found in
+    both tables are listed.
+    """
+    key = ["first_name", "last_name", "email"]
+    regs = registrations.select(*[F.coalesce(k, F.lit("")).alias(k) for k in key], "label")
+    registered = (regs.filter(F.col("label").isNotNull()).distinct()
+                  .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("registered_labels")))
+    held = (restrict_to_keys(ledger.select(*key, "label"), registered, key).distinct()
+            .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("ledger_labels")))
+    return (registered.join(held, key, "inner")
+            .filter(F.col("registered_labels") != F.col("ledger_labels"))
+            .select(*key, "registered_labels", "ledger_labels"))

@@ -101,3 +101,8 @@ def number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows already chased two or more times."""
     return R.repeated_followups(read_ledger(spark, data_dir))
+
+
+def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose self-chosen labels differ from their corrected ledger labels."""
+    return R.label_drift(read_registrations(spark, data_dir), read_ledger(spark, data_dir))
