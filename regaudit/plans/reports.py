@@ -9,14 +9,14 @@ from regaudit.operators import deliveries as D
 from regaudit.operators import reports as R
 from regaudit.operators import review as RV
 from regaudit.operators import triage as T
-from regaudit.plans.intake import _flagged, _pending
+from regaudit.plans.intake import flagged_rows, pending_rows
 from regaudit.operators.intake import unknown_registrations as _unknown
 from regaudit.sources.tables import read_deliveries, read_ledger, read_registrations, read_review_edits
 
 
 def intake_warning_summary(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per batch token and warning code: flagged new rows and all new rows."""
-    return R.warning_summary(_flagged(spark, data_dir, config))
+    return R.warning_summary(flagged_rows(spark, data_dir, config))
 
 
 def triage_action_summary(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -84,7 +84,7 @@ def ledger_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def relabel_readd_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending new rows already in the ledger under another label."""
     ledger = read_ledger(spark, data_dir)
-    cands = _unknown(_pending(spark, data_dir, keep_extra=False), ledger)
+    cands = _unknown(pending_rows(spark, data_dir, keep_extra=False), ledger)
     return R.relabel_readd_risk(cands, ledger)
 
 
