@@ -3,8 +3,9 @@
 Repeat and seen tests share one aggregation per key: batch rows and ledger
 rows are unioned, counted per key with map-side combining, and the counts
 are joined back to the batch. Hot keys are therefore reduced before the
-shuffle, and the join back is the only place a hot key meets many rows; AQE
-splits such skewed join partitions.
+shuffle. The join back is the only place a hot key meets many rows: the
+counts are broadcast when the batch is under a counted bound, and otherwise
+AQE splits skewed join partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regaudit.config import DEFAULT_CONFIG, AuditConfig
 from regaudit.functions import append_if, code, email_local, matches, with_values
-from regaudit.operators.joins import bounded_count, restrict_to_keys
+from regaudit.operators.joins import BROADCAST_ROWS, bounded_count, restrict_to_keys
 
 
 def with_email_local(df: DataFrame) -> DataFrame:
@@ -46,7 +47,12 @@ def key_counts(batch: DataFrame, ledger: DataFrame, keys, ledger_filter=None,
             .filter(F.col("batch_rows") > 0))
 
 
-def _join_counts(batch: DataFrame, counts: DataFrame, keys, null_safe: bool) -> DataFrame:
+def _join_counts(batch: DataFrame, counts: DataFrame, keys, null_safe: bool,
+                 batch_rows: int | None = None) -> DataFrame:
+    # counts has at most one row per batch row; under the bound it is broadcast,
+    # which also makes the join indifferent to a hot key on the batch side.
+    if batch_rows is not None and batch_rows <= BROADCAST_ROWS:
+        counts = F.broadcast(counts)
     if not null_safe:
         return batch.join(counts, list(keys), "left")
     cond = None
@@ -63,7 +69,7 @@ def name_flags(batch: DataFrame, ledger: DataFrame, batch_rows: int | None = Non
     """Add name_count (batch rows with the same names) and name_ledger_rows."""
     keys = ["first_name", "last_name"]
     counts = key_counts(batch, ledger, keys, batch_rows=batch_rows)
-    return (_join_counts(batch, counts, keys, null_safe=False)
+    return (_join_counts(batch, counts, keys, null_safe=False, batch_rows=batch_rows)
             .withColumnRenamed("batch_rows", "name_count")
             .withColumnRenamed("ledger_rows", "name_ledger_rows"))
 
@@ -78,7 +84,7 @@ def local_flags(batch: DataFrame, ledger: DataFrame, batch_rows: int | None = No
     counts = key_counts(batch, ledger, keys,
                         ledger_filter=F.col("email_local").isNotNull() & (F.col("email_local") != ""),
                         batch_rows=batch_rows)
-    return (_join_counts(batch, counts, keys, null_safe=True)
+    return (_join_counts(batch, counts, keys, null_safe=True, batch_rows=batch_rows)
             .withColumnRenamed("batch_rows", "local_count")
             .withColumnRenamed("ledger_rows", "local_ledger_rows"))
 
