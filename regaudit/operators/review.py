@@ -4,7 +4,9 @@ Edits are resolved per (row, column) by an aggregation over row_id: the
 value of the latest edit that touched the column wins, ties at the same
 instant go to the greatest value (true beats false for removals). Partial
 aggregation collapses a row's many edits before the shuffle, and the result
-has one row per edited ledger row, which is then joined to the ledger.
+has one row per edited ledger row, which is then joined to the ledger
+(broadcast when a bounded count shows the edits are few, so the ledger is
+read without a shuffle).
 """
 
 from __future__ import annotations
@@ -14,10 +16,20 @@ from pyspark.sql import functions as F
 
 from regaudit.config import LEDGER_COLUMNS, REVIEW_COLUMNS
 from regaudit.functions import is_digits
+from regaudit.operators.joins import BROADCAST_ROWS, bounded_count, restrict_to_keys
 
 EDIT_COLUMNS = ["remove"] + REVIEW_COLUMNS
 
 
+def _sized(resolved: DataFrame, edits: DataFrame) -> DataFrame:
+    """Resolved edits, broadcast when a bounded count of the edit rows proves them small.
+
+    A broadcast lets the ledger be read without a shuffle; larger edit sets
+    fall back to a shuffle join on row_id.
+    """
+    return F.broadcast(resolved) if bounded_count(edits) <= BROADCAST_ROWS else resolved
+
+
 def _latest_value(col: str) -> Column:
     pick = F.when(F.col(col).isNotNull(), F.struct(F.col("edited_at").alias("t"), F.col(col).alias("v")))
     return F.max(pick).getField("v").alias(col)
@@ -37,7 +49,7 @@ def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     Edits aimed at row ids the ledger lacks match nothing here; report them
     with :func:`orphan_edits`.
     """
-    resolved = resolve_edits(edits)
+    resolved = _sized(resolve_edits(edits), edits)
     renamed = resolved.select("row_id", *[F.col(c).alias(f"_e_{c}") for c in EDIT_COLUMNS])
     joined = ledger.join(renamed, "row_id", "left")
     out = []
@@ -65,7 +77,8 @@ def sheet_edits(sheet: DataFrame, reviewer: str, edited_at) -> DataFrame:
 
 def orphan_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     """Edits whose row id is not in the ledger, summarised per row id."""
-    orphans = edits.join(ledger.select("row_id"), "row_id", "left_anti")
+    known = restrict_to_keys(ledger.select("row_id"), edits, ["row_id"])
+    orphans = edits.join(known, "row_id", "left_anti")
     return (orphans.groupBy("row_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("edits"),
                  F.min("edited_at").alias("first_edited_at"),
@@ -118,7 +131,7 @@ def review_changes(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     not joined with a second copy of itself. Edits for unknown rows and
     edits that set a cell to its current value change nothing.
     """
-    resolved = resolve_edits(edits)
+    resolved = _sized(resolve_edits(edits), edits)
     removed = F.coalesce(F.col("remove"), F.lit(False))
     differs = F.lit(False)
     for c in REVIEW_COLUMNS:

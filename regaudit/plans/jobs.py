@@ -28,6 +28,7 @@ from regaudit.operators import numbering as N
 from regaudit.operators import review as RV
 from regaudit.operators import triage as T
 from regaudit.operators.batch import pending_batch
+from regaudit.operators.joins import restrict_to_keys
 from regaudit.operators.ordering import assign_positions
 from regaudit.operators.replay import replay_intake
 from regaudit.plans.triage import triage_ledger
@@ -85,7 +86,7 @@ def run_review(store: LedgerStore, edits: DataFrame) -> StageResult:
     base = store.latest()
     ledger = store.read_ledger(base)
     orphans_path = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
-    known = edits.join(ledger.select("row_id"), "row_id", "left_semi")
+    known = edits.join(restrict_to_keys(ledger.select("row_id"), edits, ["row_id"]), "row_id", "left_semi")
     path = store.write_table(RV.apply_edits(ledger, known).select(*LEDGER_COLUMNS), "ledger")
     version = store.commit([path], base.deliveries_path if base else None,
                            {"kind": "review", "orphan_edits_path": orphans_path})
@@ -109,7 +110,7 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
         if not change["changed"]:
             raise ReviewUnchanged("no reviewer edit changes the ledger; triage not run")
         meta["orphan_edits_path"] = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
-        known = edits.join(ledger.select("row_id"), "row_id", "left_semi")
+        known = edits.join(restrict_to_keys(ledger.select("row_id"), edits, ["row_id"]), "row_id", "left_semi")
         reviewed = RV.apply_edits(ledger, known)
         first_number = N.next_number_after_review(ledger, known)
     else:
