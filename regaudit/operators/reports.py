@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regaudit.config import DEFAULT_CONFIG, PERSON_KEY, WARNING_CODES, AuditConfig
 from regaudit.functions import batch_token, date_lit, email_domain, email_local, has_code, parse_due, token_date
-from regaudit.operators.joins import restrict_to_keys
+from regaudit.operators.joins import broadcast_if_small, restrict_to_keys
 from regaudit.operators.triage import appended_codes
 
 _WARNING_FLAGS = {
@@ -147,8 +147,10 @@ def ledger_problems(ledger: DataFrame) -> DataFrame:
                         .agg(F.count(F.lit(1)).alias("_nn")).filter(F.col("_nn") > 1).select("number", F.lit(True).alias("_num_rep")))
     repeated_keys = (ledger.groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("_nk"))
                      .filter(F.col("_nk") > 1).select(*PERSON_KEY, F.lit(True).alias("_key_rep")))
-    df = (ledger.join(repeated_numbers, "number", "left")
-          .join(repeated_keys, PERSON_KEY, "left"))
+    # Repeated numbers and keys are normally few: broadcast them after a
+    # bounded count so the ledger is checked without being shuffled.
+    df = (ledger.join(broadcast_if_small(repeated_numbers), "number", "left")
+          .join(broadcast_if_small(repeated_keys), PERSON_KEY, "left"))
     stale = F.coalesce(F.col("email_local"), F.lit("")) != F.coalesce(email_local("email"), F.lit(""))
     problems = F.array_compact(F.array(
         F.when(F.col("number") <= 0, F.lit("NUMBER_NOT_POSITIVE")),
