@@ -66,9 +66,12 @@ def component_roots(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -
 
 def registrant_clusters(registrations: DataFrame) -> DataFrame:
     """Per registration row: its cluster's first row and the cluster's size."""
-    rows = _keyed_rows(registrations)
+    checkpoint_dir(registrations.sparkSession)
+    # The keyed rows feed the nodes, the edges and the final labelling.
+    rows = _keyed_rows(registrations).checkpoint(eager=True)
     node_first = (rows.select(F.explode(F.array_compact(F.array("nk", "lk"))).alias("node"), "rid")
-                  .groupBy("node").agg(F.min("rid").alias("first")))
+                  .groupBy("node").agg(F.min("rid").alias("first"))
+                  .checkpoint(eager=True))
     edges = rows.filter(F.col("nk").isNotNull() & F.col("lk").isNotNull()).select(
         F.col("nk").alias("a"), F.col("lk").alias("b")).distinct()
     roots = component_roots(edges, node_first.select("node"))
@@ -76,8 +79,10 @@ def registrant_clusters(registrations: DataFrame) -> DataFrame:
     labels = roots.join(firsts, "root").select("node", "cluster")
     by_name = labels.select(F.col("node").alias("nk"), F.col("cluster").alias("_ln"))
     by_local = labels.select(F.col("node").alias("lk"), F.col("cluster").alias("_ll"))
+    # Read twice below (sizes and output), so materialise it once.
     labelled = (rows.join(by_name, "nk", "left").join(by_local, "lk", "left")
-                .withColumn("cluster", F.coalesce("_ln", "_ll", "rid")))
+                .select("source_file", "line_no", F.coalesce("_ln", "_ll", "rid").alias("cluster"))
+                .checkpoint(eager=True))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return (labelled.join(sizes, "cluster")
             .select("source_file", "line_no", F.col("cluster.f").alias("cluster_file"),
