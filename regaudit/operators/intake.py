@@ -77,7 +77,7 @@ def intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CO
         "source_file", "line_no", "batch_token", "warnings", "first_name", "last_name", "email",
         "label", F.coalesce("email_local", F.lit("")).alias("email_local"), "company", "registered_at")
     start = start_row_id if start_row_id is not None else next_row_id(ledger)
-    numbered = assign_positions(rows, NEW_ROW_ORDER, name="row_id", start=start)
+    numbered = assign_positions(rows, NEW_ROW_ORDER, name="row_id", start=start, materialize=True)
     return numbered.select(
         "row_id", date_lit(config.as_of).alias("processed_on"), "batch_token", "warnings",
         "first_name", "last_name", "email", "label", "email_local",

@@ -24,15 +24,19 @@ def _order_columns(order_by) -> list[Column]:
 
 
 def assign_positions(df: DataFrame, order_by, name: str = "position", start=1,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, materialize: bool = False) -> DataFrame:
     """Add ``name`` = start, start + 1, ... following ``order_by``.
 
     ``order_by`` must be a total order (end it with a unique column) for the
     result to be reproducible. ``start`` is an int or a one-value column
-    expression built from literals.
+    expression built from literals. Range partitioning evaluates its input
+    twice (once to sample the bounds); pass ``materialize`` when the input is
+    expensive to compute, so it is checkpointed and read twice instead.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    if materialize:
+        df = df.checkpoint(eager=True)
     order = _order_columns(order_by)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)

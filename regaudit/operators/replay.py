@@ -86,7 +86,7 @@ def replay_intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEF
         DAY, "source_file", "line_no", "batch_token", "warnings", "first_name", "last_name", "email", "label",
         F.coalesce("email_local", F.lit("")).alias("email_local"), "company", "registered_at")
     order = [DAY, "last_name", "first_name", "email", "source_file", "line_no"]
-    numbered = assign_positions(rows, order, name="row_id", start=next_row_id(ledger))
+    numbered = assign_positions(rows, order, name="row_id", start=next_row_id(ledger), materialize=True)
     return numbered.select(
         "row_id", F.try_to_date(F.col(DAY), "yyyyMMdd").alias("processed_on"), "batch_token", "warnings",
         "first_name", "last_name", "email", "label", "email_local",
