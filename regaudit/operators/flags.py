@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regaudit.config import DEFAULT_CONFIG, AuditConfig
 from regaudit.functions import append_if, code, email_local, matches, with_values
-from regaudit.operators.joins import BROADCAST_ROWS, bounded_count, restrict_to_keys
+from regaudit.operators.joins import bounded_count, fits, restrict_to_keys
 
 
 def with_email_local(df: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _join_counts(batch: DataFrame, counts: DataFrame, keys, null_safe: bool,
                  batch_rows: int | None = None) -> DataFrame:
     # counts has at most one row per batch row; under the bound it is broadcast,
     # which also makes the join indifferent to a hot key on the batch side.
-    if batch_rows is not None and batch_rows <= BROADCAST_ROWS:
+    if batch_rows is not None and fits(batch_rows):
         counts = F.broadcast(counts)
     if not null_safe:
         return batch.join(counts, list(keys), "left")

@@ -15,18 +15,28 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def _bound(max_rows: int | None) -> int:
+    return BROADCAST_ROWS if max_rows is None else max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    limit = _bound(max_rows)
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def bounded_count(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> int:
+def bounded_count(df: DataFrame, max_rows: int | None = None) -> int:
     """Rows of ``df``, counted up to ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count()
+    return df.limit(_bound(max_rows) + 1).count()
+
+
+def fits(rows: int) -> bool:
+    """Whether a counted side is small enough to broadcast."""
+    return rows <= BROADCAST_ROWS
 
 
 def restrict_to_keys(big: DataFrame, small: DataFrame, keys, null_safe: bool = False,
-                     max_rows: int = BROADCAST_ROWS, small_rows: int | None = None) -> DataFrame:
+                     max_rows: int | None = None, small_rows: int | None = None) -> DataFrame:
     """Rows of ``big`` whose key occurs in ``small`` (a semi-join).
 
     With a small key set this filters ``big`` during its scan instead of
@@ -36,7 +46,7 @@ def restrict_to_keys(big: DataFrame, small: DataFrame, keys, null_safe: bool = F
     """
     wanted = small.select(*keys).distinct()
     rows = small_rows if small_rows is not None else bounded_count(small, max_rows)
-    if rows <= max_rows:
+    if rows <= _bound(max_rows):
         wanted = F.broadcast(wanted)
     if not null_safe:
         return big.join(wanted, list(keys), "left_semi")

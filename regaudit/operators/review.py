@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regaudit.config import LEDGER_COLUMNS, REVIEW_COLUMNS
 from regaudit.functions import is_digits
-from regaudit.operators.joins import BROADCAST_ROWS, bounded_count, restrict_to_keys
+from regaudit.operators.joins import bounded_count, fits, restrict_to_keys
 
 EDIT_COLUMNS = ["remove"] + REVIEW_COLUMNS
 
@@ -27,7 +27,7 @@ def _sized(resolved: DataFrame, edits: DataFrame) -> DataFrame:
     A broadcast lets the ledger be read without a shuffle; larger edit sets
     fall back to a shuffle join on row_id.
     """
-    return F.broadcast(resolved) if bounded_count(edits) <= BROADCAST_ROWS else resolved
+    return F.broadcast(resolved) if fits(bounded_count(edits)) else resolved
 
 
 def _latest_value(col: str) -> Column:
