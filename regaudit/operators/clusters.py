@@ -5,10 +5,10 @@ names or a local part. Rather than linking rows pairwise (which would emit
 all pairs inside a popular name), each row is attached to its key nodes:
 the graph is bipartite, rows on one side and keys on the other. Components
 are found on the much smaller key graph, whose edges are the distinct
-(name key, local key) pairs that some row carries, by iterated min-label
-propagation; each label is the smallest (source_file, line_no) of the rows
-on the key. Every iteration is checkpointed so lineage stays short and a
-lost executor recomputes one step, not the whole loop.
+(name key, local key) pairs that some row carries, by star contraction; a
+cluster is named by the smallest (source_file, line_no) of the rows on its
+keys. Every round is checkpointed so lineage stays short and a lost executor
+recomputes one step, not the whole loop.
 """
 
 from __future__ import annotations
@@ -31,37 +31,36 @@ def _keyed_rows(registrations: DataFrame) -> DataFrame:
         F.when(local.isNotNull(), F.struct(F.lit(1).alias("t"), local.alias("a"), F.lit("").alias("b"))).alias("lk"))
 
 
-def component_roots(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_roots(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, root): the smallest node of each node's connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Labels only decrease and stay inside the component, and jumping
-    halves label paths, so rounds grow with the logarithm of the component
-    diameter rather than with the diameter itself.
+    ``edges`` has columns a and b. Star contraction: each round first hands
+    every node's larger neighbours to the smallest node it knows, then does
+    the same for its smaller ones, until each component is a star around its
+    root. Rounds grow with the logarithm of the number of nodes, however long
+    the chains are. A round never makes more links than it was given.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    # Each edge in both directions, so one join per round reaches every neighbour.
-    arcs = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-            .checkpoint(eager=True))
-    current = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = arcs.join(current.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = offers.groupBy("node").agg(F.min("label").alias("offer"))
-        hooked = (current.join(best, "node", "left")
-                  .select("node", F.col("label").alias("old"),
-                          F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (hooked.join(parents, "label", "left")
-                  .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
-        current = jumped.select("node", "label")
-        if changed == 0:
-            return current.withColumnRenamed("label", "root")
-    raise RuntimeError("connected components did not converge")
+    checkpoint_dir(nodes.sparkSession)
+    links = (edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+             .filter(F.col("node") != F.col("to")).distinct().checkpoint())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        least = both.groupBy("node").agg(F.min("to").alias("least"))
+        larger = (both.join(least, "node").filter(F.col("to") > F.col("node"))
+                  .select(F.col("to").alias("node"), F.least("node", "least").alias("to"))
+                  .distinct().checkpoint())
+        least = larger.groupBy("node").agg(F.min("to").alias("least"))
+        links = (larger.join(least, "node").filter(F.col("to") != F.col("least"))
+                 .select(F.col("to").alias("node"), F.col("least").alias("to"))
+                 .unionByName(least.withColumnRenamed("least", "to"))
+                 .distinct().checkpoint())
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+        if now == before:
+            break
+        before = now
+    roots = links.select("node", F.col("to").alias("root"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
 
 def registrant_clusters(registrations: DataFrame) -> DataFrame:

@@ -101,3 +101,13 @@ def test_clusters_match_brute_force(spark, small_dir):
     got = {(r.source_file, r.line_no): ((r.cluster_file, r.cluster_line), r.cluster_size)
            for r in CL.registrant_clusters(regs).collect()}
     assert got == brute_force_clusters(rows)
+
+
+def test_long_chain_is_one_component(spark):
+    # neighbouring numbers linked in shuffled node order, the worst case for label spreading
+    edges = spark.range(1000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    nodes = spark.range(1002).selectExpr("xxhash64(id) AS node")
+    roots = {r.node: r.root for r in CL.component_roots(edges, nodes).collect()}
+    chain = {r.a for r in edges.collect()} | {r.b for r in edges.collect()}
+    assert {roots[n] for n in chain} == {min(chain)}
+    assert sum(root == node for node, root in roots.items()) == 2
