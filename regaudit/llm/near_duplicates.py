@@ -89,28 +89,33 @@ def _reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.ascontiguousarray(symbols[:, sequence])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(rows), order, np.int32)), pa.array([row.tobytes() for row in rows], pa.binary()),
-                 batch["doc_id"]], ["forest_order", "symbols", "doc_id"])
+                 batch["doc_id"], batch["group"]], ["forest_order", "symbols", "doc_id", "group"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of alike rows that stand at most NEIGHBOURS apart in the sorted input, with their distance."""
-    order, ids = np.zeros(0, np.int32), np.zeros(0, np.int64)
-    symbols = np.zeros((0, SYMBOLS), np.uint8)
-    for batch in batches:
-        old = len(ids)
-        order = np.concatenate([order, batch["forest_order"].to_numpy()])
-        ids = np.concatenate([ids, batch["doc_id"].to_numpy()])
-        new = np.frombuffer(b"".join(batch["symbols"].to_pylist()), np.uint8).reshape(-1, SYMBOLS)
-        symbols = np.concatenate([symbols, new])
-        for apart in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-            since = max(0, old - apart)  # earlier pairs were seen with the batch before
-            equal = (symbols[since + apart:] == symbols[since:-apart]).sum(axis=1)
-            left = since + np.flatnonzero((equal >= ALIKE) & (order[since + apart:] == order[since:-apart]))
-            a, b = ids[left], ids[left + apart]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.full(len(a), apart, np.int32))],
-                ["a", "b", "apart"])
-        order, ids, symbols = order[-NEIGHBOURS:], ids[-NEIGHBOURS:], symbols[-NEIGHBOURS:]
+def _neighbours(reach: int):
+    """Alike rows of different groups that stand at most ``reach`` apart in the sorted input."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order, ids, groups = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        symbols = np.zeros((0, SYMBOLS), np.uint8)
+        for batch in batches:
+            old = len(ids)
+            order = np.concatenate([order, batch["forest_order"].to_numpy()])
+            ids = np.concatenate([ids, batch["doc_id"].to_numpy()])
+            groups = np.concatenate([groups, batch["group"].to_numpy()])
+            new = np.frombuffer(b"".join(batch["symbols"].to_pylist()), np.uint8).reshape(-1, SYMBOLS)
+            symbols = np.concatenate([symbols, new])
+            for apart in range(1, min(reach, len(ids) - 1) + 1):
+                since = max(0, old - apart)  # earlier pairs were seen with the batch before
+                alike = (symbols[since + apart:] == symbols[since:-apart]).sum(axis=1) >= ALIKE
+                alike &= order[since + apart:] == order[since:-apart]
+                alike &= groups[since + apart:] != groups[since:-apart]
+                left = since + np.flatnonzero(alike)
+                a, b = ids[left], ids[left + apart]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            order, ids, groups, symbols = (x[-reach:] for x in (order, ids, groups, symbols))
+
+    return pairs
 
 
 def _row_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -131,12 +136,18 @@ def _confirm(percent: int):
     return confirm
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
-    sides = pairs.select("a", "b")
+def _links(sets: DataFrame, documents: DataFrame, reach: int, percent: int) -> DataFrame:
+    """Confirmed pairs among neighbours in the forest's orders that are not yet in one group."""
+    ordered = (sets.select("doc_id", "signature", "group")
+               .mapInArrow(_reorder, "forest_order int, symbols binary, doc_id long, group long")
+               .repartitionByRange("forest_order", "symbols", "doc_id")
+               .sortWithinPartitions("forest_order", "symbols", "doc_id"))
+    pairs = ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
     for side in ("a", "b"):
-        sides = sides.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long").checkpoint()
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long").checkpoint()
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -157,25 +168,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = (signed.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
             .groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.max("signature").alias("signature"))
             .checkpoint())
-    ordered = (sets.select("doc_id", "signature").mapInArrow(_reorder, "forest_order int, symbols binary, doc_id long")
-               .repartitionByRange("forest_order", "symbols", "doc_id")
-               .sortWithinPartitions("forest_order", "symbols", "doc_id"))
-    pairs = (ordered.mapInArrow(_neighbours, "a long, b long, apart int").filter("a < b")
-             .groupBy("a", "b").agg(F.min("apart").alias("apart")).checkpoint())
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
-    links = _links(pairs.filter("apart = 1"), texts, percent)
-    roots = component_roots(links, wanted.withColumnRenamed("doc_id", "node")).checkpoint()
-    rest = pairs.filter("apart > 1")
-    for side in ("a", "b"):
-        rest = rest.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side)
-    links = links.unionByName(_links(rest.filter("root_a <> root_b"), texts, percent))
-    roots = component_roots(links, wanted.withColumnRenamed("doc_id", "node"))
+    links = _links(sets.withColumn("group", F.col("doc_id")), documents, 1, percent)
+    nodes = sets.select(F.col("doc_id").alias("node"))
+    grouped = sets.join(component_roots(links, nodes), F.col("doc_id") == F.col("node")).withColumnRenamed("root", "group")
+    links = links.unionByName(_links(grouped, documents, NEIGHBOURS, percent))
+    roots = component_roots(links, nodes)
 
     # Linked sets, then all documents of each set; equal sets form a group without any other link.
-    groups = (sets.select("sum_a", "sum_b", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
-              .select("sum_a", "sum_b", F.coalesce("root", "doc_id").alias("component_id")))
+    groups = (sets.select("sum_a", "sum_b", "doc_id").join(roots, F.col("doc_id") == F.col("node"))
+              .select("sum_a", "sum_b", F.col("root").alias("component_id")))
     return (signed.join(groups, ["sum_a", "sum_b"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")))
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
