@@ -4,11 +4,11 @@ A string of ``length`` units (words or bytes) that occurs twice chooses the
 same seed in both places: the ``seed`` units with the least hash in it. So only
 seeds are compared across the corpus, a small share of all positions.
 
-A repeated seed is then extended both ways. If all of its surroundings, as far
-as a string with this seed can reach, are equal elsewhere, every string around
-it is repeated. For the others, one place for each distinct surrounding goes
-on: its strings are split into ever narrower runs, and a run is followed up
-only while the part that all its strings share is found elsewhere too.
+The strings around a seed form a run of consecutive starts. A run is extended
+both ways to all that its strings cover: where that is found elsewhere too,
+every string of the run is repeated. Of the others, one place for each distinct
+surrounding goes on. Its run is split into narrower ones, and each of these is
+followed up only if the part that all its strings share is found elsewhere.
 
 Hot seeds never meet in one task: places are reduced by grouped aggregation on
 what surrounds them, and pairs of places are never formed.
@@ -63,7 +63,7 @@ def saved(rows: DataFrame) -> DataFrame:
 
 
 def _seeds(what: Repeats):
-    """doc_id, text -> a row for each seed: its hash, that of its surroundings, and its place."""
+    """doc_id, text -> a row for each seed: its hash, that of its surroundings, and where its run of strings starts."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,14 +82,14 @@ def _seeds(what: Repeats):
                 around = textarrays.mix(around + (at - low).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(first + row[at])), pa.array(hashes[at].view(np.int64)),
-                     pa.array(around.view(np.int64)), pa.array((at - bounds[row[at]]).astype(np.int32))],
-                    ["doc_id", "seed", "around", "at"])
+                     pa.array(around.view(np.int64)), pa.array((at - bounds[row[at]] - what.reach).astype(np.int32))],
+                    ["doc_id", "seed", "around", "start"])
 
     return seeds
 
 
 def _runs(what: Repeats, wide: int, narrow: int):
-    """doc_id, text, starts -> the runs of ``narrow`` strings within runs of ``wide`` strings, with their common part."""
+    """doc_id, text, starts -> the runs of ``narrow`` strings within runs of ``wide``; what a run shares is its seed."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = np.arange(0, wide, narrow)
@@ -106,22 +106,18 @@ def _runs(what: Repeats, wide: int, narrow: int):
                 some = (start + narrow > 0) & (start + what.length <= np.diff(bounds)[row])
                 # Seeds near each other lead to the same strings; each counts once.
                 row, start = np.unique(np.stack([row[some], start[some]]), axis=1) if some.any() else (row[:0], start[:0])
-                low, high = bounds[row] + start + narrow - 1, bounds[row] + start + what.length
+                at = bounds[row] + start
+                low, high = np.maximum(at, bounds[row]), np.minimum(at + narrow - 1 + what.length, bounds[row + 1])
+                around = textarrays.range_hashes(values, low, high, second=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(first + row)), pa.array(start.astype(np.int32)),
-                     pa.array(textarrays.range_hashes(values, low, high).view(np.int64)),
-                     pa.array(textarrays.range_hashes(values, low, high, second=True).view(np.int64))],
-                    ["doc_id", "start", "hash_a", "hash_b"])
+                    [batch["doc_id"].take(pa.array(first + row)),
+                     pa.array(textarrays.range_hashes(values, at + narrow - 1, at + what.length).view(np.int64)),
+                     pa.array(textarrays.mix(around + (low - at).astype(np.uint64)).view(np.int64)), pa.array(start.astype(np.int32))],
+                    ["doc_id", "seed", "around", "start"])
 
     return runs
 
 
-def _known(places: DataFrame, keys: list[str]) -> DataFrame:
-    """Places whose keys occur more than once, with the number of times and the first doc_id."""
-    groups = places.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("first"))
-    return places.join(saved(groups.filter("times > 1")), keys)
-
-
 def repeated_ranges(documents: DataFrame, what: Repeats, counts: Column) -> DataFrame:
     """doc_id and ``ranges``, array of (start, end) in units: together, all strings that repeat.
 
@@ -130,27 +126,25 @@ def repeated_ranges(documents: DataFrame, what: Repeats, counts: Column) -> Data
     occurs. Rows without a doc_id take no part.
     """
     documents = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    seeds = documents.mapInArrow(_seeds(what), "doc_id long, seed long, around long, at int")
-    repeated = saved(seeds.groupBy("seed").count().filter("count > 1").select("seed"))
-    places = saved(seeds.join(repeated, "seed"))
-    around = saved(places.groupBy("seed", "around").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("first")))
-    several = around.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    placed = places.join(around, ["seed", "around"])
-    found = placed.filter(counts).select(
-        "doc_id", F.greatest(F.col("at") - what.reach, F.lit(0)).alias("start"), (F.col("at") + what.length).alias("end"))
-
-    # One document for each distinct surrounding of a seed goes on.
-    runs = (placed.filter("doc_id = first").join(saved(several.select("seed")), "seed")
-            .select("doc_id", (F.col("at") - what.reach).alias("start")))
-    wide = what.reach + 1
-    for narrow in what.widths:
-        starts = saved(runs.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    columns = "doc_id long, seed long, around long, start int"
+    runs, found, wide = documents.mapInArrow(_seeds(what), columns), None, what.reach + 1
+    for narrow in (*what.widths, None):
+        repeated = saved(runs.groupBy("seed").count().filter("count > 1").select("seed"))
+        places = saved(runs.join(repeated, "seed"))
+        around = saved(places.groupBy("seed", "around").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("first")))
+        placed = places.join(around, ["seed", "around"])
+        whole = placed.filter(counts).select(
+            "doc_id", F.greatest("start", F.lit(0)).alias("start"), (F.col("start") + wide - 1 + what.length).alias("end"))
+        found = whole if found is None else found.unionByName(whole)
+        if narrow is None:
+            break
+        # One document for each distinct surrounding goes on, where there are several.
+        several = saved(around.groupBy("seed").count().filter("count > 1").select("seed"))
+        starts = saved(placed.filter("doc_id = first").join(several, "seed")
+                       .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
         texts = documents.join(broadcast_if_small(starts.select("doc_id")), "doc_id", "left_semi").join(starts, "doc_id")
-        places = saved(texts.select("doc_id", "text", "starts").mapInArrow(
-            _runs(what, wide, narrow), "doc_id long, start int, hash_a long, hash_b long"))
-        known = _known(places, ["hash_a", "hash_b"])
-        runs, wide = known.select("doc_id", "start"), narrow
-    found = found.unionByName(known.filter(counts).select("doc_id", "start", (F.col("start") + what.length).alias("end")))
+        runs = saved(texts.select("doc_id", "text", "starts").mapInArrow(_runs(what, wide, narrow), columns))
+        wide = narrow
     return saved(found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
 
 
