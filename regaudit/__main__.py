@@ -38,13 +38,13 @@ def _config(args):
     return cfg
 
 
-def _registrations(spark, store, landing):
+def _registrations(spark, store, args):
     from regaudit.sources.csv_files import read_registration_files
     pending = store.read_deliveries().filter(F.col("loaded_run").isNull())
     from regaudit.operators.deliveries import accepted_pending_files
     accepted = accepted_pending_files(pending).select("source_file")
     manifest = pending.join(accepted, "source_file", "left_semi").select("source_file", "header")
-    return read_registration_files(spark, landing, manifest)
+    return read_registration_files(spark, args.landing, manifest, multi_line=args.multi_line)
 
 
 def _edits(spark, args):
@@ -67,9 +67,12 @@ def main(argv=None) -> int:
     p = sub.add_parser("init")
     p.add_argument("--ledger", required=True)
     p.add_argument("--deliveries", required=True)
+    p = sub.add_parser("deliver")
+    p.add_argument("--deliveries", required=True, help="Parquet table of newly delivered files")
     for name in ("intake", "replay", "stream"):
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True)
+        p.add_argument("--multi-line", action="store_true", help="allow quoted line breaks in the files")
         p.add_argument("--as-of")
         p.add_argument("--domain")
         p.add_argument("--early", action="store_true")
@@ -98,16 +101,18 @@ def main(argv=None) -> int:
     if args.command == "init":
         v = store.import_tables(spark.read.parquet(args.ledger), spark.read.parquet(args.deliveries))
         result = {"version": v.seq}
+    elif args.command == "deliver":
+        result = {"version": jobs.record_deliveries(store, spark.read.parquet(args.deliveries)).seq}
     elif args.command == "intake":
-        r = jobs.run_intake(store, _registrations(spark, store, args.landing), _config(args))
+        r = jobs.run_intake(store, _registrations(spark, store, args), _config(args))
         result = {"version": r.version.seq, "added": r.rows.count(),
                   "rejected": [x.source_file for x in r.rejected.collect()]}
     elif args.command == "replay":
-        rows = jobs.run_replay(store, _registrations(spark, store, args.landing), _config(args))
+        rows = jobs.run_replay(store, _registrations(spark, store, args), _config(args))
         result = {"version": store.latest().seq, "added": rows.count()}
     elif args.command == "stream":
         from regaudit.streaming.intake_stream import StreamSettings, start_intake_stream
-        settings = StreamSettings(args.landing, args.checkpoint, args.files_per_trigger)
+        settings = StreamSettings(args.landing, args.checkpoint, args.files_per_trigger, multi_line=args.multi_line)
         start_intake_stream(spark, store, settings, _config(args)).awaitTermination()
         result = {"version": store.latest().seq}
     elif args.command == "review":

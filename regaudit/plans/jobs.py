@@ -1,5 +1,6 @@
 """Jobs that read a ledger version, run a stage and commit a new version.
 
+* :func:`record_deliveries` adds newly delivered files to the manifest.
 * :func:`run_intake` appends today's new rows and marks their files loaded.
 * :func:`run_review` applies reviewers' edits and quarantines unknown rows.
 * :func:`run_triage` applies reviewers' edits, refuses an untouched ledger,
@@ -34,7 +35,7 @@ from regaudit.operators.replay import replay_intake
 from regaudit.plans.triage import triage_ledger
 from regaudit.sources.export import READ_OPTIONS, export_review, sheet_number
 from regaudit.sources.ledger_store import LedgerStore, Version
-from regaudit.sources.tables import normalize_ledger
+from regaudit.sources.tables import DELIVERIES_SCHEMA, normalize_ledger
 
 
 class ReviewUnchanged(RuntimeError):
@@ -56,6 +57,25 @@ def mark_loaded(deliveries: DataFrame, loaded_files: DataFrame, run_id: int) ->
             .drop("_now"))
 
 
+def record_deliveries(store: LedgerStore, deliveries: DataFrame) -> Version:
+    """Add files to the manifest as not yet loaded; files it already lists stay as they are."""
+    base = store.latest()
+    known = store.read_deliveries(base)
+    new = (deliveries.select(*[F.col(f.name).cast(f.dataType) for f in DELIVERIES_SCHEMA.fields if f.name != "loaded_run"])
+           .dropDuplicates(["source_file"]).join(known, "source_file", "left_anti")
+           .withColumn("loaded_run", F.lit(None).cast("bigint")))
+    manifest = store.write_table(known.unionByName(new), "deliveries")
+    return store.commit(base.ledger_paths if base else [], manifest, {"kind": "deliveries"}, base)
+
+
+def _fresh_edits(store: LedgerStore, base: Version | None, edits: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The edits that no earlier version has applied, saved, and the folders of all edits then applied."""
+    applied = list(base.meta.get("applied_edits", [])) if base else []
+    fresh = edits.subtract(store.spark.read.schema(edits.schema).parquet(*applied)) if applied else edits
+    path = store.write_table(fresh, "edits")
+    return store.spark.read.schema(edits.schema).parquet(path), [*applied, path]
+
+
 def run_intake(store: LedgerStore, registrations: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
                batch_id: int | None = None) -> StageResult:
     """Append the pending files' new rows to the ledger as a new version."""
@@ -72,7 +92,7 @@ def run_intake(store: LedgerStore, registrations: DataFrame, config: AuditConfig
     manifest = store.write_table(mark_loaded(deliveries, loaded, run_id), "deliveries")
     meta = {"kind": "intake", "run_id": run_id, "as_of": config.as_of.isoformat(), "batch_id": batch_id,
             "rejected_path": rejected_path, "appended_path": appended}
-    version = store.commit((base.ledger_paths if base else []) + [appended], manifest, meta)
+    version = store.commit((base.ledger_paths if base else []) + [appended], manifest, meta, base)
     spark = store.spark
     return StageResult(version, spark.read.parquet(appended), spark.read.parquet(rejected_path))
 
@@ -85,11 +105,12 @@ def run_review(store: LedgerStore, edits: DataFrame) -> StageResult:
     """
     base = store.latest()
     ledger = store.read_ledger(base)
+    edits, applied = _fresh_edits(store, base, edits)
     orphans_path = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
     known = edits.join(restrict_to_keys(ledger.select("row_id"), edits, ["row_id"]), "row_id", "left_semi")
     path = store.write_table(RV.apply_edits(ledger, known).select(*LEDGER_COLUMNS), "ledger")
     version = store.commit([path], base.deliveries_path if base else None,
-                           {"kind": "review", "orphan_edits_path": orphans_path})
+                           {"kind": "review", "orphan_edits_path": orphans_path, "applied_edits": applied}, base)
     spark = store.spark
     return StageResult(version, spark.read.parquet(path), spark.read.parquet(orphans_path))
 
@@ -100,12 +121,14 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
 
     With ``edits`` the reviewers' edits are applied first and triage refuses
     to run when they change nothing; edits for unknown rows are quarantined.
+    Edits that an earlier version applied are skipped, so each counts once.
     With ``edits=None`` the latest version is taken as already reviewed.
     """
     base = store.latest()
     ledger = store.read_ledger(base)
     meta = {"kind": "triage", "as_of": config.as_of.isoformat(), "profile": config.profile}
     if edits is not None:
+        edits, meta["applied_edits"] = _fresh_edits(store, base, edits)
         change = RV.review_changes(ledger, edits).first()
         if not change["changed"]:
             raise ReviewUnchanged("no reviewer edit changes the ledger; triage not run")
@@ -118,7 +141,7 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
         first_number = None
     triaged = T.drop_rule_columns(triage_ledger(reviewed, config, first_number)).select(*LEDGER_COLUMNS)
     path = store.write_table(triaged, "ledger")
-    version = store.commit([path], base.deliveries_path if base else None, meta)
+    version = store.commit([path], base.deliveries_path if base else None, meta, base)
     result = store.spark.read.parquet(path)
     if export_path:
         export_review(result, export_path)
@@ -134,7 +157,8 @@ def run_replay(store: LedgerStore, registrations: DataFrame, config: AuditConfig
     """Replay the pending files day by day on the latest version, one committed version per date.
 
     The rows of all days are computed once; each day's share is then written
-    and committed in date order, with that day's files marked loaded.
+    and committed in date order, with that day's files marked loaded. A date
+    that brings nobody new gets its version too.
     """
     base = store.latest()
     ledger = store.read_ledger(base)
@@ -143,14 +167,14 @@ def run_replay(store: LedgerStore, registrations: DataFrame, config: AuditConfig
     files = D.accepted_pending_files(deliveries).withColumn("_day", F.substring("batch_token", 1, 8))
     paths = list(base.ledger_paths if base else [])
     manifest = deliveries
-    for day in sorted(r["token_day"] for r in rows.select("token_day").distinct().collect()):
+    for day in sorted(r["_day"] for r in files.select("_day").distinct().collect()):
         run_id = store.next_run_id()
         day_rows = rows.filter(F.col("token_day") == day)
         paths.append(store.write_table(I.as_ledger_rows(day_rows).select(*LEDGER_COLUMNS), "ledger-append"))
         manifest_path = store.write_table(mark_loaded(manifest, files.filter(F.col("_day") == day), run_id),
                                           "deliveries")
         manifest = store.spark.read.parquet(manifest_path)
-        store.commit(list(paths), manifest_path, {"kind": "intake", "run_id": run_id, "token_day": day})
+        base = store.commit(list(paths), manifest_path, {"kind": "intake", "run_id": run_id, "token_day": day}, base)
     return rows.drop("token_day")
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on. AQE re-plans joins from measured sizes (a join
 # side becomes a broadcast only when its materialized size is under the
 # threshold), splits skewed join partitions and coalesces small shuffle
-# partitions. Parquet aggregate push-down answers max(row_id) and similar
-# from file footers.
+# partitions. Checkpoints are removed once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,7 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
-    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.ui.enabled": "false",

@@ -16,6 +16,7 @@ table is joined back. The file header is line 1, so data starts at line 2.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,11 +43,17 @@ def _header_schema(header) -> T.StructType:
     return T.StructType([T.StructField(h, T.StringType()) for h in header])
 
 
+def plain_path(path: str) -> str:
+    """The path without scheme and host; a path given without a scheme is made absolute."""
+    rest = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "", path)
+    return rest if rest != path else os.path.abspath(path)
+
+
 def _relative(root: str) -> F.Column:
     """source_file relative to ``root``, from the scan's decoded file path."""
     decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    prefix = os.path.abspath(root).rstrip("/") + "/"
-    return F.substring_index(decoded, prefix, -1)
+    prefix = plain_path(root).rstrip("/") + "/"
+    return F.substr(decoded, F.locate(prefix, decoded) + F.lit(len(prefix)))
 
 
 def _scan_group(spark: SparkSession, root: str, files, header, multi_line: bool) -> DataFrame:
@@ -79,7 +86,7 @@ def read_registration_files(spark: SparkSession, root: str, manifest, multi_line
     if isinstance(manifest, DataFrame):
         manifest = [(r["source_file"], list(r["header"])) for r in manifest.select("source_file", "header").collect()]
     groups = defaultdict(list)
-    for source_file, header in manifest:
+    for source_file, header in dict(manifest).items():  # a file listed twice is read once
         groups[tuple(header)].append(source_file)
     if not groups:
         return spark.createDataFrame([], REGISTRATIONS_SCHEMA)

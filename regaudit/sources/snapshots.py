@@ -28,7 +28,7 @@ class Snapshots:
         if last is not None and batch_id <= last:
             return False
         path = self.store.write_table(df, "snapshot")
-        self.store.commit([path], None, {"batch_id": batch_id, **meta})
+        self.store.commit([path], None, {"batch_id": batch_id, **meta}, self.store.latest())
         return True
 
     def read(self, schema=None) -> DataFrame | None:

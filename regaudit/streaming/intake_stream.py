@@ -23,7 +23,6 @@ spans all history, not a time window.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -36,7 +35,7 @@ from regaudit.operators import intake as I
 from regaudit.operators.batch import pending_batch
 from regaudit.operators.reports import warning_summary_from_text
 from regaudit.plans.jobs import mark_loaded
-from regaudit.sources.csv_files import read_registration_files
+from regaudit.sources.csv_files import plain_path, read_registration_files
 from regaudit.sources.ledger_store import LedgerStore
 from regaudit.sources.tables import LEDGER_SCHEMA
 
@@ -56,15 +55,8 @@ class StreamSettings:
 
 
 def _relative_paths(paths, landing: str) -> list[str]:
-    prefix = os.path.abspath(landing).rstrip("/") + "/"
-    out = []
-    for p in paths:
-        local = p.split(":", 1)[1] if p.startswith("file:") else p
-        while local.startswith("//"):
-            local = local[1:]
-        local = unquote(local)
-        out.append(local[len(prefix):] if local.startswith(prefix) else local)
-    return out
+    prefix = plain_path(landing).rstrip("/") + "/"
+    return [unquote(plain_path(p)).removeprefix(prefix) for p in paths]
 
 
 class IntakeStream:
@@ -95,10 +87,13 @@ class IntakeStream:
         base_ledger = store.read_ledger(start)
         manifest = store.read_deliveries(start)
         staged = list(state["staged"]) if state else []
-        new_files = _relative_paths([r["path"] for r in files.select("path").collect()], self.landing)
+        # Files that landed before their manifest row wait for it.
+        new_files = list(latest.meta.get("waiting_files", [])) if latest else []
+        new_files += _relative_paths([r["path"] for r in files.select("path").collect()], self.landing)
         accepted = D.accepted_pending_files(manifest).select("source_file")
-        wanted = (spark.createDataFrame([(f,) for f in new_files], "source_file string")
-                  .join(accepted, "source_file", "left_semi")
+        landed = spark.createDataFrame([(f,) for f in new_files], "source_file string").distinct()
+        waiting = [r["source_file"] for r in landed.join(manifest, "source_file", "left_anti").collect()]
+        wanted = (landed.join(accepted, "source_file", "left_semi")
                   .join(manifest.select("source_file", "header"), "source_file"))
         chosen = [(r["source_file"], list(r["header"])) for r in wanted.collect()]
         if chosen:
@@ -126,7 +121,7 @@ class IntakeStream:
         store.commit(paths, manifest_path, {
             "kind": "stream-intake", "stream_id": self.stream_id, "batch_id": batch_id, "start_seq": start_seq, "staged": staged,
             "loaded_files": loaded_files, "appended_path": appended, "warning_summary_path": summary, "run_id": run_id,
-            "as_of": self.config.as_of.isoformat()})
+            "as_of": self.config.as_of.isoformat(), "waiting_files": waiting}, latest)
 
 
 def start_intake_stream(spark: SparkSession, store: LedgerStore, settings: StreamSettings,
