@@ -39,7 +39,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     Rows without a doc_id are not compared. doc_id must be unique: a repeated
     row is an occurrence of its own, so all its long strings go.
     """
-    what = Repeats(byte_units, length, seed=min(32, length), widths=(64, 8, 1))
+    what = Repeats(byte_units, length, seed=min(128, length), widths=(16, 1))
     ranges = repeated_ranges(documents, what, F.col("times") > 1)
     return with_ranges(documents, ranges).mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

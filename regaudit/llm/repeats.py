@@ -2,13 +2,14 @@
 
 A string of ``length`` units (words or bytes) that occurs twice chooses the
 same seed in both places: the ``seed`` units with the least hash in it. So only
-seeds are compared across the corpus, a small share of all positions.
+chosen seeds are compared across the corpus, a small share of all positions.
 
-The strings around a seed form a run of consecutive starts. A run is extended
-both ways to all that its strings cover: where that is found elsewhere too,
-every string of the run is repeated. Of the others, one place for each distinct
-surrounding goes on. Its run is split into narrower ones, and each of these is
-followed up only if the part that all its strings share is found elsewhere.
+The strings that choose one seed start side by side and form a run. A run is
+extended both ways to all that its strings cover: where that is found elsewhere
+too, every string of the run is repeated. Of the others, one place for each
+distinct surrounding goes on. Its run is split into narrower ones, and each of
+these is followed up only if the part that all its strings share is found
+elsewhere.
 
 Hot seeds never meet in one task: places are reduced by grouped aggregation on
 what surrounds them, and pairs of places are never formed.
@@ -47,12 +48,7 @@ class Repeats:
     units: Callable
     length: int
     seed: int
-    widths: tuple[int, ...]  # strings in a run, falling to 1
-
-    @property
-    def reach(self) -> int:
-        """Units before a seed that a string around it can begin."""
-        return self.length - self.seed
+    widths: tuple[int, ...]  # strings in a run, each a multiple of the next, falling to 1
 
 
 def saved(rows: DataFrame) -> DataFrame:
@@ -63,57 +59,64 @@ def saved(rows: DataFrame) -> DataFrame:
 
 
 def _seeds(what: Repeats):
-    """doc_id, text -> a row for each seed: its hash, that of its surroundings, and where its run of strings starts."""
+    """doc_id, text -> a row for each chosen seed and the run of strings that chose it."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, starts in textarrays.slices(batch["text"]):
                 values, bounds = what.units(data, starts)
-                row = np.repeat(np.arange(len(starts) - 1), np.diff(bounds))
+                begin = np.concatenate([np.arange(a, max(a, b - what.length + 1)) for a, b in zip(bounds[:-1], bounds[1:])])
                 at = np.arange(max(0, len(values) - what.seed + 1))
-                hashes = textarrays.range_hashes(values, at, at + what.seed)
-                inside = (at + what.seed <= bounds[row[at] + 1]) & (np.diff(bounds) >= what.length)[row[at]]
-                hashes[~inside] = np.iinfo(np.uint64).max
-                at = textarrays.winnow(hashes, what.reach + 1)
-                at = at[inside[at]]
-                low = np.maximum(at - what.reach, bounds[row[at]])
-                high = np.minimum(at + what.length, bounds[row[at] + 1])
-                around = textarrays.range_hashes(values, low, high, second=True)
-                around = textarrays.mix(around + (at - low).astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(first + row[at])), pa.array(hashes[at].view(np.int64)),
-                     pa.array(around.view(np.int64)), pa.array((at - bounds[row[at]] - what.reach).astype(np.int32))],
-                    ["doc_id", "seed", "around", "start"])
+                chosen = textarrays.least_in_window(
+                    textarrays.range_hashes(values, at, at + what.seed), what.length - what.seed + 1)[begin]
+                # Strings of two rows never share a seed, so a run ends where the seed changes.
+                new = np.flatnonzero(np.concatenate([np.ones(min(1, len(chosen)), bool), chosen[1:] != chosen[:-1]]))
+                low, at, wide = begin[new], chosen[new], np.diff(np.append(new, len(chosen)))
+                row = np.searchsorted(bounds, low, "right") - 1
+                yield _places(what, values, batch["doc_id"].take(pa.array(first + row)), low - bounds[row], low, at - low, wide,
+                              textarrays.range_hashes(values, at, at + what.seed))
 
     return seeds
 
 
-def _runs(what: Repeats, wide: int, narrow: int):
-    """doc_id, text, starts -> the runs of ``narrow`` strings within runs of ``wide``; what a run shares is its seed."""
+def _places(what: Repeats, values: np.ndarray, ids: pa.Array, start: np.ndarray, low: np.ndarray, lead: np.ndarray,
+            wide: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+    """Runs of ``wide`` strings from ``low`` on, whose seed lies ``lead`` units further."""
+    around = textarrays.range_hashes(values, low, low + wide - 1 + what.length, second=True)
+    around = textarrays.mix(around + lead.astype(np.uint64))
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(shared.view(np.int64)), pa.array(around.view(np.int64)),
+         *(pa.array(x.astype(np.int32)) for x in (start, lead, wide))], ["doc_id", "seed", "around", "start", "lead", "wide"])
+
+
+def _runs(what: Repeats, narrow: int):
+    """doc_id, text, runs -> the same strings in runs of at most ``narrow``; what a run's strings share is its seed.
+
+    Runs are cut at fixed distances from the seed, so equal strings fall into corresponding runs.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = np.arange(0, wide, narrow)
         for batch in batches:
-            wanted, counts = batch["starts"].flatten().to_numpy(), batch["starts"].value_lengths().to_numpy()
+            counts = batch["runs"].value_lengths().to_numpy()
+            wanted = [batch["runs"].flatten().field(name).to_numpy().astype(np.int64) for name in ("start", "lead", "wide")]
             ends = np.concatenate([[0], np.cumsum(counts)])
             for first, data, starts in textarrays.slices(batch["text"]):
                 values, bounds = what.units(data, starts)
-                rows = np.arange(len(starts) - 1)
-                row = np.repeat(rows, counts[first + rows])
-                start = wanted[ends[first]:ends[first + len(rows)]].astype(np.int64)
-                row = np.repeat(row, len(steps))
-                start = (start[:, None] + steps).ravel()
-                some = (start + narrow > 0) & (start + what.length <= np.diff(bounds)[row])
-                # Seeds near each other lead to the same strings; each counts once.
-                row, start = np.unique(np.stack([row[some], start[some]]), axis=1) if some.any() else (row[:0], start[:0])
-                at = bounds[row] + start
-                low, high = np.maximum(at, bounds[row]), np.minimum(at + narrow - 1 + what.length, bounds[row + 1])
-                around = textarrays.range_hashes(values, low, high, second=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(first + row)),
-                     pa.array(textarrays.range_hashes(values, at + narrow - 1, at + what.length).view(np.int64)),
-                     pa.array(textarrays.mix(around + (low - at).astype(np.uint64)).view(np.int64)), pa.array(start.astype(np.int32))],
-                    ["doc_id", "seed", "around", "start"])
+                last = first + len(starts) - 1
+                start, lead, wide = (x[ends[first]:ends[last]] for x in wanted)
+                row = np.repeat(np.arange(last - first), counts[first:last])
+                # Distances from the seed fall from lead to lead - wide + 1; each cell holds ``narrow`` of them.
+                far, near = lead // narrow, (lead - wide + 1) // narrow
+                parts = far - near + 1
+                cell = np.repeat(far, parts) - (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+                row, start, lead, wide = (np.repeat(x, parts) for x in (row, start, lead, wide))
+                seed = bounds[row] + start + lead
+                high_lead = np.minimum(lead, (cell + 1) * narrow - 1)
+                low_lead = np.maximum(lead - wide + 1, cell * narrow)
+                low = seed - high_lead
+                shared = textarrays.range_hashes(values, seed - cell * narrow, seed - (cell + 1) * narrow + 1 + what.length)
+                yield _places(what, values, batch["doc_id"].take(pa.array(first + row)), low - bounds[row], low, high_lead,
+                              high_lead - low_lead + 1, textarrays.mix(shared + cell.astype(np.uint64)))
 
     return runs
 
@@ -126,25 +129,24 @@ def repeated_ranges(documents: DataFrame, what: Repeats, counts: Column) -> Data
     occurs. Rows without a doc_id take no part.
     """
     documents = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    columns = "doc_id long, seed long, around long, start int"
-    runs, found, wide = documents.mapInArrow(_seeds(what), columns), None, what.reach + 1
+    columns = "doc_id long, seed long, around long, start int, lead int, wide int"
+    runs, found = saved(documents.mapInArrow(_seeds(what), columns)), None
     for narrow in (*what.widths, None):
         repeated = saved(runs.groupBy("seed").count().filter("count > 1").select("seed"))
         places = saved(runs.join(repeated, "seed"))
         around = saved(places.groupBy("seed", "around").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("first")))
         placed = places.join(around, ["seed", "around"])
         whole = placed.filter(counts).select(
-            "doc_id", F.greatest("start", F.lit(0)).alias("start"), (F.col("start") + wide - 1 + what.length).alias("end"))
+            "doc_id", "start", (F.col("start") + F.col("wide") - 1 + what.length).alias("end"))
         found = whole if found is None else found.unionByName(whole)
         if narrow is None:
             break
         # One document for each distinct surrounding goes on, where there are several.
         several = saved(around.groupBy("seed").count().filter("count > 1").select("seed"))
-        starts = saved(placed.filter("doc_id = first").join(several, "seed")
-                       .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-        texts = documents.join(broadcast_if_small(starts.select("doc_id")), "doc_id", "left_semi").join(starts, "doc_id")
-        runs = saved(texts.select("doc_id", "text", "starts").mapInArrow(_runs(what, wide, narrow), columns))
-        wide = narrow
+        split = saved(placed.filter("doc_id = first").join(several, "seed")
+                      .groupBy("doc_id").agg(F.collect_list(F.struct("start", "lead", "wide")).alias("runs")))
+        texts = documents.join(broadcast_if_small(split.select("doc_id")), "doc_id", "left_semi").join(split, "doc_id")
+        runs = saved(texts.select("doc_id", "text", "runs").mapInArrow(_runs(what, narrow), columns))
     return saved(found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
 
 

@@ -104,25 +104,16 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[data]
 
 
-def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
-    """choose() over each run of ``width`` values, by doubling."""
-    out, have = values, 1
+def least_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` consecutive hashes, the position of its least one; of equal ones the first.
+
+    Equal runs choose equal offsets, wherever they stand. Hashes count as
+    equal when their upper 33 bits are; the rest of each number holds its position.
+    """
+    low_bits = np.uint64((1 << 31) - 1)
+    least, have = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64), 1
     while have < width:
         step = min(have, width - have)
-        out = choose(out[:len(out) - step], out[step:])
+        least = np.minimum(least[:max(0, len(least) - step)], least[step:])
         have += step
-    return out
-
-
-def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Positions that hold the least hash of some run of ``width`` consecutive hashes.
-
-    Equal runs choose equal offsets, wherever they stand; all ties are chosen.
-    With fewer hashes than ``width`` the least of them is chosen.
-    """
-    if len(hashes) == 0:
-        return np.zeros(0, np.int64)
-    width = min(width, len(hashes))
-    least = _sliding(hashes, width, np.minimum)
-    padded = np.concatenate([np.zeros(width - 1, hashes.dtype), least, np.zeros(width - 1, hashes.dtype)])
-    return np.flatnonzero(_sliding(padded, width, np.maximum) == hashes)
+    return (least & low_bits).astype(np.int64)
