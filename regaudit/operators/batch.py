@@ -18,11 +18,6 @@ from regaudit.operators.joins import restrict_to_keys
 
 BATCH_COLUMNS = ["source_file", "line_no", "batch_token", "first_name", "last_name", "email", "label"]
 
-# Up to this many pending files, their names are pushed into the registrations
-# scan as a literal IN filter, so Parquet statistics skip row groups of
-# already-loaded files; beyond it the join alone selects the rows.
-MAX_PUSHED_FILES = 2000
-
 
 def fill_key_blanks(df: DataFrame) -> DataFrame:
     """NULL names, address and label become ''; nothing is trimmed."""
@@ -32,14 +27,13 @@ def fill_key_blanks(df: DataFrame) -> DataFrame:
 def pending_batch(registrations: DataFrame, deliveries: DataFrame, keep_extra: bool = True) -> DataFrame:
     """Rows of the files intake loads now, each with its own file's token.
 
-    A join on source_file against the set of accepted pending files. A
-    bounded list of their names is also pushed into the scan, so that only
-    row groups (or partitions) of pending files are read.
+    A join on source_file against the set of accepted pending files. The
+    range of their names is also pushed into the scan, so that Parquet
+    statistics skip row groups outside it, however many files are pending.
     """
     files = accepted_pending_files(deliveries)
-    names = [r["source_file"] for r in files.select("source_file").limit(MAX_PUSHED_FILES + 1).collect()]
-    if len(names) <= MAX_PUSHED_FILES:
-        registrations = registrations.filter(F.col("source_file").isin(names))
+    low, high = files.agg(F.min("source_file"), F.max("source_file")).first()
+    registrations = registrations.filter(F.col("source_file").between(F.lit(low), F.lit(high)))
     rows = registrations.join(files, "source_file", "inner")
     rows = fill_key_blanks(rows)
     extra = ["company", "registered_at"] if keep_extra else []

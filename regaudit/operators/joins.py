@@ -1,7 +1,7 @@
 """Join helpers that broadcast a side only after checking its size.
 
-A side is broadcast when a bounded count (``limit(n + 1).count()``) shows it
-has at most ``n`` rows; otherwise it is left to the planner and AQE, which
+A side is broadcast when a bounded count shows that it has at most
+``BROADCAST_ROWS`` rows and ``BROADCAST_BYTES`` bytes; otherwise it is left to the planner and AQE, which
 shuffle both sides. Callers pass small, already materialised frames (the
 day's candidate keys), so the count is cheap.
 """
@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of key rows sent to every executor.
+# Most rows, and most bytes of values, sent to every executor.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 << 20
 
 
 def _bound(max_rows: int | None) -> int:
@@ -21,13 +23,25 @@ def _bound(max_rows: int | None) -> int:
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    limit = _bound(max_rows)
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    return F.broadcast(df) if bounded_count(df, max_rows) <= _bound(max_rows) else df
+
+
+def _value_bytes(df: DataFrame):
+    """Bytes of a row's values; nested ones are measured as text."""
+    def size(field: T.StructField):
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.octet_length(F.col(f"`{field.name}`"))
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.octet_length(F.to_json(F.struct(F.col(f"`{field.name}`"))))
+        return F.lit(8)
+    return sum((F.coalesce(size(f), F.lit(0)).cast("long") for f in df.schema.fields), F.lit(0).cast("long"))
 
 
 def bounded_count(df: DataFrame, max_rows: int | None = None) -> int:
-    """Rows of ``df``, counted up to ``max_rows + 1``."""
-    return df.limit(_bound(max_rows) + 1).count()
+    """Rows of ``df``, counted up to ``max_rows + 1``; that number too when they hold too many bytes."""
+    limit = _bound(max_rows) + 1
+    rows, size = df.select(_value_bytes(df).alias("size")).limit(limit).agg(F.count(F.lit(1)), F.sum("size")).first()
+    return limit if (size or 0) > BROADCAST_BYTES else rows
 
 
 def fits(rows: int) -> bool:
@@ -45,7 +59,7 @@ def restrict_to_keys(big: DataFrame, small: DataFrame, keys, null_safe: bool = F
     distinct keys, so the check needs no shuffle.
     """
     wanted = small.select(*keys).distinct()
-    rows = small_rows if small_rows is not None else bounded_count(small, max_rows)
+    rows = small_rows if small_rows is not None else bounded_count(small.select(*keys), max_rows)
     if rows <= _bound(max_rows):
         wanted = F.broadcast(wanted)
     if not null_safe:

@@ -14,6 +14,7 @@ from regaudit.config import DEFAULT_CONFIG, PERSON_KEY, WARNING_CODES, AuditConf
 from regaudit.functions import batch_token, date_lit, email_domain, email_local, has_code, parse_due, token_date
 from regaudit.operators.joins import broadcast_if_small, restrict_to_keys
 from regaudit.operators.triage import appended_codes
+from regaudit.session import checkpoint_dir
 
 _WARNING_FLAGS = {
     "ALUMNI_EMAIL": "alumni",
@@ -63,10 +64,10 @@ def registration_counts(registrations: DataFrame) -> DataFrame:
 def repeat_registrants(registrations: DataFrame) -> DataFrame:
     """People (names and address) found in two or more files.
 
-    File counts come from one row per (person, file); labels from one row
-    per (person, label), so neither step collects anything that grows with
-    the number of files a person appears in.
+    File counts come from one row per (person, file). Labels are collected
+    afterwards, for these people only, from one row per (person, label).
     """
+    checkpoint_dir(registrations.sparkSession)
     key = ["first_name", "last_name", "email"]
     regs = registrations.select("source_file", "label", *[F.coalesce(k, F.lit("")).alias(k) for k in key])
     per_file = regs.groupBy(*key, "source_file").agg(F.count(F.lit(1)).alias("n"))
@@ -74,8 +75,9 @@ def repeat_registrants(registrations: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).cast("bigint").alias("files"),
                    F.sum("n").cast("bigint").alias("rows"),
                    F.min("source_file").alias("_first"), F.max("source_file").alias("_last"))
-              .filter(F.col("files") >= 2))
-    labels = (regs.filter(F.col("label").isNotNull()).select(*key, "label").distinct()
+              .filter(F.col("files") >= 2).checkpoint())
+    labelled = regs.filter(F.col("label").isNotNull()).select(*key, "label")
+    labels = (restrict_to_keys(labelled, people, key).distinct()
               .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("labels")))
     return (people.join(labels, key, "left")
             .select(*key, "files", "rows", batch_token("_first").alias("first_token"),
@@ -143,10 +145,13 @@ def top_keys(registrations: DataFrame, k: int = 20) -> DataFrame:
 
 def ledger_problems(ledger: DataFrame) -> DataFrame:
     """Ledger rows with problems that break numbering, matching or due dates."""
+    checkpoint_dir(ledger.sparkSession)
     repeated_numbers = (ledger.filter(F.col("number").isNotNull()).groupBy("number")
-                        .agg(F.count(F.lit(1)).alias("_nn")).filter(F.col("_nn") > 1).select("number", F.lit(True).alias("_num_rep")))
+                        .agg(F.count(F.lit(1)).alias("_nn")).filter(F.col("_nn") > 1).select("number", F.lit(True).alias("_num_rep"))
+                        .checkpoint())
     repeated_keys = (ledger.groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("_nk"))
-                     .filter(F.col("_nk") > 1).select(*PERSON_KEY, F.lit(True).alias("_key_rep")))
+                     .filter(F.col("_nk") > 1).select(*PERSON_KEY, F.lit(True).alias("_key_rep"))
+                     .checkpoint())
     # Repeated numbers and keys are normally few: broadcast them after a
     # bounded count so the ledger is checked without being shuffled.
     df = (ledger.join(broadcast_if_small(repeated_numbers), "number", "left")
@@ -188,6 +193,8 @@ def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
 
 def relabel_readd_risk(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """New rows whose names and address the ledger holds under another label."""
+    checkpoint_dir(ledger.sparkSession)
+    candidates = candidates.checkpoint()
     key = ["first_name", "last_name", "email"]
     labels = (restrict_to_keys(ledger.select(*key, "label"), candidates, key).distinct()
               .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("ledger_labels")))
@@ -244,9 +251,11 @@ def label_drift(registrations: DataFrame, ledger: DataFrame) -> DataFrame:
     both tables are listed.
     """
     key = ["first_name", "last_name", "email"]
+    checkpoint_dir(registrations.sparkSession)
     regs = registrations.select(*[F.coalesce(k, F.lit("")).alias(k) for k in key], "label")
     registered = (regs.filter(F.col("label").isNotNull()).distinct()
-                  .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("registered_labels")))
+                  .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("registered_labels"))
+                  .checkpoint())
     held = (restrict_to_keys(ledger.select(*key, "label"), registered, key).distinct()
             .groupBy(*key).agg(F.array_sort(F.collect_list("label")).alias("ledger_labels")))
     return (registered.join(held, key, "inner")

@@ -1,11 +1,11 @@
-"""With every broadcast and scan-pushdown bound set to zero, the shuffle paths give the same rows."""
+"""With every broadcast bound set to zero, the shuffle paths give the same rows."""
 
 from __future__ import annotations
 
 import pytest
 from compare import differences
 
-from regaudit.operators import batch, joins
+from regaudit.operators import joins
 from regaudit.plans import intake, reports, triage
 from regaudit.plans.oracles import load_oracles
 
@@ -18,7 +18,6 @@ QUERIES = [(intake, "daily_intake"), (intake, "suspicious_registrations"), (inta
 @pytest.fixture()
 def no_broadcasts(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(batch, "MAX_PUSHED_FILES", 0)
 
 
 @pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
@@ -30,11 +29,8 @@ def test_shuffle_paths_match_sql(spark, small_dir, odd_dir, no_broadcasts, modul
     assert not only_spark and not only_sql
 
 
-def test_bounds_switch_off_the_hints(spark, small_dir, no_broadcasts):
-    import contextlib
-    import io
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        intake.registration_batch(spark, small_dir).explain("formatted")
-    plan = out.getvalue()
-    assert "In(source_file" not in plan and "EqualTo(source_file" not in plan
+def test_large_values_are_not_broadcast(spark, monkeypatch):
+    rows = spark.createDataFrame([("x" * 100, ["y"]), (None, None)], "note string, tags array<string>")
+    assert joins.bounded_count(rows) == 2
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50)
+    assert not joins.fits(joins.bounded_count(rows))

@@ -40,6 +40,6 @@ def test_registration_scan_is_pruned(spark, small_dir):
     plan = physical_plan(intake.registration_batch(spark, small_dir))
     scan = plan[plan.index("registrations.parquet"):]
     pushed = re.search(r"PushedFilters: \[([^\n]*)\]", scan).group(1)
-    assert "In(source_file" in pushed or "EqualTo(source_file" in pushed
+    assert "GreaterThanOrEqual(source_file" in pushed and "LessThanOrEqual(source_file" in pushed
     read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", scan).group(1)
     assert "company" not in read_schema and "registered_at" not in read_schema
