@@ -7,10 +7,11 @@ in every order are its candidates. The depth that makes two documents
 neighbours follows from how crowded their part of an order is: there is no
 fixed prefix length and no bucket that can overflow.
 
-Candidates are confirmed on their full shingle sets. First only direct
-neighbours are compared; after that, only candidates that are not yet in one
-group, so that a large group of copies costs a few comparisons for each
-member and never all pairs.
+Candidates are confirmed on their full shingle sets. While there are more
+candidates than documents, as within large groups of copies, each group (at the
+start a single document) is compared with one neighbouring group only. After
+that, all candidates that are not yet in one group are compared. So a large
+group of copies costs a few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 SYMBOLS = 64      # signature length; each symbol is one byte of a minimum hash
 ORDERS = 20       # sorted orders of the signatures
 NEIGHBOURS = 8    # rows compared on either side in each order
+LIKELY = SYMBOLS * 7 // 8  # equal symbols of pairs that are compared first
 ALIKE = SYMBOLS // 2  # fewer equal symbols: far below any threshold worth a full comparison
 
 _random = np.random.default_rng(5)
@@ -107,12 +109,14 @@ def _neighbours(reach: int):
             symbols = np.concatenate([symbols, new])
             for apart in range(1, min(reach, len(ids) - 1) + 1):
                 since = max(0, old - apart)  # earlier pairs were seen with the batch before
-                alike = (symbols[since + apart:] == symbols[since:-apart]).sum(axis=1) >= ALIKE
+                equal = (symbols[since + apart:] == symbols[since:-apart]).sum(axis=1)
+                alike = equal >= ALIKE
                 alike &= order[since + apart:] == order[since:-apart]
                 alike &= groups[since + apart:] != groups[since:-apart]
                 left = since + np.flatnonzero(alike)
                 a, b = ids[left], ids[left + apart]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
+                                                  pa.array(equal[alike] >= LIKELY)], ["a", "b", "likely"])
             order, ids, groups, symbols = (x[-reach:] for x in (order, ids, groups, symbols))
 
     return pairs
@@ -136,20 +140,41 @@ def _confirm(percent: int):
     return confirm
 
 
-def _links(sets: DataFrame, documents: DataFrame, reach: int, percent: int) -> DataFrame:
-    """Confirmed pairs among neighbours in the forest's orders that are not yet in one group."""
+def _candidates(sets: DataFrame, reach: int) -> DataFrame:
+    """Neighbours in the forest's orders that are not yet in one group: a, b and whether they look alike enough."""
     ordered = (sets.select("doc_id", "signature", "group")
                .mapInArrow(_reorder, "forest_order int, symbols binary, doc_id long, group long")
                .repartitionByRange("forest_order", "symbols", "doc_id")
                .sortWithinPartitions("forest_order", "symbols", "doc_id"))
-    pairs = ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct().checkpoint()
+    return ordered.mapInArrow(_neighbours(reach), "a long, b long, likely boolean").distinct().checkpoint()
+
+
+def _links(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long").checkpoint()
 
 
+def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side)
+    return pairs.filter("root_a != root_b")
+
+
+def _one_for_each_group(pairs: DataFrame) -> DataFrame:
+    """For each group, one pair that leads to another: the one with the smallest group among its neighbours.
+
+    Many groups then choose the same neighbour, so a few turns join them all.
+    """
+    pair = [F.struct((~F.col("likely")).alias("doubtful"), F.col(f"root_{other}").alias("other"), "a", "b") for other in "ba"]
+    ways = F.array(*[F.struct(F.col(f"root_{side}").alias("root"), way.alias("way")) for side, way in zip("ab", pair)])
+    return (pairs.select(F.inline(ways))
+            .groupBy("root").agg(F.min("way").alias("way")).select("way.a", "way.b").distinct().checkpoint())
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -168,10 +193,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = (signed.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
             .groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.max("signature").alias("signature"))
             .checkpoint())
-    links = _links(sets.withColumn("group", F.col("doc_id")), documents, 1, percent)
     nodes = sets.select(F.col("doc_id").alias("node"))
-    grouped = sets.join(component_roots(links, nodes), F.col("doc_id") == F.col("node")).withColumnRenamed("root", "group")
-    links = links.unionByName(_links(grouped, documents, NEIGHBOURS, percent))
+    roots = nodes.withColumn("root", F.col("node"))
+    pairs = _candidates(sets.withColumn("group", F.col("doc_id")), 1)
+    links = pairs.select("a", "b").limit(0)
+    compared, total = links, sets.count()
+    while True:
+        between = _between_groups(pairs.join(compared, ["a", "b"], "left_anti"), roots)
+        if between.count() <= total:
+            break
+        chosen = _one_for_each_group(between)
+        new = _links(chosen, documents, percent)
+        if new.isEmpty():
+            break
+        links, compared = links.unionByName(new), compared.unionByName(chosen)
+        roots = component_roots(links, nodes).checkpoint()
+    grouped = sets.join(roots, F.col("doc_id") == F.col("node")).withColumnRenamed("root", "group")
+    links = links.unionByName(_links(_candidates(grouped, NEIGHBOURS).select("a", "b").distinct(), documents, percent))
     roots = component_roots(links, nodes)
 
     # Linked sets, then all documents of each set; equal sets form a group without any other link.
