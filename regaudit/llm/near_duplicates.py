@@ -7,11 +7,13 @@ in every order are its candidates. The depth that makes two documents
 neighbours follows from how crowded their part of an order is: there is no
 fixed prefix length and no bucket that can overflow.
 
-Candidates are confirmed on their full shingle sets. While there are more
-candidates than documents, as within large groups of copies, each group (at the
-start a single document) is compared with one neighbouring group only. After
-that, all candidates that are not yet in one group are compared. So a large
-group of copies costs a few comparisons for each member.
+Candidates are confirmed on their full shingle sets, in turns. In each, every
+group (at the start a single document) is compared with one other group that
+is probably linked to it. Groups merge, and candidates inside one group need no
+comparison any more. When few such candidates are left, all remaining ones are
+compared. So a large group of copies costs a few comparisons for each member.
+How similar two sets probably are is read from a sketch of each, so texts are
+only sent for pairs that may be linked.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ SHINGLE_WORDS = 5
 SYMBOLS = 64      # signature length; each symbol is one byte of a minimum hash
 ORDERS = 20       # sorted orders of the signatures
 NEIGHBOURS = 8    # rows compared on either side in each order
-LIKELY = SYMBOLS * 7 // 8  # equal symbols of pairs that are compared first
+SLOTS = 512       # a set's sketch: the least hash of each slot, in four bits
+MARGIN = 0.085    # four standard errors of a sketch's estimate: pairs further below the threshold are not linked
+FEW = 0.05        # likely candidates for each document below which turns end
 ALIKE = SYMBOLS // 2  # fewer equal symbols: far below any threshold worth a full comparison
 
 _random = np.random.default_rng(5)
@@ -64,23 +68,30 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[i
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, text -> doc_id, set size, two sums that identify the set, signature."""
+    """doc_id, text -> doc_id, set size, two sums that identify the set, signature, sketch."""
     for batch in batches:
         for first, shingles, bounds in shingle_sets(batch["text"]):
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
             sums, symbols = np.zeros((2, len(sizes)), np.uint64), np.zeros((len(sizes), SYMBOLS), np.uint8)
+            mixed = textarrays.mix(shingles)
+            # Sets are sorted, so written from the end, each slot is left with its least hash; 0 is an empty slot.
+            slot = np.repeat(np.arange(len(sizes)) * SLOTS, sizes) + (shingles % np.uint64(SLOTS)).astype(np.int64)
+            sketches = np.zeros(len(sizes) * SLOTS, np.uint8)
+            sketches[slot[::-1]] = (mixed % np.uint64(15) + np.uint64(1))[::-1]
+            sketches = (sketches[::2] << 4 | sketches[1::2]).reshape(-1, SLOTS // 2)
             if len(full):
                 at = bounds[full]
                 sums[0][full] = np.add.reduceat(shingles, at)
-                sums[1][full] = np.add.reduceat(textarrays.mix(shingles), at)
+                sums[1][full] = np.add.reduceat(mixed, at)
                 for j, factor in enumerate(_FACTORS):
                     least = np.minimum.reduceat(shingles * factor, at)
                     symbols[full, j] = textarrays.mix(least) >> np.uint64(56)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(sums[0].view(np.int64)),
-                 pa.array(sums[1].view(np.int64)), pa.array([row.tobytes() for row in symbols], pa.binary())],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "signature"])
+                 pa.array(sums[1].view(np.int64)), pa.array([row.tobytes() for row in symbols], pa.binary()),
+                 pa.array([row.tobytes() for row in sketches], pa.binary())],
+                ["doc_id", "n_shingles", "sum_a", "sum_b", "signature", "sketch"])
 
 
 def _reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,19 +120,32 @@ def _neighbours(reach: int):
             symbols = np.concatenate([symbols, new])
             for apart in range(1, min(reach, len(ids) - 1) + 1):
                 since = max(0, old - apart)  # earlier pairs were seen with the batch before
-                equal = (symbols[since + apart:] == symbols[since:-apart]).sum(axis=1)
-                alike = equal >= ALIKE
+                alike = (symbols[since + apart:] == symbols[since:-apart]).sum(axis=1) >= ALIKE
                 alike &= order[since + apart:] == order[since:-apart]
                 alike &= groups[since + apart:] != groups[since:-apart]
                 left = since + np.flatnonzero(alike)
                 a, b = ids[left], ids[left + apart]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
-                                                  pa.array(equal[alike] >= LIKELY)], ["a", "b", "likely"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             order, ids, groups, symbols = (x[-reach:] for x in (order, ids, groups, symbols))
 
     return pairs
 
 
+def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """a, b and their sketches -> a, b and about how similar their sets are."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint8).reshape(-1, SLOTS // 2) for side in ("sketch_a", "sketch_b"))
+        equal, either, both = np.zeros((3, len(x)))
+        for bits in (0x0F, 0xF0):
+            p, q = x & bits, y & bits
+            equal += ((p == q) & (p > 0)).sum(axis=1)
+            either += ((p | q) > 0).sum(axis=1)
+            both += ((p > 0) & (q > 0)).sum(axis=1)
+        # One in 15 slots whose least hashes differ looks equal all the same.
+        estimate = (equal - both / 15) * 15 / 14 / np.maximum(either, 1)
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(estimate)], ["a", "b", "estimate"])
+
+
 def _row_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     for _, shingles, bounds in shingle_sets(texts):
         for a, b in zip(bounds[:-1], bounds[1:]):
@@ -140,13 +164,17 @@ def _confirm(percent: int):
     return confirm
 
 
-def _candidates(sets: DataFrame, reach: int) -> DataFrame:
-    """Neighbours in the forest's orders that are not yet in one group: a, b and whether they look alike enough."""
+def _candidates(sets: DataFrame, reach: int, percent: int) -> DataFrame:
+    """Neighbours in the forest's orders that are not yet in one group and may be linked: a, b, estimated similarity."""
     ordered = (sets.select("doc_id", "signature", "group")
                .mapInArrow(_reorder, "forest_order int, symbols binary, doc_id long, group long")
                .repartitionByRange("forest_order", "symbols", "doc_id")
                .sortWithinPartitions("forest_order", "symbols", "doc_id"))
-    return ordered.mapInArrow(_neighbours(reach), "a long, b long, likely boolean").distinct().checkpoint()
+    pairs = ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    return (pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_estimate, "a long, b long, estimate double")
+            .filter(F.col("estimate") >= percent / 100 - MARGIN).checkpoint())
 
 
 def _links(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -169,8 +197,8 @@ def _one_for_each_group(pairs: DataFrame) -> DataFrame:
 
     Many groups then choose the same neighbour, so a few turns join them all.
     """
-    pair = [F.struct((~F.col("likely")).alias("doubtful"), F.col(f"root_{other}").alias("other"), "a", "b") for other in "ba"]
-    ways = F.array(*[F.struct(F.col(f"root_{side}").alias("root"), way.alias("way")) for side, way in zip("ab", pair)])
+    ways = F.array(*[F.struct(F.col(f"root_{side}").alias("root"), F.struct(F.col(f"root_{other}").alias("other"), "a", "b").alias("way"))
+                     for side, other in ("ab", "ba")])
     return (pairs.select(F.inline(ways))
             .groupBy("root").agg(F.min("way").alias("way")).select("way.a", "way.b").distinct().checkpoint())
 
@@ -187,30 +215,31 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     signed = documents.mapInArrow(
-        _sign, "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary").checkpoint()
+        _sign, "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary, sketch binary").checkpoint()
 
     # Documents with equal sets are one row from here on.
     sets = (signed.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-            .groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.max("signature").alias("signature"))
+            .groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.max("signature").alias("signature"),
+                                          F.max("sketch").alias("sketch"))
             .checkpoint())
     nodes = sets.select(F.col("doc_id").alias("node"))
-    roots = nodes.withColumn("root", F.col("node"))
-    pairs = _candidates(sets.withColumn("group", F.col("doc_id")), 1)
-    links = pairs.select("a", "b").limit(0)
-    compared, total = links, sets.count()
-    while True:
-        between = _between_groups(pairs.join(compared, ["a", "b"], "left_anti"), roots)
-        if between.count() <= total:
-            break
-        chosen = _one_for_each_group(between)
-        new = _links(chosen, documents, percent)
-        if new.isEmpty():
-            break
-        links, compared = links.unionByName(new), compared.unionByName(chosen)
-        roots = component_roots(links, nodes).checkpoint()
-    grouped = sets.join(roots, F.col("doc_id") == F.col("node")).withColumnRenamed("root", "group")
-    links = links.unionByName(_links(_candidates(grouped, NEIGHBOURS).select("a", "b").distinct(), documents, percent))
-    roots = component_roots(links, nodes)
+    roots, links, total = nodes.withColumn("root", F.col("node")), None, sets.count()
+    for reach in (1, NEIGHBOURS):  # the nearest alone join most of a large group
+        grouped = sets.join(roots, F.col("doc_id") == F.col("node")).withColumnRenamed("root", "group")
+        pairs = _candidates(grouped, reach, percent)
+        while True:
+            likely = _between_groups(pairs.filter(F.col("estimate") >= percent / 100), roots).checkpoint()
+            if likely.count() <= total * FEW:
+                break
+            chosen = _one_for_each_group(likely)
+            new = _links(chosen, documents, percent)
+            pairs = pairs.join(chosen, ["a", "b"], "left_anti")
+            links = new if links is None else links.unionByName(new)
+            roots = component_roots(links, nodes).checkpoint()
+            if new.count() < chosen.count() / 4:
+                break  # signatures say little here, so further turns would not merge much
+    new = _links(_between_groups(pairs, roots).select("a", "b"), documents, percent)
+    roots = component_roots(new if links is None else links.unionByName(new), nodes)
 
     # Linked sets, then all documents of each set; equal sets form a group without any other link.
     groups = (sets.select("sum_a", "sum_b", "doc_id").join(roots, F.col("doc_id") == F.col("node"))
