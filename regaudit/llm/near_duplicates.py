@@ -132,7 +132,7 @@ def _neighbours(reach: int):
 
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """a, b and their sketches -> a, b and about how similar their sets are."""
+    """a, b, their groups and sketches -> a, b, their groups and about how similar their sets are."""
     for batch in batches:
         x, y = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint8).reshape(-1, SLOTS // 2) for side in ("sketch_a", "sketch_b"))
         equal, either, both = np.zeros((3, len(x)))
@@ -143,7 +143,8 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both += ((p > 0) & (q > 0)).sum(axis=1)
         # One in 15 slots whose least hashes differ looks equal all the same.
         estimate = (equal - both / 15) * 15 / 14 / np.maximum(either, 1)
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(estimate)], ["a", "b", "estimate"])
+        pairs = ["a", "b", "group_a", "group_b"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in pairs), pa.array(estimate)], [*pairs, "estimate"])
 
 
 def _row_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -159,21 +160,22 @@ def _confirm(percent: int):
             for a, b in zip(_row_sets(batch["text_a"]), _row_sets(batch["text_b"])):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["a", "b", "group_a", "group_b"]).filter(pa.array(linked, pa.bool_()))
 
     return confirm
 
 
 def _candidates(sets: DataFrame, reach: int, percent: int) -> DataFrame:
-    """Neighbours in the forest's orders that are not yet in one group and may be linked: a, b, estimated similarity."""
+    """Neighbours in the forest's orders that are not yet in one group and may be linked: a, b, their groups, estimated similarity."""
     ordered = (sets.select("doc_id", "signature", "group")
                .mapInArrow(_reorder, "forest_order int, symbols binary, doc_id long, group long")
                .repartitionByRange("forest_order", "symbols", "doc_id")
                .sortWithinPartitions("forest_order", "symbols", "doc_id"))
     pairs = ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    return (pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_estimate, "a long, b long, estimate double")
+        pairs = pairs.join(sets.select(*[F.col(c).alias(side if c == "doc_id" else f"{c}_{side}")
+                                         for c in ("doc_id", "group", "sketch")]), side)
+    return (pairs.mapInArrow(_estimate, "a long, b long, group_a long, group_b long, estimate double")
             .filter(F.col("estimate") >= percent / 100 - MARGIN).checkpoint())
 
 
@@ -183,13 +185,7 @@ def _links(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long").checkpoint()
-
-
-def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side)
-    return pairs.filter("root_a != root_b")
+    return pairs.mapInArrow(_confirm(percent), "a long, b long, group_a long, group_b long").checkpoint()
 
 
 def _one_for_each_group(pairs: DataFrame) -> DataFrame:
@@ -197,10 +193,26 @@ def _one_for_each_group(pairs: DataFrame) -> DataFrame:
 
     Many groups then choose the same neighbour, so a few turns join them all.
     """
-    ways = F.array(*[F.struct(F.col(f"root_{side}").alias("root"), F.struct(F.col(f"root_{other}").alias("other"), "a", "b").alias("way"))
-                     for side, other in ("ab", "ba")])
-    return (pairs.select(F.inline(ways))
-            .groupBy("root").agg(F.min("way").alias("way")).select("way.a", "way.b").distinct().checkpoint())
+    ways = F.array(*[F.struct(F.col(f"group_{side}").alias("group"), F.struct(
+        F.col(f"group_{other}").alias("other"), "a", "b", "group_a", "group_b").alias("way")) for side, other in ("ab", "ba")])
+    return (pairs.select(F.inline(ways)).groupBy("group").agg(F.min("way").alias("way"))
+            .select("way.a", "way.b", "way.group_a", "way.group_b").distinct().checkpoint())
+
+
+def _merges(links: DataFrame) -> DataFrame:
+    """group, into: each linked group and a smaller one that it joins, two steps on where there are two.
+
+    This need not join all that is linked; the last search for components does.
+    """
+    step = (links.select(F.greatest("group_a", "group_b").alias("group"), F.least("group_a", "group_b").alias("to"))
+            .groupBy("group").agg(F.min("to").alias("to")).checkpoint())
+    further = broadcast_if_small(step.select(F.col("group").alias("to"), F.col("to").alias("further")))
+    return step.join(further, "to", "left").select("group", F.coalesce("further", "to").alias("into")).checkpoint()
+
+
+def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    return (rows.join(merges.withColumnRenamed("group", column), column, "left")
+            .withColumn(column, F.coalesce("into", column)).drop("into"))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -222,24 +234,25 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
             .groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.max("signature").alias("signature"),
                                           F.max("sketch").alias("sketch"))
             .checkpoint())
-    nodes = sets.select(F.col("doc_id").alias("node"))
-    roots, links, total = nodes.withColumn("root", F.col("node")), None, sets.count()
+    grouped, total = sets.withColumn("group", F.col("doc_id")), sets.count()
+    links = None
     for reach in (1, NEIGHBOURS):  # the nearest alone join most of a large group
-        grouped = sets.join(roots, F.col("doc_id") == F.col("node")).withColumnRenamed("root", "group")
         pairs = _candidates(grouped, reach, percent)
         while True:
-            likely = _between_groups(pairs.filter(F.col("estimate") >= percent / 100), roots).checkpoint()
+            likely = pairs.filter(F.col("estimate") >= percent / 100)
             if likely.count() <= total * FEW:
                 break
             chosen = _one_for_each_group(likely)
             new = _links(chosen, documents, percent)
-            pairs = pairs.join(chosen, ["a", "b"], "left_anti")
             links = new if links is None else links.unionByName(new)
-            roots = component_roots(links, nodes).checkpoint()
+            merges = broadcast_if_small(_merges(new))
+            pairs = pairs.join(broadcast_if_small(chosen.select("a", "b")), ["a", "b"], "left_anti")
+            pairs = _merged(_merged(pairs, "group_a", merges), "group_b", merges).filter("group_a != group_b").checkpoint()
+            grouped = _merged(grouped, "group", merges)
             if new.count() < chosen.count() / 4:
-                break  # signatures say little here, so further turns would not merge much
-    new = _links(_between_groups(pairs, roots).select("a", "b"), documents, percent)
-    roots = component_roots(new if links is None else links.unionByName(new), nodes)
+                break  # sketches say little here, so further turns would not merge much
+    new = _links(pairs.drop("estimate"), documents, percent)
+    roots = component_roots(new if links is None else links.unionByName(new), sets.select(F.col("doc_id").alias("node")))
 
     # Linked sets, then all documents of each set; equal sets form a group without any other link.
     groups = (sets.select("sum_a", "sum_b", "doc_id").join(roots, F.col("doc_id") == F.col("node"))
