@@ -7,6 +7,12 @@ in every order are its candidates. The depth that makes two documents
 neighbours follows from how crowded their part of an order is: there is no
 fixed prefix length and no bucket that can overflow.
 
+Thousands of edited copies may each be linked to their original but not to
+each other, and then stand between it and the rest. So a document is also
+compared with the centre of each neighbour: the most linked document that the
+neighbour is linked to. Documents of one group are no neighbours, and the search
+is repeated in fresh orders until it finds no new link.
+
 Candidates are confirmed on their full shingle sets, in turns. In each, every
 group (at the start a single document) is compared with one other group that
 is probably linked to it. Groups merge, and candidates inside one group need no
@@ -18,6 +24,7 @@ only sent for pairs that may be linked.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +48,6 @@ ALIKE = SYMBOLS // 2  # fewer equal symbols: far below any threshold worth a ful
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SEQUENCES = np.array([_random.permutation(SYMBOLS) for _ in range(ORDERS)])
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -94,39 +100,64 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "sum_a", "sum_b", "signature", "sketch"])
 
 
-def _reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each signature once for every order, its symbols in that order's sequence."""
-    for batch in batches:
-        symbols = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, SYMBOLS)
-        for order, sequence in enumerate(_SEQUENCES):
-            rows = np.ascontiguousarray(symbols[:, sequence])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(rows), order, np.int32)), pa.array([row.tobytes() for row in rows], pa.binary()),
-                 batch["doc_id"], batch["group"]], ["forest_order", "symbols", "doc_id", "group"])
+def _reorder(search: int):
+    """Each signature once for every order of this search, its symbols in that order's sequence."""
+    random = np.random.default_rng([5, search])
+    sequences = [random.permutation(SYMBOLS) for _ in range(ORDERS)]
+
+    def reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, SYMBOLS)
+            for order, sequence in enumerate(sequences):
+                rows = np.ascontiguousarray(symbols[:, sequence])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(rows), order, np.int32)), pa.array([row.tobytes() for row in rows], pa.binary()),
+                     batch["doc_id"], batch["group"]], ["forest_order", "symbols", "doc_id", "group"])
+
+    return reorder
+
+
+def _next_of_others(groups: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, later row) for the ``reach`` next rows of other groups after each row, one step at a time."""
+    size = len(groups)
+    last = np.append(np.flatnonzero(groups[1:] != groups[:-1]), size - 1)
+    after_run = np.repeat(last + 1, np.diff(last, prepend=-1))
+    row, at = np.arange(size), np.arange(size)
+    for _ in range(reach):
+        at = at + 1
+        row, at = row[at < size], at[at < size]
+        at = np.where(groups[at] == groups[row], after_run[at], at)
+        row, at = row[at < size], at[at < size]
+        yield row, at
 
 
 def _neighbours(reach: int):
-    """Alike rows of different groups that stand at most ``reach`` apart in the sorted input."""
+    """Alike rows among each row's ``reach`` nearest ones of other groups, on either side in the sorted input."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, ids, groups = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         symbols = np.zeros((0, SYMBOLS), np.uint8)
         for batch in batches:
+            if not batch.num_rows:
+                continue
             old = len(ids)
             order = np.concatenate([order, batch["forest_order"].to_numpy()])
             ids = np.concatenate([ids, batch["doc_id"].to_numpy()])
             groups = np.concatenate([groups, batch["group"].to_numpy()])
             new = np.frombuffer(b"".join(batch["symbols"].to_pylist()), np.uint8).reshape(-1, SYMBOLS)
             symbols = np.concatenate([symbols, new])
-            for apart in range(1, min(reach, len(ids) - 1) + 1):
-                since = max(0, old - apart)  # earlier pairs were seen with the batch before
-                alike = (symbols[since + apart:] == symbols[since:-apart]).sum(axis=1) >= ALIKE
-                alike &= order[since + apart:] == order[since:-apart]
-                alike &= groups[since + apart:] != groups[since:-apart]
-                left = since + np.flatnonzero(alike)
-                a, b = ids[left], ids[left + apart]
+            later = _next_of_others(groups, reach)
+            earlier = ((len(ids) - 1 - y, len(ids) - 1 - x) for x, y in _next_of_others(groups[::-1], reach))
+            for x, y in itertools.chain(later, earlier):
+                fresh = (y >= old) & (order[x] == order[y])  # earlier pairs were seen with the batch before
+                x, y = x[fresh], y[fresh]
+                alike = (symbols[x] == symbols[y]).sum(axis=1) >= ALIKE
+                a, b = ids[x[alike]], ids[y[alike]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            order, ids, groups, symbols = (x[-reach:] for x in (order, ids, groups, symbols))
+            # The nearest rows of the last group and of others: whatever comes next has neighbours among them.
+            own = groups == groups[-1]
+            kept = np.sort(np.concatenate([np.flatnonzero(own)[-reach:], np.flatnonzero(~own)[-reach:]]))
+            order, ids, groups, symbols = (values[kept] for values in (order, ids, groups, symbols))
 
     return pairs
 
@@ -165,17 +196,41 @@ def _confirm(percent: int):
     return confirm
 
 
-def _candidates(sets: DataFrame, reach: int, percent: int) -> DataFrame:
-    """Neighbours in the forest's orders that are not yet in one group and may be linked: a, b, their groups, estimated similarity."""
+def _centres(links: DataFrame) -> DataFrame:
+    """doc_id, centre: the most linked document among those that a document is linked to, if it has more links itself."""
+    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degrees = ends.groupBy("a").agg(F.count("b").alias("degree")).checkpoint()
+    ways = ends.unionByName(degrees.select("a", F.col("a").alias("b")))
+    return (ways.join(broadcast_if_small(degrees.withColumnRenamed("a", "b")), "b")
+            .groupBy(F.col("a").alias("doc_id")).agg(F.max(F.struct("degree", F.col("b").alias("centre"))).alias("most"))
+            .select("doc_id", "most.centre").filter("centre != doc_id").checkpoint())
+
+
+def _with_centres(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs, and each side also with the other side's centre."""
+    centres = _centres(links)
+    for side in ("a", "b"):
+        own = broadcast_if_small(centres.select(F.col("doc_id").alias(side), F.col("centre").alias(f"centre_{side}")))
+        pairs = pairs.join(own, side, "left")
+    ways = F.array(*[F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x, y in (
+        ("a", "b"), ("a", F.coalesce("centre_b", "b")), (F.coalesce("centre_a", "a"), "b"))])
+    return pairs.select(F.inline(ways)).filter("a != b").distinct()
+
+
+def _candidates(sets: DataFrame, search: int, reach: int, percent: int, links: DataFrame | None) -> DataFrame:
+    """Neighbours in the search's orders that are not yet in one group and may be linked: a, b, their groups, estimated similarity."""
     ordered = (sets.select("doc_id", "signature", "group")
-               .mapInArrow(_reorder, "forest_order int, symbols binary, doc_id long, group long")
+               .mapInArrow(_reorder(search), "forest_order int, symbols binary, doc_id long, group long")
                .repartitionByRange("forest_order", "symbols", "doc_id")
                .sortWithinPartitions("forest_order", "symbols", "doc_id"))
     pairs = ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct()
+    if links is not None:
+        pairs = _with_centres(pairs, links)
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(*[F.col(c).alias(side if c == "doc_id" else f"{c}_{side}")
                                          for c in ("doc_id", "group", "sketch")]), side)
-    return (pairs.mapInArrow(_estimate, "a long, b long, group_a long, group_b long, estimate double")
+    return (pairs.filter("group_a != group_b")
+            .mapInArrow(_estimate, "a long, b long, group_a long, group_b long, estimate double")
             .filter(F.col("estimate") >= percent / 100 - MARGIN).checkpoint())
 
 
@@ -236,8 +291,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
             .checkpoint())
     grouped, total = sets.withColumn("group", F.col("doc_id")), sets.count()
     links = None
-    for reach in (1, NEIGHBOURS):  # the nearest alone join most of a large group
-        pairs = _candidates(grouped, reach, percent)
+    for turn in itertools.count():
+        # The nearest alone join most of a large group, so the first orders are read twice.
+        pairs = _candidates(grouped, max(0, turn - 1), NEIGHBOURS if turn else 1, percent, links)
+        found = 0
         while True:
             likely = pairs.filter(F.col("estimate") >= percent / 100)
             if likely.count() <= total * FEW:
@@ -248,15 +305,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
             merges = broadcast_if_small(_merges(new))
             pairs = pairs.join(broadcast_if_small(chosen.select("a", "b")), ["a", "b"], "left_anti")
             pairs = _merged(_merged(pairs, "group_a", merges), "group_b", merges).filter("group_a != group_b").checkpoint()
-            grouped = _merged(grouped, "group", merges)
-            if new.count() < chosen.count() / 4:
+            linked = new.count()
+            found += linked
+            if linked < chosen.count() / 4:
                 break  # sketches say little here, so further turns would not merge much
-    new = _links(pairs.drop("estimate"), documents, percent)
-    roots = component_roots(new if links is None else links.unionByName(new), sets.select(F.col("doc_id").alias("node")))
+        if turn:
+            new = _links(pairs.drop("estimate"), documents, percent)
+            links = new if links is None else links.unionByName(new)
+            found += new.count()
+            if not found:
+                break
+        if found:
+            roots = component_roots(links, sets.select(F.col("doc_id").alias("node")))
+            grouped = (sets.join(roots.select(F.col("node").alias("doc_id"), F.col("root").alias("group")), "doc_id")
+                       .checkpoint())
 
     # Linked sets, then all documents of each set; equal sets form a group without any other link.
-    groups = (sets.select("sum_a", "sum_b", "doc_id").join(roots, F.col("doc_id") == F.col("node"))
-              .select("sum_a", "sum_b", F.col("root").alias("component_id")))
+    groups = grouped.select("sum_a", "sum_b", F.col("group").alias("component_id"))
     return (signed.join(groups, ["sum_a", "sum_b"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")))
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

@@ -58,6 +58,20 @@ def test_near_duplicates(spark):
     assert [r.kept for r in nameless.collect()] == [True, True]
 
 
+def test_copies_linked_only_to_their_original(spark):
+    # Invented texts: each copy is 79% similar to the original, and less than 75% to every other copy.
+    rng = random.Random(9)
+    original = some_words(rng, 204)
+    rows = [(0, " ".join(original))]
+    for copy in range(1, 3001):
+        changed = list(original)
+        for part in range(5):
+            changed[part * 40 + rng.randrange(5, 35)] = f"new{copy}x{part}"
+        rows.append((copy, " ".join(changed)))
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert len(groups) == 3001 and {r.component_id for r in groups} == {0}
+
+
 def test_quality_on_held_out_labels(spark, medium_dir):
     documents, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
