@@ -2,10 +2,10 @@
 
 Fixed patterns find assigned secrets, access keys and long hexadecimal
 strings. Beyond these, any long run of credential characters that mixes
-letters and digits is a candidate. A candidate's hash is counted over the
-whole corpus by distinct repositories and owners: a value that many owners
-hold is a copied example, one that a single owner holds looks live and is
-reported too.
+letters and digits is a candidate. The hash of every value found, without the
+name it is assigned to, is counted over the whole corpus by distinct
+repositories and owners: a value that many owners hold is a copied example, one
+that a single owner holds looks live. Live candidates are reported too.
 
 Everything runs on built-in column functions.
 """
@@ -21,11 +21,13 @@ ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+NAMES = "^.*=(?=[^=])"  # what comes before a value in the same run; '=' at the end is padding
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "owned"]
 
 
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
+_VERDICTS = "array<struct<start:int,rank:int,end:int,live:boolean>>"
 
 
 def pattern_spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
@@ -56,11 +58,12 @@ def _longer(spans: Column, length: int) -> Column:
     return F.filter(spans, lambda s: F.length(s["value"]) >= length)
 
 
-def _listed(spans: Column) -> Column:
-    """``kind:start:end`` of each span by start, then kind, joined by commas."""
+def _listed(spans: Column, judged: bool = False) -> Column:
+    """``kind:start:end`` of each span by start, then kind, joined by commas; if judged, with ``:live`` or ``:copied``."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
-        ":", F.element_at(kinds, s["rank"] + 1), s["start"], s["end"])), ",")
+        ":", F.element_at(kinds, s["rank"] + 1), s["start"], s["end"],
+        *[F.when(s["live"], "live").otherwise("copied")] * judged)), ",")
 
 
 def _number(kind: str) -> Column:
@@ -69,11 +72,13 @@ def _number(kind: str) -> Column:
 
 def scan_secrets(documents: DataFrame, repository: Column, owner: Column, most_owners: int = 1,
                  most_repositories: int = 2) -> DataFrame:
-    """doc_id, ``base`` spans by pattern, ``owned`` spans by ownership, and the number of copied examples.
+    """doc_id, ``base`` spans by pattern, ``owned`` spans by ownership, ``verdicts``, and the number of copied examples.
 
-    A candidate is owned when at most ``most_owners`` owners and
-    ``most_repositories`` repositories hold its value anywhere in the corpus
-    and no base span overlaps it. Null owners count as one owner. A null text
+    A value is live when at most ``most_owners`` owners and
+    ``most_repositories`` repositories hold it anywhere in the corpus, under
+    whatever name; else it is a copied example. ``verdicts`` has start, rank,
+    end and live of every base span and of every candidate that no base span
+    overlaps; the live ones of these candidates are owned. Null owners count as one owner. A null text
     has no spans; repeated rows are scanned alike and each returned.
     """
     checkpoint_dir(documents.sparkSession)
@@ -86,19 +91,21 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column, most_o
                               owner.alias("owner"))
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
 
-    candidates = (found.filter(F.size("candidates") > 0)
-                  .select("row", "base", "repository", "owner", F.explode("candidates").alias("span"))
-                  .withColumn("hash", F.sha2(F.col("span.value"), 256)))
-    holders = (candidates.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("held"))
+    values = (found.select("row", "base", "repository", "owner", F.explode(F.concat("base", "candidates")).alias("span"))
+              .withColumn("hash", F.sha2(F.regexp_replace("span.value", NAMES, ""), 256)))
+    holders = (values.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("held"))
                .groupBy("hash", "owner").agg(F.count("held").alias("repositories"))
                .groupBy("hash").agg(F.count("repositories").alias("owners"), F.sum("repositories").alias("repositories")))
     live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
-    apart = ~F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"]))
-    judged = (candidates.join(holders, "hash")
-              .groupBy("row").agg(F.collect_list(F.when(live & apart, F.col("span"))).alias("owned"),
-                                  F.count_if(~live).alias("n_examples")))
+    candidate = F.col("span.rank") == KINDS.index("owned")
+    covered = F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"]))
+    verdict = F.struct("span.start", "span.rank", "span.end", live.alias("live"))
+    judged = (values.filter(~(candidate & covered)).join(holders, "hash")
+              .groupBy("row").agg(F.collect_list(F.when(live & candidate, F.col("span"))).alias("owned"),
+                                  F.collect_list(verdict).alias("verdicts"), F.count_if(~live).alias("n_examples")))
     return found.join(judged, "row", "left").select(
         "doc_id", "base", F.coalesce("owned", F.array().cast(_SPANS)).alias("owned"),
+        F.coalesce("verdicts", F.array().cast(_VERDICTS)).alias("verdicts"),
         F.coalesce("n_examples", F.lit(0)).cast("long").alias("n_examples"))
 
 
@@ -109,4 +116,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _number("assign").alias("n_assign"), _number("access").alias("n_access"),
                         _number("hex").alias("n_hex"), F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                         _listed(F.concat("base", "owned")).alias("spans"),
-                        F.size("owned").cast("long").alias("n_owned"), "n_examples")
+                        F.size("owned").cast("long").alias("n_owned"), "n_examples",
+                        _listed(F.col("verdicts"), judged=True).alias("verdicts"))
