@@ -4,7 +4,7 @@ The benchmark's items form an inverted index with BM25 weights. Every document
 is cut into overlapping passages, each long enough to hold a whole item, and
 each passage queries the index: a block-max WAND search returns all items above
 a share of the score that an item reaches against itself. Those are then compared word
-by word: question and answer must both be found in the passage.
+by word: the question must be found in the passage, and the answer close to it.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from regaudit.operators.ordering import assign_positions
 SHINGLE_WORDS = 5
 INDEX_ITEMS = 1_000  # items indexed at a time; more are searched in turns
 BLOCK = 8            # items that share one score bound
+NEAR = 10            # words, such as "The answer is", that may stand between question and answer
 SCAN_TERMS = 50_000  # query terms whose block bounds are added up at a time
 K1, B = 1.2, 0.75
 
@@ -84,12 +85,31 @@ class ItemIndex:
             at = stop
 
 
-def _found_share(part: np.ndarray, passage: np.ndarray, size: int) -> float:
-    """Share of the part's distinct runs of ``size`` words that the passage holds."""
-    size = min(size, len(part))
-    wanted, there = (np.unique(textarrays.range_hashes(words, at, at + size)) for words in (part, passage)
+def _found_shares(question: np.ndarray, answer: np.ndarray, passage: np.ndarray) -> tuple[float, float]:
+    """Share of the question's distinct shingles in the passage, and of the answer's distinct words close to them.
+
+    A word that the question holds itself counts for the answer only where it
+    stands outside the question or more often than in it. Without an answer,
+    both shares are the question's.
+    """
+    size = min(SHINGLE_WORDS, len(question))
+    wanted, there = (textarrays.range_hashes(words, at, at + size) for words in (question, passage)
                      for at in [np.arange(max(0, len(words) - size + 1))])
-    return float(np.isin(wanted, there).mean())
+    share = float(np.isin(np.unique(wanted), there).mean())
+    if not len(answer):
+        return share, share
+    hits = np.flatnonzero(np.isin(there, wanted))
+
+    def around(reach: int) -> np.ndarray:
+        edges = np.zeros(len(passage) + 1, np.int64)
+        np.add.at(edges, np.maximum(hits - reach, 0), 1)
+        np.add.at(edges, np.minimum(hits + size + reach, len(passage)), -1)
+        return np.cumsum(edges[:-1]) > 0
+
+    near, inside = around(len(answer) + NEAR), around(0)
+    outside = passage[near & ~inside]
+    found = [word in outside or (passage[near] == word).sum() > (question == word).sum() for word in np.unique(answer)]
+    return share, float(np.mean(found))
 
 
 def _search_passages(index: ItemIndex, answer_words: list[int], least_score: float, least_overlap: float):
@@ -116,10 +136,9 @@ def _search_passages(index: ItemIndex, answer_words: list[int], least_score: flo
                 for p, item in index.search(in_passage, in_term, least_score):
                     doc = int(np.searchsorted(base, p, "right")) - 1
                     start = bounds[doc] + (p - base[doc]) * stride
-                    words = hashes[start:min(start + 2 * stride, bounds[doc + 1])]
+                    words = hashes[max(start - NEAR, bounds[doc]):min(start + 2 * stride + NEAR, bounds[doc + 1])]
                     cut = len(index.words[item]) - answer_words[item]
-                    question = _found_share(index.words[item][:cut], words, SHINGLE_WORDS)
-                    answer = _found_share(index.words[item][cut:], words, 1) if answer_words[item] else question
+                    question, answer = _found_shares(index.words[item][:cut], index.words[item][cut:], words)
                     if min(question, answer) >= least_overlap:
                         key = (first + doc, item)
                         best[key] = max(best.get(key, (0.0, 0.0)), (question, answer))
@@ -137,8 +156,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     """doc_id, item_id, question_overlap and answer_overlap of every benchmark item found in a document.
 
     An item's last line is its answer and the lines before it the question; an
-    item of one line, or with a part of under five words, is all question. Overlap is the share of the question's
-    five-word shingles and of the answer's words found, letters A-Z in lower case. Null or empty texts hold
+    item of one line is all question. Overlap is the share of the question's
+    five-word shingles found, and of the answer's words found close to them,
+    letters A-Z in lower case. Null or empty texts hold
     nothing and items without words are never found. Repeated documents are
     searched alike and each returned; repeated items are found each.
     """
@@ -148,9 +168,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     for turn in range(-(-items.count() // INDEX_ITEMS)):
         part = items.filter(F.floor(F.col("position") / INDEX_ITEMS) == turn).orderBy("position").collect()
         index = ItemIndex([r.item_id for r in part], [r.text for r in part])
-        lines = [r.text.strip().split("\n") for r in part]
+        lines = [r.text.encode().strip().split(b"\n") for r in part]  # bytes, as words end at ASCII spaces only
         answers = [len(x[-1].split()) if len(x) > 1 else 0 for x in lines]
-        answers = [n if SHINGLE_WORDS <= n <= len(w) - SHINGLE_WORDS else 0 for n, w in zip(answers, index.words)]
         leaks = documents.select("doc_id", "text").mapInArrow(
             _search_passages(index, answers, least_score, least_overlap),
             "doc_id long, item_id long, question_overlap double, answer_overlap double")

@@ -105,6 +105,22 @@ def test_leaks(spark):
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_short_answers(spark):
+    rng = random.Random(8)
+    questions = [some_words(rng, 30) for _ in range(4)]
+    answers = ["paris", "42", questions[2][7], "not at all"]  # the third also stands in its question
+    items = [(i, " ".join(q) + "\n" + a) for i, (q, a) in enumerate(zip(questions, answers))]
+    rows = []
+    for i, (q, a) in enumerate(zip(questions, answers)):
+        before, after = some_words(rng, 50), some_words(rng, 50)
+        rows.append((i, " ".join([*before, *q, "The answer is", a, *after])))
+        rows.append((10 + i, " ".join([*before, *q, *after])))
+        rows.append((20 + i, " ".join([*before, *q, *after, a])))  # too far away
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(4)]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, ("a", "b", None)[min(i % 5, 2)], " ".join(["word"] * (1 + i % 37))) for i in range(3000)]
     rows += [(9000, "empty", None), (9001, "empty", "")]
