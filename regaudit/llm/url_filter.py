@@ -2,7 +2,7 @@
 
 Rules name a host and the start of a path; the longest rule that fits a url
 decides. Every other url is read by an Aho-Corasick automaton that finds all
-vocabulary terms in one pass over host and path. A term counts only when it
+vocabulary terms in one pass over the whole url, with its query and fragment. A term counts only when it
 stands between characters other than letters and digits, and once per url. A
 url is blocked when its terms weigh ``limit`` or more: strict terms weigh that
 much alone, soft terms only in company.
@@ -77,8 +77,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, strict: li
                soft: list[str] | None = None, limit: int = 2) -> DataFrame:
     """page_id, host, path, rule, verdict and term_weight of every page.
 
-    ``limit`` is the weight that blocks a url; soft terms weigh 1. A null or
-    malformed url has an empty host and path, fits no rule and is allowed.
+    ``limit`` is the weight that blocks a url; soft terms weigh 1. A url without
+    ``://`` has an empty host and path and fits no rule, so only its terms
+    count; a null url is allowed.
     Repeated rows are judged alike; other columns are ignored.
     """
     rules = SITE_RULES if rules is None else rules
@@ -87,9 +88,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, strict: li
     if not vocabulary:
         raise ValueError("the vocabulary is empty")
     url = F.col("url")
-    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    weight = vocabulary_weight(vocabulary)(F.lower(F.concat("host", "path")))
-    judged = parts.select("*", site_rule(F.col("host"), F.col("path"), rules).alias("rule"), weight.alias("term_weight"))
+    weight = vocabulary_weight(vocabulary)(F.lower(F.coalesce(url, F.lit(""))))
+    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), weight.alias("term_weight"))
+    judged = parts.select("*", site_rule(F.col("host"), F.col("path"), rules).alias("rule"))
     ruled = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     by_terms = F.when(F.col("term_weight") >= limit, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(ruled, by_terms).alias("verdict"), "term_weight")
