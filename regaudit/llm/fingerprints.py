@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from regaudit.llm import textarrays
 
-SPAN = 24     # bytes of the spans that a fingerprint is made of, about four words
+SPAN = 12     # bytes of the spans that a fingerprint is made of, about two words
 SLOTS = 128   # least span hashes that it keeps, one byte each
 
 # Two primes below 2**31, so that products fit in 64 bits, and a base for each.
