@@ -9,6 +9,7 @@ found by binary search over spans from their starts.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,13 +86,13 @@ def _fingerprints(texts: pa.Array) -> Iterator[str]:
         np.minimum.at(least, np.concatenate([row, short]) * SLOTS + (mixed % np.uint64(SLOTS)).astype(np.int64), mixed)
         # One byte of each least hash; 0 is a slot without spans.
         kept = np.where(least == _EMPTY, 0, textarrays.mix(least) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-        for identity, sketch in zip(whole.tolist(), kept.reshape(rows, SLOTS)):
-            yield f"{identity:016x}{sketch.tobytes().hex()}"
+        for identity, sketch in zip(whole, kept.reshape(rows, SLOTS)):
+            yield base64.b64encode(identity.tobytes() + sketch.tobytes()).decode()
 
 
 def _sketches(fingerprints: pa.Array) -> np.ndarray:
-    text = "".join(f[16:] for f in fingerprints.to_pylist())
-    return np.frombuffer(bytes.fromhex(text), np.uint8).reshape(-1, SLOTS)
+    parts = b"".join(base64.b64decode(f) for f in fingerprints.to_pylist())
+    return np.frombuffer(parts, np.uint8).reshape(-1, 8 + SLOTS)[:, 8:]
 
 
 @F.arrow_udf(T.StringType())
@@ -130,8 +131,7 @@ def _text(column: str | Column) -> Column:
 def fingerprint(text: str | Column) -> Column:
     """Fingerprint of a text, of equal length for all texts; equal texts have equal ones.
 
-    The first 16 characters identify the text, the rest is a sketch of what it
-    holds. A null text is empty. Texts of any length are read whole.
+    In base64: eight bytes that identify the text, then a sketch of what it holds. A null text is empty. Texts of any length are read whole.
     """
     return _fingerprint(_text(text))
 
