@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from regaudit.llm import textarrays
 
 SPAN = 12     # bytes of the spans that a fingerprint is made of, about two words
+RUN = 1 << 19  # bytes of text hashed at once, unless one text is longer
 SLOTS = 128   # least span hashes that it keeps, one byte each
 
 # Two primes below 2**31, so that products fit in 64 bits, and a base for each.
@@ -72,7 +73,7 @@ def common_extension(a: PrefixHashes, at_a: np.ndarray, end_a: np.ndarray,
 
 
 def _fingerprints(texts: pa.Array) -> Iterator[str]:
-    for _, data, starts in textarrays.slices(texts):
+    for _, data, starts in textarrays.slices(texts, RUN):
         hashes = PrefixHashes(data)
         rows = len(starts) - 1
         whole = textarrays.mix(hashes.spans(starts[:-1], starts[1:]) + np.diff(starts).astype(np.uint64))
@@ -114,7 +115,7 @@ def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
 @F.arrow_udf(T.LongType())
 def _common_start(a: pa.Array, b: pa.Array) -> pa.Array:
     lengths = [np.zeros(0, np.int64)]
-    for first, data, starts in textarrays.slices(a):
+    for first, data, starts in textarrays.slices(a, RUN):
         _, other, others = next(textarrays.slices(b.slice(first, len(starts) - 1), max_bytes=1 << 62))
         same = common_extension(PrefixHashes(data), starts[:-1], starts[1:], PrefixHashes(other), others[:-1], others[1:])
         begins = (data & 0xC0) != 0x80
