@@ -4,6 +4,7 @@ Commands work on a versioned store (see :mod:`regaudit.sources.ledger_store`):
 
 * ``init``    start a store from Parquet tables (ledger and delivery manifest)
 * ``intake``  load the pending registration files from a landing folder
+* ``land``    load raw registration files from a table of their bytes
 * ``review``  apply reviewers' edits (Parquet table or an edited review sheet)
 * ``triage``  review (optional), triage, number and export the reviewers' sheet
 * ``replay``  intake the pending files once per token date, in date order
@@ -44,7 +45,7 @@ def _registrations(spark, store, args):
     from regaudit.operators.deliveries import accepted_pending_files
     accepted = accepted_pending_files(pending).select("source_file")
     manifest = pending.join(accepted, "source_file", "left_semi").select("source_file", "header")
-    return read_registration_files(spark, args.landing, manifest, multi_line=args.multi_line)
+    return read_registration_files(spark, args.landing, manifest, multi_line=args.multi_line), manifest
 
 
 def _edits(spark, args):
@@ -69,6 +70,10 @@ def main(argv=None) -> int:
     p.add_argument("--deliveries", required=True)
     p = sub.add_parser("deliver")
     p.add_argument("--deliveries", required=True, help="Parquet table of newly delivered files")
+    p = sub.add_parser("land")
+    p.add_argument("--files", required=True, help="Parquet table of landed files: source_file, landed_at, content")
+    p.add_argument("--as-of")
+    p.add_argument("--domain")
     for name in ("intake", "replay", "stream"):
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True)
@@ -104,11 +109,16 @@ def main(argv=None) -> int:
     elif args.command == "deliver":
         result = {"version": jobs.record_deliveries(store, spark.read.parquet(args.deliveries)).seq}
     elif args.command == "intake":
-        r = jobs.run_intake(store, _registrations(spark, store, args), _config(args))
+        rows, files = _registrations(spark, store, args)
+        r = jobs.run_intake(store, rows, _config(args), files_read=files)
         result = {"version": r.version.seq, "added": r.rows.count(),
                   "rejected": [x.source_file for x in r.rejected.collect()]}
+    elif args.command == "land":
+        from regaudit.sources.landing import LANDING_SCHEMA
+        r = jobs.run_landing(store, spark.read.parquet(args.files).select(*LANDING_SCHEMA.names), _config(args))
+        result = {"version": r.version.seq, "added": r.rows.count(), "refused": r.rejected.count()}
     elif args.command == "replay":
-        rows = jobs.run_replay(store, _registrations(spark, store, args), _config(args))
+        rows = jobs.run_replay(store, _registrations(spark, store, args)[0], _config(args))
         result = {"version": store.latest().seq, "added": rows.count()}
     elif args.command == "stream":
         from regaudit.streaming.intake_stream import StreamSettings, start_intake_stream

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.config import PERSON_KEY
-from regaudit.functions import blank_to_empty
+from regaudit.functions import batch_token, blank_to_empty
 from regaudit.operators.deliveries import accepted_pending_files
 from regaudit.operators.joins import restrict_to_keys
+from regaudit.sources.landing import read_landed_records
 
 BATCH_COLUMNS = ["source_file", "line_no", "batch_token", "first_name", "last_name", "email", "label"]
 
@@ -40,6 +41,12 @@ def pending_batch(registrations: DataFrame, deliveries: DataFrame, keep_extra: b
     return rows.select(*BATCH_COLUMNS, *extra)
 
 
+def landed_batch(files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """All records of usable landed files, each with its file's token and its extra columns as two lists."""
+    return (read_landed_records(files, deliveries).withColumnRenamed("record_no", "line_no")
+            .withColumn("batch_token", batch_token("source_file")).select(*BATCH_COLUMNS, "extra_names", "extra_values"))
+
+
 def tag_first_token(batch: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Every row gets the token of the first pending file in source_file order.
 

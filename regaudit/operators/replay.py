@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.config import DEFAULT_CONFIG, PERSON_KEY, AuditConfig
-from regaudit.operators.batch import drop_known
+from regaudit.operators.batch import BATCH_COLUMNS, drop_known
 from regaudit.operators.flags import alumni_flag, with_email_local, with_warnings
 from regaudit.operators.intake import next_row_id
 from regaudit.operators.joins import restrict_to_keys
@@ -68,6 +68,7 @@ def replay_intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEF
     """Rows that one intake per token date (first eight token characters) appends."""
     spark = batch.sparkSession
     checkpoint_dir(spark)
+    extra = [c for c in batch.columns if c not in BATCH_COLUMNS]
     keyed = batch.withColumn(DAY, F.substring("batch_token", 1, 8))
     cands = drop_known(first_day_rows(keyed), ledger).checkpoint(eager=True)
     cands = alumni_flag(with_email_local(cands), config)
@@ -84,10 +85,10 @@ def replay_intake(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEF
           .withColumn("local_seen", F.col("email_local").isNotNull() & F.col("local_seen_any")))
     rows = with_warnings(df, config).select(
         DAY, "source_file", "line_no", "batch_token", "warnings", "first_name", "last_name", "email", "label",
-        F.coalesce("email_local", F.lit("")).alias("email_local"), "company", "registered_at")
+        F.coalesce("email_local", F.lit("")).alias("email_local"), *extra)
     order = [DAY, "last_name", "first_name", "email", "source_file", "line_no"]
     numbered = assign_positions(rows, order, name="row_id", start=next_row_id(ledger), materialize=True)
     return numbered.select(
         "row_id", F.try_to_date(F.col(DAY), "yyyyMMdd").alias("processed_on"), "batch_token", "warnings",
         "first_name", "last_name", "email", "label", "email_local",
-        F.lit(None).cast("bigint").alias("number"), "company", "registered_at", F.col(DAY).alias("token_day"))
+        F.lit(None).cast("bigint").alias("number"), *extra, F.col(DAY).alias("token_day"))

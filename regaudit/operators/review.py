@@ -43,6 +43,24 @@ def resolve_edits(edits: DataFrame) -> DataFrame:
     return edits.groupBy("row_id").agg(*[_latest_value(c) for c in EDIT_COLUMNS])
 
 
+def without_outdated(edits: DataFrame, applied: DataFrame) -> DataFrame:
+    """``edits`` without the cells that an edit applied earlier has set later in time.
+
+    Edits may reach the ledger days after they were saved. Of two that touch a
+    cell, the one saved last counts, whichever arrives first; of two saved at the
+    same instant, the greater value. Earlier edits are first narrowed to the rows
+    that ``edits`` touch.
+    """
+    def stamped(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct("edited_at", F.col(c).alias("value")))
+
+    earlier = restrict_to_keys(applied, edits, ["row_id"])
+    latest = earlier.groupBy("row_id").agg(*[F.max(stamped(c)).alias(f"_last_{c}") for c in EDIT_COLUMNS])
+    joined = edits.join(latest, "row_id", "left")
+    cells = {c: F.when(F.coalesce(stamped(c) > F.col(f"_last_{c}"), F.col(f"_last_{c}").isNull()), F.col(c)) for c in EDIT_COLUMNS}
+    return joined.withColumns(cells).select(edits.columns)
+
+
 def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """The ledger with edits applied and removed rows left out.
 

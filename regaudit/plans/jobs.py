@@ -1,6 +1,8 @@
 """Jobs that read a ledger version, run a stage and commit a new version.
 
 * :func:`record_deliveries` adds newly delivered files to the manifest.
+* :func:`record_landed_files` does so for files known only by their raw bytes, once they are checked.
+* :func:`run_landing` takes such files into the ledger, with every extra column that they bring.
 * :func:`run_intake` appends today's new rows and marks their files loaded.
 * :func:`run_review` applies reviewers' edits and quarantines unknown rows.
 * :func:`run_triage` applies reviewers' edits, refuses an untouched ledger,
@@ -22,22 +24,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T_
 from pyspark.sql import functions as F
 
-from regaudit.config import DEFAULT_CONFIG, LEDGER_COLUMNS, LEDGER_HEADERS, AuditConfig
+from regaudit.config import DEFAULT_CONFIG, LEDGER_COLUMNS, LEDGER_HEADERS, REGISTRATION_HEADERS, REQUIRED_HEADERS, AuditConfig
 from regaudit.operators import deliveries as D
 from regaudit.operators import intake as I
 from regaudit.operators import numbering as N
 from regaudit.operators import review as RV
 from regaudit.operators import triage as T
-from regaudit.operators.batch import pending_batch
+from regaudit.operators.batch import landed_batch, pending_batch
 from regaudit.operators.joins import restrict_to_keys
 from regaudit.operators.ordering import assign_positions
 from regaudit.operators.replay import replay_intake
 from regaudit.plans.triage import triage_ledger
+from regaudit.sources.landing import ACCEPTED, LOADED, check_landed_files
 from regaudit.sources.export import READ_OPTIONS, export_review, sheet_number
-from regaudit.sources.ledger_store import LedgerStore, Version
+from regaudit.sources.ledger_store import LedgerStore, Version, extra_columns
 from regaudit.sources.tables import DELIVERIES_SCHEMA, normalize_ledger
 
 
+# Extra headers that the registrations table has columns for.
+REGISTERED_EXTRAS = {header: name for header, name in REGISTRATION_HEADERS.items() if header not in REQUIRED_HEADERS}
+
+
 class ReviewUnchanged(RuntimeError):
     """Triage was asked to run on a ledger nobody has reviewed since intake."""
 
@@ -69,34 +76,131 @@ def record_deliveries(store: LedgerStore, deliveries: DataFrame) -> Version:
 
 
 def _fresh_edits(store: LedgerStore, base: Version | None, edits: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The edits that no earlier version has applied, saved, and the folders of all edits then applied."""
+    """The edits that no earlier version has applied, without outdated cells, and the folders of all edits then applied."""
     applied = list(base.meta.get("applied_edits", [])) if base else []
-    fresh = edits.subtract(store.spark.read.schema(edits.schema).parquet(*applied)) if applied else edits
-    path = store.write_table(fresh, "edits")
-    return store.spark.read.schema(edits.schema).parquet(path), [*applied, path]
+    earlier = store.spark.read.schema(edits.schema).parquet(*applied) if applied else None
+    path = store.write_table(edits.subtract(earlier) if applied else edits, "edits")
+    fresh = store.spark.read.schema(edits.schema).parquet(path)
+    return RV.without_outdated(fresh, earlier) if applied else fresh, [*applied, path]
+
+
+def _ledger_columns(rows: DataFrame) -> list[str]:
+    """Declared ledger columns, then those that files brought along."""
+    return [*LEDGER_COLUMNS, *(name for name, _ in extra_columns(rows))]
+
+
+def _first_free_row_id(base: Version | None, ledger: DataFrame) -> int:
+    """The row id after the largest ever given, even if its row was removed since."""
+    return max(I.next_row_id(ledger), (base.meta.get("last_row_id", 0) if base else 0) + 1)
 
 
 def run_intake(store: LedgerStore, registrations: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
-               batch_id: int | None = None) -> StageResult:
-    """Append the pending files' new rows to the ledger as a new version."""
+               batch_id: int | None = None, files_read: DataFrame | None = None) -> StageResult:
+    """Append the pending files' new rows to the ledger as a new version.
+
+    ``files_read`` (source_file) are the files that were read to get
+    ``registrations``, those without rows included; only they are marked loaded.
+    Without it, these are the files that have rows.
+    """
     base = store.latest()
     ledger = store.read_ledger(base)
     deliveries = store.read_deliveries(base)
     run_id = store.next_run_id()
-    new_rows = I.intake(pending_batch(registrations, deliveries), ledger, config,
-                        D.accepted_pending_files(deliveries))
-    appended = store.write_table(I.as_ledger_rows(new_rows).select(*LEDGER_COLUMNS), "ledger-append")
+    new_rows = I.as_ledger_rows(I.intake(pending_batch(registrations, deliveries), ledger, config,
+                                         D.accepted_pending_files(deliveries), _first_free_row_id(base, ledger)))
+    appended = store.write_table(new_rows, "ledger-append")
     rejected = D.rejected_files(deliveries.filter(F.col("loaded_run").isNull()))
     rejected_path = store.write_table(rejected, "rejected-files")
-    loaded = D.accepted_pending_files(deliveries)
+    read = (registrations if files_read is None else files_read).select("source_file").distinct()
+    loaded = D.accepted_pending_files(deliveries).join(read, "source_file", "left_semi")
     manifest = store.write_table(mark_loaded(deliveries, loaded, run_id), "deliveries")
     meta = {"kind": "intake", "run_id": run_id, "as_of": config.as_of.isoformat(), "batch_id": batch_id,
-            "rejected_path": rejected_path, "appended_path": appended}
+            "rejected_path": rejected_path, "appended_path": appended, "extra_columns": extra_columns(new_rows)}
     version = store.commit((base.ledger_paths if base else []) + [appended], manifest, meta, base)
     spark = store.spark
     return StageResult(version, spark.read.parquet(appended), spark.read.parquet(rejected_path))
 
 
+def _record_landed(store: LedgerStore, base: Version | None, files: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+    """(checked files, manifest with the accepted ones, what the version must keep) of landed files."""
+    known = store.read_deliveries(base)
+    spark = store.spark
+    checked = spark.read.parquet(store.write_table(check_landed_files(files, known), "landed-files"))
+    new = (checked.filter(F.col("status") == ACCEPTED).join(known, "source_file", "left_anti")
+           .select("source_file", F.col("landed_at").alias("delivered_at"), "header", "byte_size", F.lit(None).cast("bigint").alias("loaded_run")))
+    refused = checked.filter(~F.col("status").isin(ACCEPTED, LOADED)).select("source_file", "landed_at", "status")
+    paths = list(base.meta.get("refused_files", [])) if base else []
+    if paths:
+        refused = refused.join(spark.read.parquet(*paths), refused.columns, "left_anti")
+    return checked, known.unionByName(new), {"refused_files": [*paths, store.write_table(refused, "refused-files")]}
+
+
+def record_landed_files(store: LedgerStore, files: DataFrame) -> StageResult:
+    """Add usable landed files to the manifest as not yet loaded, and put the others in quarantine.
+
+    ``files`` has each file's path, landing time and bytes (see
+    :mod:`regaudit.sources.landing`). Files that the manifest lists stay as they
+    are there, so a second run records nothing. ``rows`` of the result are all
+    files with their status; ``rejected`` are all files ever refused.
+    """
+    base = store.latest()
+    checked, manifest, meta = _record_landed(store, base, files)
+    version = store.commit(base.ledger_paths if base else [], store.write_table(manifest, "deliveries"), {"kind": "deliveries", **meta}, base)
+    return StageResult(version, checked, store.spark.read.parquet(*meta["refused_files"]))
+
+
+def header_columns(headers: list[str], known: dict[str, str]) -> dict[str, str]:
+    """The ledger column for each extra header, existing ones first.
+
+    A header that differs from another column only by letter case, or bears the
+    name of one of the ledger's own, gets a number behind it.
+    """
+    columns = dict(known)
+    taken = {c.lower() for c in [*LEDGER_COLUMNS, *columns.values()]}
+    for header in sorted(set(headers) - set(columns)):
+        name = wanted = REGISTRATION_HEADERS.get(header) or header.translate(str.maketrans(".`", "__")).strip() or "unnamed"
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{wanted} {number}"
+        taken.add(name.lower())
+        columns[header] = name
+    return columns
+
+
+def _spread(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``rows`` with a column for each extra header in place of the lists of names and values."""
+    def value(header: str):
+        at = F.array_position("extra_names", header)
+        text = F.coalesce(F.get("extra_values", (at - 1).cast("int")), F.lit(""))
+        return F.try_to_timestamp(text) if columns[header] == "registered_at" else text
+    return rows.withColumns({name: value(header) for header, name in columns.items()}).drop("extra_names", "extra_values")
+
+
+def run_landing(store: LedgerStore, files: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> StageResult:
+    """Take landed files into the ledger from their bytes, as a new version.
+
+    Usable files are recorded in the manifest and marked loaded, others go to
+    quarantine. The ledger gets a column for each new header. A file already
+    loaded is passed over, so a rerun adds nobody twice.
+    """
+    base = store.latest()
+    ledger = store.read_ledger(base)
+    checked, manifest, meta = _record_landed(store, base, files)
+    accepted = checked.filter(F.col("status") == ACCEPTED)
+    new_rows = I.intake(landed_batch(files, store.read_deliveries(base)), ledger, config, start_row_id=_first_free_row_id(base, ledger))
+    headers = accepted.select(F.explode("header").alias("name")).distinct().filter(~F.col("name").isin(REQUIRED_HEADERS))
+    columns = header_columns([r["name"] for r in headers.collect()], base.meta.get("header_columns", REGISTERED_EXTRAS) if base else REGISTERED_EXTRAS)
+    rows = _spread(I.as_ledger_rows(new_rows), columns)
+    appended = store.write_table(rows, "ledger-append")
+    run_id = store.next_run_id()
+    deliveries = store.write_table(mark_loaded(manifest, accepted, run_id), "deliveries")
+    version = store.commit((base.ledger_paths if base else []) + [appended], deliveries, {
+        "kind": "intake", "run_id": run_id, "as_of": config.as_of.isoformat(), "appended_path": appended,
+        "extra_columns": extra_columns(rows), "header_columns": columns, **meta}, base)
+    return StageResult(version, store.spark.read.parquet(appended), store.spark.read.parquet(*meta["refused_files"]))
+
+
 def run_review(store: LedgerStore, edits: DataFrame) -> StageResult:
     """Apply reviewers' edits to the latest ledger and commit the reviewed ledger.
 
@@ -108,9 +212,10 @@ def run_review(store: LedgerStore, edits: DataFrame) -> StageResult:
     edits, applied = _fresh_edits(store, base, edits)
     orphans_path = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
     known = edits.join(restrict_to_keys(ledger.select("row_id"), edits, ["row_id"]), "row_id", "left_semi")
-    path = store.write_table(RV.apply_edits(ledger, known).select(*LEDGER_COLUMNS), "ledger")
+    path = store.write_table(RV.apply_edits(ledger, known).select(_ledger_columns(ledger)), "ledger")
     version = store.commit([path], base.deliveries_path if base else None,
-                           {"kind": "review", "orphan_edits_path": orphans_path, "applied_edits": applied}, base)
+                           {"kind": "review", "orphan_edits_path": orphans_path, "applied_edits": applied,
+                            "last_row_id": _first_free_row_id(base, ledger) - 1}, base)
     spark = store.spark
     return StageResult(version, spark.read.parquet(path), spark.read.parquet(orphans_path))
 
@@ -126,7 +231,8 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
     """
     base = store.latest()
     ledger = store.read_ledger(base)
-    meta = {"kind": "triage", "as_of": config.as_of.isoformat(), "profile": config.profile}
+    meta = {"kind": "triage", "as_of": config.as_of.isoformat(), "profile": config.profile,
+            "last_row_id": _first_free_row_id(base, ledger) - 1}
     if edits is not None:
         edits, meta["applied_edits"] = _fresh_edits(store, base, edits)
         change = RV.review_changes(ledger, edits).first()
@@ -139,10 +245,10 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
     else:
         reviewed = ledger
         first_number = None
-    triaged = T.drop_rule_columns(triage_ledger(reviewed, config, first_number)).select(*LEDGER_COLUMNS)
+    triaged = T.drop_rule_columns(triage_ledger(reviewed, config, first_number)).select(_ledger_columns(ledger))
     path = store.write_table(triaged, "ledger")
     version = store.commit([path], base.deliveries_path if base else None, meta, base)
-    result = store.spark.read.parquet(path)
+    result = store.read_ledger(version)
     if export_path:
         export_review(result, export_path)
     return StageResult(version, result)
@@ -164,17 +270,19 @@ def run_replay(store: LedgerStore, registrations: DataFrame, config: AuditConfig
     ledger = store.read_ledger(base)
     deliveries = store.read_deliveries(base)
     rows = replay_intake(pending_batch(registrations, deliveries), ledger, config).checkpoint(eager=True)
+    extra = extra_columns(I.as_ledger_rows(rows.drop("token_day")))
     files = D.accepted_pending_files(deliveries).withColumn("_day", F.substring("batch_token", 1, 8))
     paths = list(base.ledger_paths if base else [])
     manifest = deliveries
     for day in sorted(r["_day"] for r in files.select("_day").distinct().collect()):
         run_id = store.next_run_id()
         day_rows = rows.filter(F.col("token_day") == day)
-        paths.append(store.write_table(I.as_ledger_rows(day_rows).select(*LEDGER_COLUMNS), "ledger-append"))
+        paths.append(store.write_table(I.as_ledger_rows(day_rows.drop("token_day")), "ledger-append"))
         manifest_path = store.write_table(mark_loaded(manifest, files.filter(F.col("_day") == day), run_id),
                                           "deliveries")
         manifest = store.spark.read.parquet(manifest_path)
-        base = store.commit(list(paths), manifest_path, {"kind": "intake", "run_id": run_id, "token_day": day}, base)
+        base = store.commit(list(paths), manifest_path, {"kind": "intake", "run_id": run_id, "token_day": day,
+                                                          "extra_columns": extra}, base)
     return rows.drop("token_day")
 
 

@@ -16,7 +16,6 @@ table is joined back. The file header is line 1, so data starts at line 2.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,17 +42,25 @@ def _header_schema(header) -> T.StructType:
     return T.StructType([T.StructField(h, T.StringType()) for h in header])
 
 
-def plain_path(path: str) -> str:
-    """The path without scheme and host; a path given without a scheme is made absolute."""
-    rest = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "", path)
-    return rest if rest != path else os.path.abspath(path)
+# Scheme and host of a file's address.
+ADDRESS_RE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _relative(root: str) -> F.Column:
-    """source_file relative to ``root``, from the scan's decoded file path."""
-    decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    prefix = plain_path(root).rstrip("/") + "/"
-    return F.substr(decoded, F.locate(prefix, decoded) + F.lit(len(prefix)))
+def folder_path(spark: SparkSession, root: str) -> str:
+    """The folder's path as its file system names it, without scheme and host, ending in '/'.
+
+    The file system resolves relative paths, double slashes and '.' the same way
+    when it lists files, so listed paths start with the result.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+
+
+def _relative(folder: str) -> F.Column:
+    """source_file relative to ``folder``, from the scan's decoded file path; fails for files elsewhere."""
+    decoded = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")), ADDRESS_RE, "")
+    return (F.when(decoded.startswith(folder), F.substr(decoded, F.lit(len(folder) + 1)))
+            .otherwise(F.raise_error(F.concat(F.lit(f"not in {folder}: "), decoded)).cast("string")))
 
 
 def _scan_group(spark: SparkSession, root: str, files, header, multi_line: bool) -> DataFrame:
@@ -69,7 +76,7 @@ def _scan_group(spark: SparkSession, root: str, files, header, multi_line: bool)
         else:
             cols.append(F.lit(None).cast("string").alias(name))
     return raw.select(
-        _relative(root).alias("source_file"),
+        _relative(folder_path(spark, root)).alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
         *cols)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regaudit.config import LEDGER_HEADERS
+from regaudit.sources.ledger_store import extra_columns
 from regaudit.sources.tables import LEDGER_SCHEMA
 
 WRITE_OPTIONS = {
@@ -46,9 +47,9 @@ SHEET_COLUMNS = [("row_id", "row_id"), ("remove", "remove")] + LEDGER_HEADERS
 
 
 def review_sheet(ledger: DataFrame) -> DataFrame:
-    """The ledger as sheet columns (all text), in presentation order."""
+    """The ledger as sheet columns (all text), extra ones last, in presentation order."""
     cols = []
-    for name, header in SHEET_COLUMNS:
+    for name, header in [*SHEET_COLUMNS, *((name, name) for name, _ in extra_columns(ledger))]:
         if name == "remove":
             c = F.lit(None).cast("string")
         elif name == "processed_on":
@@ -77,8 +78,10 @@ def sheet_number(text) -> F.Column:
 
 
 def read_review_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet back as ledger rows plus the reviewer's ``remove`` column."""
-    schema = T.StructType([T.StructField(h, T.StringType()) for _, h in SHEET_COLUMNS])
+    """Read a sheet back as ledger rows, any extra columns as text, and the reviewer's ``remove`` column."""
+    headers = spark.read.options(**READ_OPTIONS).csv(path).columns
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+    extra = [h for h in headers if h not in {header for _, header in SHEET_COLUMNS}]
     raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
     cols = [F.col("row_id").cast("bigint").alias("row_id")]
     for name, header in LEDGER_HEADERS:
@@ -91,4 +94,5 @@ def read_review_sheet(spark: SparkSession, path: str) -> DataFrame:
             c = F.coalesce(c, F.lit(""))
         cols.append(c.alias(name))
     remove = F.coalesce(F.lower(F.trim(F.col("remove"))).isin("true", "yes", "y", "1", "x"), F.lit(False))
-    return raw.select(*cols, remove.alias("remove")).select(*[f.name for f in LEDGER_SCHEMA.fields], "remove")
+    cols += [F.coalesce(h, F.lit("")).alias(h) for h in extra]
+    return raw.select(*cols, remove.alias("remove")).select(*[f.name for f in LEDGER_SCHEMA.fields], *extra, "remove")

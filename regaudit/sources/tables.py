@@ -74,11 +74,10 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select_declared(spark.read.parquet(table_path(data_dir, "deliveries")), DELIVERIES_SCHEMA)
 
 
-def normalize_ledger(df: DataFrame) -> DataFrame:
-    """Declared ledger columns with blank text cells as ''.
+def normalize_ledger(df: DataFrame, keep_extra: bool = False) -> DataFrame:
+    """Declared ledger columns with blank text cells as '', then any others if ``keep_extra``.
 
-    A stored ledger never holds NULL text; numbers and processing dates may
-    be NULL. Extra columns are dropped.
+    A stored ledger never holds NULL text; numbers, dates and times may be NULL.
     """
     cols = []
     for f in LEDGER_SCHEMA.fields:
@@ -86,6 +85,8 @@ def normalize_ledger(df: DataFrame) -> DataFrame:
         if f.name in LEDGER_TEXT_COLUMNS:
             c = F.coalesce(c, F.lit(""))
         cols.append(c.alias(f.name))
+    others = [f for f in df.schema.fields if keep_extra and f.name not in LEDGER_COLUMNS]
+    cols += [F.coalesce(f.name, F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in others]
     return df.select(cols)
 
 

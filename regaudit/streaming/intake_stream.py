@@ -23,24 +23,23 @@ spans all history, not a time window.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regaudit.config import DEFAULT_CONFIG, LEDGER_COLUMNS, AuditConfig
+from regaudit.config import DEFAULT_CONFIG, AuditConfig
 from regaudit.operators import deliveries as D
 from regaudit.operators import intake as I
 from regaudit.operators.batch import pending_batch
 from regaudit.operators.reports import warning_summary_from_text
 from regaudit.plans.jobs import mark_loaded
-from regaudit.sources.csv_files import plain_path, read_registration_files
+from regaudit.sources.csv_files import ADDRESS_RE, folder_path, read_registration_files
 from regaudit.sources.ledger_store import LedgerStore
 from regaudit.sources.tables import LEDGER_SCHEMA
 
-APPENDED_COLUMNS = LEDGER_COLUMNS + ["company", "registered_at"]
-
 # Columns of Spark's binaryFile source; only ``path`` is selected, so contents are never read.
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -54,9 +53,9 @@ class StreamSettings:
     multi_line: bool = False
 
 
-def _relative_paths(paths, landing: str) -> list[str]:
-    prefix = plain_path(landing).rstrip("/") + "/"
-    return [unquote(plain_path(p)).removeprefix(prefix) for p in paths]
+def _relative_paths(spark: SparkSession, paths, landing: str) -> list[str]:
+    folder = folder_path(spark, landing)
+    return [re.sub(ADDRESS_RE, "", unquote(p)).removeprefix(folder) for p in paths]
 
 
 class IntakeStream:
@@ -89,7 +88,7 @@ class IntakeStream:
         staged = list(state["staged"]) if state else []
         # Files that landed before their manifest row wait for it.
         new_files = list(latest.meta.get("waiting_files", [])) if latest else []
-        new_files += _relative_paths([r["path"] for r in files.select("path").collect()], self.landing)
+        new_files += _relative_paths(spark, [r["path"] for r in files.select("path").collect()], self.landing)
         accepted = D.accepted_pending_files(manifest).select("source_file")
         landed = spark.createDataFrame([(f,) for f in new_files], "source_file string").distinct()
         waiting = [r["source_file"] for r in landed.join(manifest, "source_file", "left_anti").collect()]
@@ -107,9 +106,7 @@ class IntakeStream:
             new_rows = I.intake(pending_batch(regs, manifest), base_ledger, self.config)
         paths = list(start.ledger_paths if start else [])
         if new_rows is not None:
-            appended = store.write_table(
-                I.as_ledger_rows(new_rows).join(new_rows.select("row_id", "company", "registered_at"), "row_id")
-                .select(*APPENDED_COLUMNS), "ledger-append")
+            appended = store.write_table(I.as_ledger_rows(new_rows), "ledger-append")
             paths.append(appended)
             summary = store.write_table(warning_summary_from_text(spark.read.parquet(appended)), "warning-summary")
         else:
@@ -120,7 +117,7 @@ class IntakeStream:
         manifest_path = store.write_table(mark_loaded(manifest, done, run_id), "deliveries")
         store.commit(paths, manifest_path, {
             "kind": "stream-intake", "stream_id": self.stream_id, "batch_id": batch_id, "start_seq": start_seq, "staged": staged,
-            "loaded_files": loaded_files, "appended_path": appended, "warning_summary_path": summary, "run_id": run_id,
+            "loaded_files": loaded_files, "extra_columns": [["company", "string"], ["registered_at", "timestamp"]], "appended_path": appended, "warning_summary_path": summary, "run_id": run_id,
             "as_of": self.config.as_of.isoformat(), "waiting_files": waiting}, latest)
 
 
