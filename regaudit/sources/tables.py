@@ -55,6 +55,14 @@ REVIEW_EDITS_SCHEMA = T.StructType([
 ])
 
 
+REVIEW_SHEETS_SCHEMA = T.StructType([
+    T.StructField("row_id", T.LongType(), False),
+    T.StructField("run_on", T.DateType(), False),
+] + [T.StructField(c, T.StringType()) for c in (
+    "first_name", "last_name", "email", "label", "grad_year", "notes", "in_backend", "has_duplicate", "has_licenses",
+    "followup_due")] + [T.StructField("remove", T.BooleanType())])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -101,6 +109,11 @@ def read_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
                             REVIEW_EDITS_SCHEMA)
 
 
+def read_review_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewers' sheet as each triage run read it, one row per run and ledger row."""
+    return _select_declared(spark.read.parquet(table_path(data_dir, "review_sheets")), REVIEW_SHEETS_SCHEMA)
+
+
 def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -108,5 +121,5 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
 __all__ = [
     "DELIVERIES_SCHEMA", "LEDGER_COLUMNS", "LEDGER_SCHEMA", "REGISTRATIONS_SCHEMA",
     "REVIEW_EDITS_SCHEMA", "empty_ledger", "normalize_ledger", "read_deliveries",
-    "read_ledger", "read_registrations", "read_review_edits", "table_path",
+    "read_ledger", "read_registrations", "read_review_edits", "read_review_sheets", "table_path",
 ]

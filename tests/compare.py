@@ -13,7 +13,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["registrations", "deliveries", "ledger", "review_edits"]
+TABLES = ["registrations", "deliveries", "ledger", "review_edits", "review_sheets"]
 
 
 def duckdb_rows(sql: str, data_dir: str, columns: list[str]) -> list[tuple]:
