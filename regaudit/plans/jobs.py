@@ -7,6 +7,8 @@
 * :func:`run_review` applies reviewers' edits and quarantines unknown rows.
 * :func:`run_triage` applies reviewers' edits, refuses an untouched ledger,
   quarantines edits for unknown rows, triages, numbers and commits.
+* :func:`run_sheet` takes a reviewed sheet back as whole rows.
+* :func:`run_open_days` runs intake, review and triage for every day that still has files or edits.
 * :func:`replay_days` / :func:`run_replay` replay intake once per token date, in date order.
 * :func:`import_ledger_sheet` starts a ledger from a sheet kept elsewhere.
 
@@ -18,6 +20,7 @@ the last committed version and adds no row twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +34,14 @@ from regaudit.operators import numbering as N
 from regaudit.operators import review as RV
 from regaudit.operators import triage as T
 from regaudit.operators.batch import landed_batch, pending_batch
+from regaudit.operators.cycle import on_day, open_days
 from regaudit.operators.joins import restrict_to_keys
 from regaudit.operators.ordering import assign_positions
 from regaudit.operators.replay import replay_intake
+from regaudit.operators.sheets import latest_sheet, reload_sheet, unknown_sheet_rows
 from regaudit.plans.triage import triage_ledger
-from regaudit.sources.landing import ACCEPTED, LOADED, check_landed_files
 from regaudit.sources.export import READ_OPTIONS, export_review, sheet_number
+from regaudit.sources.landing import ACCEPTED, LOADED, check_landed_files
 from regaudit.sources.ledger_store import LedgerStore, Version, extra_columns
 from regaudit.sources.tables import DELIVERIES_SCHEMA, normalize_ledger
 
@@ -95,24 +100,26 @@ def _first_free_row_id(base: Version | None, ledger: DataFrame) -> int:
 
 
 def run_intake(store: LedgerStore, registrations: DataFrame, config: AuditConfig = DEFAULT_CONFIG,
-               batch_id: int | None = None, files_read: DataFrame | None = None) -> StageResult:
+               batch_id: int | None = None, files_read: DataFrame | None = None, delivered_on: dt.date | None = None) -> StageResult:
     """Append the pending files' new rows to the ledger as a new version.
 
     ``files_read`` (source_file) are the files that were read to get
     ``registrations``, those without rows included; only they are marked loaded.
-    Without it, these are the files that have rows.
+    Without it, these are the files that have rows. With ``delivered_on`` only
+    that day's deliveries count.
     """
     base = store.latest()
     ledger = store.read_ledger(base)
     deliveries = store.read_deliveries(base)
     run_id = store.next_run_id()
-    new_rows = I.as_ledger_rows(I.intake(pending_batch(registrations, deliveries), ledger, config,
-                                         D.accepted_pending_files(deliveries), _first_free_row_id(base, ledger)))
+    files = deliveries if delivered_on is None else on_day(deliveries, "delivered_at", delivered_on)
+    new_rows = I.as_ledger_rows(I.intake(pending_batch(registrations, files), ledger, config,
+                                         D.accepted_pending_files(files), _first_free_row_id(base, ledger)))
     appended = store.write_table(new_rows, "ledger-append")
-    rejected = D.rejected_files(deliveries.filter(F.col("loaded_run").isNull()))
+    rejected = D.rejected_files(files.filter(F.col("loaded_run").isNull()))
     rejected_path = store.write_table(rejected, "rejected-files")
     read = (registrations if files_read is None else files_read).select("source_file").distinct()
-    loaded = D.accepted_pending_files(deliveries).join(read, "source_file", "left_semi")
+    loaded = D.accepted_pending_files(files).join(read, "source_file", "left_semi")
     manifest = store.write_table(mark_loaded(deliveries, loaded, run_id), "deliveries")
     meta = {"kind": "intake", "run_id": run_id, "as_of": config.as_of.isoformat(), "batch_id": batch_id,
             "rejected_path": rejected_path, "appended_path": appended, "extra_columns": extra_columns(new_rows)}
@@ -221,13 +228,15 @@ def run_review(store: LedgerStore, edits: DataFrame) -> StageResult:
 
 
 def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig = DEFAULT_CONFIG,
-               export_path: str | None = None) -> StageResult:
+               export_path: str | None = None, hold_back: bool = False) -> StageResult:
     """Review, triage and number the latest ledger; commit it as a new version.
 
     With ``edits`` the reviewers' edits are applied first and triage refuses
     to run when they change nothing; edits for unknown rows are quarantined.
     Edits that an earlier version applied are skipped, so each counts once.
-    With ``edits=None`` the latest version is taken as already reviewed.
+    With ``edits=None`` the latest version is taken as already reviewed. With
+    ``hold_back`` edits that change nothing are recorded, in a version of kind
+    ``held-back`` whose ledger is as it was, and nothing fails.
     """
     base = store.latest()
     ledger = store.read_ledger(base)
@@ -236,6 +245,9 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
     if edits is not None:
         edits, meta["applied_edits"] = _fresh_edits(store, base, edits)
         change = RV.review_changes(ledger, edits).first()
+        if not change["changed"] and hold_back:
+            meta |= {"kind": "held-back", "orphan_edits_path": store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")}
+            return StageResult(store.commit(base.ledger_paths, base.deliveries_path, meta, base), ledger)
         if not change["changed"]:
             raise ReviewUnchanged("no reviewer edit changes the ledger; triage not run")
         meta["orphan_edits_path"] = store.write_table(RV.orphan_edits(edits, ledger), "orphan-edits")
@@ -254,6 +266,47 @@ def run_triage(store: LedgerStore, edits: DataFrame | None, config: AuditConfig
     return StageResult(version, result)
 
 
+def run_sheet(store: LedgerStore, sheets: DataFrame) -> StageResult:
+    """Take the last of the reviewed ``sheets`` as the new state of its rows, in a new version.
+
+    Corrected names and addresses apply like all other cells. Rows that the ledger
+    lacks go to quarantine and are returned as ``rejected``. ``rows`` has a column
+    ``changed`` that lists each row's changed cells. Fails, and commits nothing, when the sheet changes and
+    removes nothing: triage must not run on such a ledger.
+    """
+    base = store.latest()
+    ledger = store.read_ledger(base)
+    sheet = latest_sheet(sheets)
+    path = store.write_table(reload_sheet(ledger, sheet), "reloaded-sheet")
+    rows = store.spark.read.parquet(path)
+    if rows.filter(F.size("changed") > 0).isEmpty() and rows.count() == ledger.count():
+        raise ReviewUnchanged("the sheet changes nothing")
+    unknown = store.write_table(unknown_sheet_rows(sheet, ledger), "unknown-sheet-rows")
+    version = store.commit([path], base.deliveries_path, {"kind": "review", "unknown_rows_path": unknown,
+                                                          "last_row_id": _first_free_row_id(base, ledger) - 1}, base)
+    return StageResult(version, rows, store.spark.read.parquet(unknown))
+
+
+def run_open_days(store: LedgerStore, registrations: DataFrame, edits: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> list[dt.date]:
+    """Intake, review and triage of each day with files or edits still open; returns the days held back.
+
+    Every stage commits a version. A day is open while a file delivered on it is
+    not loaded or an edit saved on it is not applied, so a rerun after a stop goes
+    on where the last committed stage left off. A day whose edits change nothing
+    is held back: its new rows stay new.
+    """
+    base = store.latest()
+    applied = base.meta.get("applied_edits", [])
+    fresh = edits.subtract(store.spark.read.schema(edits.schema).parquet(*applied)) if applied else edits
+    held = []
+    for day in open_days(D.accepted_pending_files(store.read_deliveries(base)).join(store.read_deliveries(base), "source_file"), fresh):
+        today = config.with_(as_of=day)
+        run_intake(store, registrations, today, delivered_on=day)
+        if run_triage(store, on_day(edits, "edited_at", day), today, hold_back=True).version.meta["kind"] == "held-back":
+            held.append(day)
+    return held
+
+
 def replay_days(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every row that one intake per token date, in date order, appends (single pass)."""
     return replay_intake(batch, ledger, config).drop("token_day")
