@@ -121,10 +121,10 @@ def main(argv=None) -> int:
         rows = jobs.run_replay(store, _registrations(spark, store, args)[0], _config(args))
         result = {"version": store.latest().seq, "added": rows.count()}
     elif args.command == "stream":
-        from regaudit.streaming.intake_stream import StreamSettings, start_intake_stream
+        from regaudit.streaming.intake_stream import StreamSettings, publish_intake, start_intake_stream
         settings = StreamSettings(args.landing, args.checkpoint, args.files_per_trigger, multi_line=args.multi_line)
         start_intake_stream(spark, store, settings, _config(args)).awaitTermination()
-        result = {"version": store.latest().seq}
+        result = {"version": publish_intake(store, settings, _config(args)).seq}
     elif args.command == "review":
         r = jobs.run_review(store, _edits(spark, args))
         result = {"version": r.version.seq, "orphan_edits": r.rejected.count()}

@@ -14,11 +14,13 @@ from frames import ledger_rows
 from regaudit.config import DEFAULT_CONFIG
 from regaudit.operators import intake as I
 from regaudit.operators.batch import pending_batch
+from regaudit.plans import jobs
 from regaudit.sources.csv_files import read_registration_files
 from regaudit.sources.ledger_store import LedgerStore
-from regaudit.sources.tables import DELIVERIES_SCHEMA
+from regaudit.sources.tables import DELIVERIES_SCHEMA, REGISTRATIONS_SCHEMA
 from regaudit.streaming import counts_stream as CS
-from regaudit.streaming.intake_stream import IntakeStream, StreamSettings, start_intake_stream, stream_intake_rows
+from regaudit.streaming.intake_stream import (IntakeStream, StreamSettings, publish_intake, start_intake_stream,
+                                               start_registrations_stream, stream_intake_rows)
 
 HEADER = ["FIRST NAME", "LAST NAME", "COMPANY EMAIL", "LABEL"]
 FILES = {
@@ -53,11 +55,12 @@ def test_stream_restart_equals_batch(spark, scratch):
     for name in list(FILES)[:2]:
         put(landing, name)
     start_intake_stream(spark, store, settings, DEFAULT_CONFIG).awaitTermination()
-    first_seq = store.latest().seq
+    first_seq = publish_intake(store, settings).seq
+    assert publish_intake(store, settings).seq == first_seq
     for name in list(FILES)[2:]:
         put(landing, name)
     start_intake_stream(spark, store, settings, DEFAULT_CONFIG).awaitTermination()
-    assert store.latest().seq > first_seq
+    assert publish_intake(store, settings).seq > first_seq
     got = stream_intake_rows(store).select(*I.INTAKE_COLUMNS)
     regs = read_registration_files(spark, landing, [(f, HEADER) for f in list(FILES)[:3]])
     want = I.intake(pending_batch(regs, manifest), led, DEFAULT_CONFIG).select(*I.INTAKE_COLUMNS)
@@ -76,9 +79,41 @@ def test_replayed_batch_is_skipped(spark, scratch):
     seq = store.latest().seq
     logic.process(files, 0)
     assert store.latest().seq == seq
+    logic.publish()
     assert stream_intake_rows(store).count() == 2
 
 
+def test_people_put_aside_outlast_other_jobs(spark, scratch):
+    store, led, _ = setup(spark, scratch)
+
+    def rows(name, n):
+        people = [p.split(",") for p in FILES[name][:n]]
+        return spark.createDataFrame([(name, i, *p, None, None) for i, p in enumerate(people, 2)], REGISTRATIONS_SCHEMA)
+
+    first, second, third = list(FILES)[:3]
+    logic = IntakeStream(store, stream_id="s")
+    logic.process_rows(rows(first, 2), 0)
+    logic.publish()
+    logic.process_rows(rows(second, 2), 1)
+    jobs.run_triage(store, None)
+    logic.process_rows(rows(third, 1), 2)
+    logic.publish()
+    ledger = {r.first_name: r for r in store.read_ledger().collect()}
+    assert {n: r.batch_token for n, r in ledger.items()} == {"Zed": "", "Ann": "", "Bo": "", "Cy": "20251202", "Di": "20251203"}
+    assert len({r.row_id for r in ledger.values()}) == 5 and store.read_ledger().count() == 5
+
+
+def test_parquet_rows_stream(spark, scratch):
+    store, led, manifest = setup(spark, scratch)
+    rows = spark.createDataFrame([(name, i, *p.split(","), None, None) for name in FILES for i, p in enumerate(FILES[name], 2)], REGISTRATIONS_SCHEMA)
+    rows.repartition(3).write.parquet(f"{scratch}/rows")
+    settings = StreamSettings(landing=f"{scratch}/rows", checkpoint=f"{scratch}/ck", files_per_trigger=1)
+    start_registrations_stream(spark, store, settings).awaitTermination()
+    publish_intake(store, settings)
+    want = I.intake(pending_batch(rows, manifest), led, DEFAULT_CONFIG)
+    assert normalise(spark_rows(stream_intake_rows(store).select(*I.INTAKE_COLUMNS))) == normalise(spark_rows(want.select(*I.INTAKE_COLUMNS)))
+
+
 def test_registration_count_stream(spark, scratch):
     rows = spark.createDataFrame(
         [("s/reg_20251201.csv", i, f"F{i % 3}", "L", None, None if i % 4 == 0 else "Student", None, None)
