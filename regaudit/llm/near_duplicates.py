@@ -44,6 +44,7 @@ NEIGHBOURS = 8    # rows compared on either side in each order
 SLOTS = 512       # a set's sketch: the least hash of each slot, in four bits
 MARGIN = 0.085    # four standard errors of a sketch's estimate: pairs further below the threshold are not linked
 FEW = 0.05        # likely candidates for each document below which turns end
+RUN = 1 << 19     # bytes of text hashed at once, unless one text is longer
 ALIKE = SYMBOLS // 2  # fewer equal symbols: far below any threshold worth a full comparison
 
 _random = np.random.default_rng(5)
@@ -55,7 +56,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[i
 
     Letters A-Z count as lower case. A text of fewer than ``size`` words is one shingle.
     """
-    for first, data, starts in textarrays.slices(texts):
+    for first, data, starts in textarrays.slices(texts, RUN):
         data = textarrays.lower_ascii(data)
         begin, end, row = textarrays.words(data, starts)
         hashes = textarrays.word_hashes(data, begin, end)
@@ -226,6 +227,9 @@ def _candidates(sets: DataFrame, search: int, reach: int, percent: int, links: D
     pairs = ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct()
     if links is not None:
         pairs = _with_centres(pairs, links)
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    sets = sets.join(broadcast_if_small(wanted), "doc_id", "left_semi")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(*[F.col(c).alias(side if c == "doc_id" else f"{c}_{side}")
                                          for c in ("doc_id", "group", "sketch")]), side)
@@ -270,6 +274,15 @@ def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
             .withColumn(column, F.coalesce("into", column)).drop("into"))
 
 
+def _free_disk(spark: SparkSession) -> None:
+    """Have shuffle files deleted that no frame needs any more.
+
+    Spark deletes them once the driver's garbage collection has found that out,
+    which on a roomy driver happens far too seldom for a search in many turns.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -317,8 +330,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
                 break
         if found:
             roots = component_roots(links, sets.select(F.col("doc_id").alias("node")))
-            grouped = (sets.join(roots.select(F.col("node").alias("doc_id"), F.col("root").alias("group")), "doc_id")
-                       .checkpoint())
+            groups = roots.select(F.col("node").alias("doc_id"), F.col("root").alias("group")).checkpoint()
+            grouped = sets.join(broadcast_if_small(groups), "doc_id")
+        _free_disk(documents.sparkSession)
 
     # Linked sets, then all documents of each set; equal sets form a group without any other link.
     groups = grouped.select("sum_a", "sum_b", F.col("group").alias("component_id"))
