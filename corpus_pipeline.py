@@ -1,7 +1,9 @@
 """Prepare a training corpus: filter, remove copies and leaks, mix sources, and shard.
 
 Each stage reads all rows that the stage before it kept, written as Parquet,
-and the folder of tables for whatever else it needs.
+and the folder of tables for whatever else it needs. Decisions are made by
+doc_id: rows that share one meet the same fate, and rows without one pass all
+filters, as nothing can name them. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -43,11 +45,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source meets its target; rows without a doc_id stay once."""
-    copies = mix_sources(docs, weights=[3, 1, 2]).select("doc_id", "copies").dropDuplicates(["doc_id"])
-    times = F.coalesce("copies", F.lit(1)).cast("int")
-    return (docs.join(copies, "doc_id", "left")
-            .withColumn("copies", F.explode(F.array_repeat(F.lit(1), times)))
-            .select(*docs.columns))
+    mixed = mix_sources(docs, weights=[3, 1, 2]).select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("times"))
+    mixed = mixed.dropDuplicates(["mixed_id"])
+    times = F.coalesce(mixed["times"], F.lit(1)).cast("int")
+    return (docs.join(mixed, docs["doc_id"] == mixed["mixed_id"], "left")
+            .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), times)).alias("copy"))
+            .select([docs[c] for c in docs.columns]))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
