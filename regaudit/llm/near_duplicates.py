@@ -25,6 +25,7 @@ only sent for pairs that may be linked.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,12 +41,11 @@ from regaudit.session import checkpoint_dir
 SHINGLE_WORDS = 5
 SYMBOLS = 64      # signature length; each symbol is one byte of a minimum hash
 ORDERS = 20       # sorted orders of the signatures
-NEIGHBOURS = 8    # rows compared on either side in each order
+NEIGHBOURS = 2    # rows of other groups compared on either side in each order; further searches reach the rest
 SLOTS = 512       # a set's sketch: the least hash of each slot, in four bits
 MARGIN = 0.085    # four standard errors of a sketch's estimate: pairs further below the threshold are not linked
 FEW = 0.05        # likely candidates for each document below which turns end
 RUN = 1 << 19     # bytes of text hashed at once, unless one text is longer
-ALIKE = SYMBOLS // 2  # fewer equal symbols: far below any threshold worth a full comparison
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,7 +132,13 @@ def _next_of_others(groups: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray
         yield row, at
 
 
-def _neighbours(reach: int):
+def _least_alike(percent: int) -> int:
+    """Equal symbols that linked documents have at least, 3.5 standard errors below the expected number."""
+    share = percent / 100
+    return int(SYMBOLS * share - 3.5 * math.sqrt(SYMBOLS * share * (1 - share)))
+
+
+def _neighbours(reach: int, least: int):
     """Alike rows among each row's ``reach`` nearest ones of other groups, on either side in the sorted input."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +158,7 @@ def _neighbours(reach: int):
             for x, y in itertools.chain(later, earlier):
                 fresh = (y >= old) & (order[x] == order[y])  # earlier pairs were seen with the batch before
                 x, y = x[fresh], y[fresh]
-                alike = (symbols[x] == symbols[y]).sum(axis=1) >= ALIKE
+                alike = (symbols[x] == symbols[y]).sum(axis=1) >= least
                 a, b = ids[x[alike]], ids[y[alike]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             # The nearest rows of the last group and of others: whatever comes next has neighbours among them.
@@ -224,7 +230,7 @@ def _candidates(sets: DataFrame, search: int, reach: int, percent: int, links: D
                .mapInArrow(_reorder(search), "forest_order int, symbols binary, doc_id long, group long")
                .repartitionByRange("forest_order", "symbols", "doc_id")
                .sortWithinPartitions("forest_order", "symbols", "doc_id"))
-    pairs = ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct()
+    pairs = ordered.mapInArrow(_neighbours(reach, _least_alike(percent)), "a long, b long").distinct()
     if links is not None:
         pairs = _with_centres(pairs, links)
     pairs = pairs.checkpoint()
