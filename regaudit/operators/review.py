@@ -104,14 +104,15 @@ def orphan_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set("reviewer")).alias("reviewers")))
 
 
+def edited_cells(edits: DataFrame) -> DataFrame:
+    """One row for each value that an edit set: row_id, edited_at, reviewer, column and value; removals read 'true' or 'false'."""
+    as_text = edits.withColumn("remove", F.col("remove").cast("string"))
+    return as_text.unpivot(["row_id", "edited_at", "reviewer"], EDIT_COLUMNS, "column", "value").filter(F.col("value").isNotNull())
+
+
 def edit_conflicts(edits: DataFrame) -> DataFrame:
     """Cells two edits saved at the same instant set to different values."""
-    as_text = edits.select(
-        "row_id", "edited_at",
-        *[(F.when(F.col(c), F.lit("true")).when(~F.col(c), F.lit("false")) if c == "remove"
-           else F.col(c)).alias(c) for c in EDIT_COLUMNS])
-    long = as_text.unpivot(["row_id", "edited_at"], EDIT_COLUMNS, "column", "value")
-    distinct_values = long.filter(F.col("value").isNotNull()).distinct()
+    distinct_values = edited_cells(edits).drop("reviewer").distinct()
     return (distinct_values.groupBy("row_id", "edited_at", "column")
             .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("value")).alias("edit_values"))
             .filter(F.col("_n") >= 2)

@@ -9,6 +9,8 @@
   quarantines edits for unknown rows, triages, numbers and commits.
 * :func:`run_sheet` takes a reviewed sheet back as whole rows.
 * :func:`run_open_days` runs intake, review and triage for every day that still has files or edits.
+* :func:`requeue_lost_files` puts files of which nobody reached the ledger back in line for intake.
+* :func:`restore_sources` gives ledger rows back the company and registration time of their source.
 * :func:`replay_days` / :func:`run_replay` replay intake once per token date, in date order.
 * :func:`import_ledger_sheet` starts a ledger from a sheet kept elsewhere.
 
@@ -39,6 +41,7 @@ from regaudit.operators.joins import restrict_to_keys
 from regaudit.operators.ordering import assign_positions
 from regaudit.operators.replay import replay_intake
 from regaudit.operators.sheets import latest_sheet, reload_sheet, unknown_sheet_rows
+from regaudit.operators.tracing import files_lost_whole, ledger_sources, lost_registrations, with_sources
 from regaudit.plans.triage import triage_ledger
 from regaudit.sources.export import READ_OPTIONS, export_review, sheet_number
 from regaudit.sources.landing import ACCEPTED, LOADED, check_landed_files
@@ -307,6 +310,33 @@ def run_open_days(store: LedgerStore, registrations: DataFrame, edits: DataFrame
     return held
 
 
+def requeue_lost_files(store: LedgerStore, registrations: DataFrame) -> StageResult:
+    """Mark files lost whole as not yet loaded, so that the next intake takes them again.
+
+    ``rows`` of the result are all people lost; ``rejected`` are the files put back.
+    """
+    base = store.latest()
+    deliveries = store.read_deliveries(base)
+    path = store.write_table(lost_registrations(registrations, deliveries, store.read_ledger(base)), "lost-people")
+    lost = store.spark.read.parquet(path)
+    files = store.spark.read.parquet(store.write_table(files_lost_whole(lost), "lost-files"))
+    again = files.select("source_file", F.lit(True).alias("_again"))
+    manifest = (deliveries.join(again, "source_file", "left")
+                .withColumn("loaded_run", F.when(F.col("_again").isNull(), F.col("loaded_run"))).drop("_again"))
+    version = store.commit(base.ledger_paths, store.write_table(manifest, "deliveries"), {"kind": "deliveries", "lost_people_path": path}, base)
+    return StageResult(version, lost, files)
+
+
+def restore_sources(store: LedgerStore, registrations: DataFrame) -> StageResult:
+    """Commit the ledger with company and registered_at filled in from each row's source; all else stays as it is."""
+    base = store.latest()
+    ledger = store.read_ledger(base)
+    rows = with_sources(ledger, ledger_sources(ledger, registrations, store.read_deliveries(base)))
+    path = store.write_table(rows, "ledger")
+    version = store.commit([path], base.deliveries_path, {"kind": "sources", "extra_columns": extra_columns(rows)}, base)
+    return StageResult(version, store.read_ledger(version))
+
+
 def replay_days(batch: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every row that one intake per token date, in date order, appends (single pass)."""
     return replay_intake(batch, ledger, config).drop("token_day")

@@ -9,11 +9,11 @@ from __future__ import annotations
 import pytest
 from compare import differences
 
-from regaudit.plans import analytics, cycle, intake, reports, triage
+from regaudit.plans import analytics, cycle, intake, reports, tracing, triage
 from regaudit.plans.oracles import load_oracles
 
 ORACLES = load_oracles()
-MODULES = (intake, triage, reports, analytics, cycle)
+MODULES = (intake, triage, reports, analytics, cycle, tracing)
 
 
 def query_function(name):
