@@ -12,7 +12,9 @@ Everything runs on built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regaudit.session import checkpoint_dir
@@ -24,34 +26,59 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 NAMES = "^.*=(?=[^=])"  # what comes before a value in the same run; '=' at the end is padding
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "owned"]
-
+SUM_BLOCK = 256  # numbers added up in one array
 
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 _VERDICTS = "array<struct<start:int,rank:int,end:int,live:boolean>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _last(numbers: Column) -> Column:
+    return F.coalesce(F.get(numbers, F.size(numbers) - 1), F.lit(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sums of the first 1, 2, ... of an array's numbers.
+
+    Adding to an array copies it. Sums are therefore formed in short blocks, and
+    each block is then raised by all before it, so time grows with the length.
+    """
+    def sums(some: Column) -> Column:
+        return F.aggregate(some, F.array().cast("array<int>"), lambda done, n: F.concat(done, F.array(_last(done) + n)))
+
+    def joined(blocks: Column) -> Column:
+        ends = sums(F.transform(blocks, _last))
+        return F.flatten(F.zip_with(blocks, ends, lambda block, end: F.transform(block, lambda n: n + end - _last(block))))
+
+    def in_blocks(all_numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.lit(SUM_BLOCK))
+        return _once(F.transform(starts, lambda at: sums(F.slice(all_numbers, at, SUM_BLOCK))), joined)
+
+    return _once(numbers, in_blocks)
+
+
 def pattern_spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
     """All matches from left to right: array of (start, rank of kind, end, value); end is exclusive.
 
     Extracted matches carry no positions, so these follow from the lengths of
-    the gaps between them.
+    the matches and of the gaps between them.
     """
-    none = F.array().cast(_SPANS)
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
     whole, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in (0, value_group))
     found = F.zip_with(whole, value, lambda w, v: F.struct(F.length(w).alias("length"), v.alias("value")))
-    steps = F.zip_with(gaps, found, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
+    # The gap after the last match has no match to go with.
+    steps = F.filter(F.zip_with(gaps, found, lambda gap, hit: F.struct((gap + hit["length"]).alias("step"), hit.alias("hit"))),
+                     lambda s: s["hit"].isNotNull())
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        end = start + F.coalesce(step["hit"]["length"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                        step["hit"]["value"].alias("value"))
-        spans = F.when(step["hit"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def placed(steps: Column) -> Column:
+        return F.zip_with(steps["hit"], running_sums(steps["step"]), lambda hit, end: F.struct(
+            (end - hit["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), hit["value"].alias("value")))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, begin, add, lambda done: done["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), _once(steps, placed)).otherwise(F.array().cast(_SPANS))
 
 
 def _longer(spans: Column, length: int) -> Column:
@@ -91,14 +118,18 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column, most_o
                               owner.alias("owner"))
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
 
-    values = (found.select("row", "base", "repository", "owner", F.explode(F.concat("base", "candidates")).alias("span"))
+    values = (found.select("row", "repository", "owner", F.explode(F.concat("base", "candidates")).alias("span"))
               .withColumn("hash", F.sha2(F.regexp_replace("span.value", NAMES, ""), 256)))
     holders = (values.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("held"))
                .groupBy("hash", "owner").agg(F.count("held").alias("repositories"))
                .groupBy("hash").agg(F.count("repositories").alias("owners"), F.sum("repositories").alias("repositories")))
     live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     candidate = F.col("span.rank") == KINDS.index("owned")
-    covered = F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"]))
+    # A base span overlaps a candidate if it starts before the candidate's end and ends after its start.
+    before = Window.partitionBy("row").orderBy(F.when(candidate, F.col("span.end")).otherwise(F.col("span.start")), ~candidate)
+    values = values.withColumn("reach", F.max(F.when(~candidate, F.col("span.end"))).over(
+        before.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    covered = F.coalesce(F.col("reach") > F.col("span.start"), F.lit(False))
     verdict = F.struct("span.start", "span.rank", "span.end", live.alias("live"))
     judged = (values.filter(~(candidate & covered)).join(holders, "hash")
               .groupBy("row").agg(F.collect_list(F.when(live & candidate, F.col("span"))).alias("owned"),

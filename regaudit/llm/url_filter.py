@@ -2,10 +2,11 @@
 
 Rules name a host and the start of a path; the longest rule that fits a url
 decides. Every other url is read by an Aho-Corasick automaton that finds all
-vocabulary terms in one pass over the whole url, with its query and fragment. A term counts only when it
-stands between characters other than letters and digits, and once per url. A
-url is blocked when its terms weigh ``limit`` or more: strict terms weigh that
-much alone, soft terms only in company.
+vocabulary terms in one pass over the whole decoded url, with the values of its
+parameters but not their names, which belong to the site's software. A term
+counts only when it stands between characters other than letters and digits,
+and once per url. A url is blocked when its terms weigh ``limit`` or more:
+strict terms weigh that much alone, soft terms only in company.
 """
 
 from __future__ import annotations
@@ -21,11 +22,15 @@ from pyspark.sql import functions as F
 # host/path -> verdict; a rule covers the host's subdomains.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-STRICT_TERMS = ["adult", "bestiality", "casino", "cialis", "escort", "hentai", "malware", "milf", "phishing", "porn",
-                "porno", "pornhub", "slots", "viagra", "warez", "xxx"]
-SOFT_TERMS = ["ads", "bet", "bets", "betting", "cams", "cheap", "click", "crack", "dating", "farm", "free", "girls",
-              "hot", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "pills", "poker", "replica", "sex", "spam",
-              "torrent", "track", "win", "winner"]
+# What a term says about a url: strict terms decide alone, topical ones with any other, weak ones only in number.
+STRICT, TOPICAL, WEAK = 4, 3, 1
+TERM_WEIGHTS = {
+    **dict.fromkeys(["bestiality", "casino", "cialis", "hentai", "milf", "phishing", "porn", "porno", "pornhub", "viagra", "warez",
+                     "xxx"], STRICT),
+    **dict.fromkeys(["adult", "bet", "bets", "betting", "cams", "crack", "dating", "escort", "jackpot", "keygen", "loan", "loans",
+                     "lottery", "malware", "nude", "pills", "poker", "replica", "sex", "slots", "spam", "torrent"], TOPICAL),
+    **dict.fromkeys(["bonus", "cheap", "free", "girls", "hot", "instant", "win", "winner"], WEAK),
+}
 
 
 def url_host(url: Column) -> Column:
@@ -49,6 +54,12 @@ def site_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("string")
 
 
+def readable(url: Column) -> Column:
+    """A url's text in lower case, without parameter names, and decoded if it can be."""
+    plain = F.regexp_replace(F.coalesce(url, F.lit("")), "([?&;])[^=&;#]*=", "$1")
+    return F.lower(F.coalesce(F.try_url_decode(plain), plain))
+
+
 def vocabulary_weight(vocabulary: dict[str, int]):
     """A column function: total weight of the distinct bounded terms in a text."""
 
@@ -73,22 +84,21 @@ def vocabulary_weight(vocabulary: dict[str, int]):
     return weigh
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, strict: list[str] | None = None,
-               soft: list[str] | None = None, limit: int = 2) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, terms: dict[str, int] | None = None,
+               limit: int = STRICT) -> DataFrame:
     """page_id, host, path, rule, verdict and term_weight of every page.
 
-    ``limit`` is the weight that blocks a url; soft terms weigh 1. A url without
-    ``://`` has an empty host and path and fits no rule, so only its terms
-    count; a null url is allowed.
+    ``terms`` has the weight of each term in lower case, and ``limit`` is the weight
+    that blocks a url. A url without ``://`` has an empty host and path and fits no
+    rule, so only its terms count; a null url is allowed.
     Repeated rows are judged alike; other columns are ignored.
     """
     rules = SITE_RULES if rules is None else rules
-    vocabulary = {t: 1 for t in (SOFT_TERMS if soft is None else soft)}
-    vocabulary |= {t: limit for t in (STRICT_TERMS if strict is None else strict)}
+    vocabulary = TERM_WEIGHTS if terms is None else terms
     if not vocabulary:
         raise ValueError("the vocabulary is empty")
     url = F.col("url")
-    weight = vocabulary_weight(vocabulary)(F.lower(F.coalesce(url, F.lit(""))))
+    weight = vocabulary_weight(vocabulary)(readable(url))
     parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), weight.alias("term_weight"))
     judged = parts.select("*", site_rule(F.col("host"), F.col("path"), rules).alias("rule"))
     ruled = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
