@@ -4,7 +4,8 @@ A logistic regression on labelled documents gives each document's chance of
 being good. Sites then lend evidence by hierarchical empirical Bayes: a host's
 mean chance is shrunk towards the whole corpus, and a path's mean towards its
 host, the more so the fewer documents they have. How strongly is estimated
-from how much hosts, and paths within hosts, really differ.
+from how much hosts, and paths within hosts, really differ. A document's own
+chance is left out of what its site says about it, so it counts once.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, most_rows: int = 20_
             .select(_tokens().alias("tokens"), "good").checkpoint())
     if rows.select("good").distinct().count() < 2:
         return None
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=1 << 15, minDF=10, binary=True)
+    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=1 << 15, minDF=2, binary=True)
     regression = LogisticRegression(labelCol="good", regParam=0.001, elasticNetParam=1.0, maxIter=40,
                                     probabilityCol="chances")
     return Pipeline(stages=[vocabulary, regression]).fit(rows)
@@ -72,19 +73,23 @@ def _prior_weight(groups: DataFrame, mean: Column) -> float:
     return min(max(row.within / real, 1.0), 1e6) if real > 0 else 1e6
 
 
-def site_chances(chances: DataFrame) -> tuple[DataFrame, float]:
-    """(host, path, site_chance) for every path of every host, and the whole corpus's mean chance."""
+def _shrunk(total: Column, n: Column, weight: float, prior: Column) -> Column:
+    """The mean of ``n`` chances, drawn to ``prior`` as by ``weight`` documents more."""
+    return (total + weight * prior) / (n + weight)
+
+
+def site_sums(chances: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """Numbers and summed chances of every path and its host, the whole corpus's mean, and the prior weights of hosts and paths."""
     sums = [F.count("chance").alias("n"), F.sum("chance").alias("total"), F.sum(F.col("chance") ** 2).alias("squares")]
     paths = chances.groupBy("host", "path").agg(*sums).checkpoint()
     hosts = paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")]).checkpoint()
     whole = hosts.agg(F.sum("total") / F.greatest(F.sum("n"), F.lit(1))).first()[0]
     mean = 0.5 if whole is None else whole
-    weight = _prior_weight(hosts, F.lit(mean))
-    hosts = hosts.select(F.col("host").alias("of"), ((F.col("total") + weight * mean) / (F.col("n") + weight)).alias("host_chance"))
+    host_weight = _prior_weight(hosts, F.lit(mean))
+    hosts = hosts.select(F.col("host").alias("of"), F.col("n").alias("host_n"), F.col("total").alias("host_total"))
     nested = paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).drop("of").checkpoint()
-    weight = _prior_weight(nested, F.col("host_chance"))
-    return nested.select("host", "path", "host_chance", ((F.col("total") + weight * F.col("host_chance"))
-                                                         / (F.col("n") + weight)).alias("site_chance")), mean
+    path_weight = _prior_weight(nested, _shrunk(F.col("host_total"), F.col("host_n"), host_weight, F.lit(mean)))
+    return nested.drop("squares"), mean, host_weight, path_weight
 
 
 def _log_odds(chance: Column) -> Column:
@@ -103,11 +108,15 @@ def judge_quality(documents: DataFrame, labels: DataFrame, least: float = 0.5, m
     """
     checkpoint_dir(documents.sparkSession)
     chances = document_chances(documents, fit_classifier(documents, labels, most_rows)).checkpoint()
-    sites, mean = site_chances(chances)
+    sites, mean, host_weight, path_weight = site_sums(chances)
     sites = broadcast_if_small(sites.withColumnsRenamed({"host": "of_host", "path": "of_path"}))
     here = F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
-    odds = _log_odds(F.col("text_chance")) + _log_odds(F.col("site_chance")) - _log_odds(F.lit(mean))
+    own = F.col("text_chance")
+    host_chance = _shrunk(F.col("host_total") - own, F.col("host_n") - 1, host_weight, F.lit(mean))
+    site_chance = _shrunk(F.col("total") - own, F.col("n") - 1, path_weight, F.col("host_chance"))
+    odds = _log_odds(own) + _log_odds(F.col("site_chance")) - _log_odds(F.lit(mean))
     return (chances.withColumnRenamed("chance", "text_chance").join(sites, here)
+            .withColumn("host_chance", host_chance).withColumn("site_chance", site_chance)
             .withColumn("chance", 1 / (1 + F.exp(-odds)))
             .select("doc_id", "text_chance", "host_chance", "site_chance", "chance",
                     (F.round("chance", 9) >= least).alias("kept")))
