@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regaudit.operators.joins import broadcast_if_small
 from regaudit.operators.ordering import assign_positions
 from regaudit.session import checkpoint_dir
 
@@ -47,8 +48,11 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most_co
 
 
 def _by_source(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` with the facts of their source; null is a source too."""
-    facts = facts.withColumnRenamed("source", "of")
+    """``rows`` with the facts of their source; null is a source too.
+
+    Facts are sent to the rows while they are few, so a source's rows stay spread out.
+    """
+    facts = broadcast_if_small(facts.withColumnRenamed("source", "of"))
     return rows.join(facts, F.col("source").eqNullSafe(F.col("of")), how).drop("of")
 
 
@@ -83,8 +87,8 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
              .withColumn("preference", F.length(F.bin("size")) + 8)
              .checkpoint())
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies).checkpoint()
-    rates = _copy_rates(sized, targets, most_copies)
-    plan = _by_source(targets, rates, "left")
+    rates = _copy_rates(sized, targets, most_copies).checkpoint()
+    plan = _by_source(targets, rates, "left").checkpoint()
 
     expected = F.least(F.coalesce(F.col("rate") * F.col("preference"), F.lit(most_copies)), F.lit(most_copies)).cast("double")
     certain = F.floor(F.col("expected") + 1e-9)
@@ -106,7 +110,7 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
     bins = sums.select(F.col("source").alias("of"), F.col("bin").alias("at"), "words",
                        (F.col("target") - F.sum("sure").over(whole)
                         - F.coalesce(F.sum(ranked_words).over(lower), F.lit(0))).alias("wanted"))
-    bins = bins.filter(F.col("at").isNotNull() & (F.col("wanted") > 0))
+    bins = broadcast_if_small(bins.filter(F.col("at").isNotNull() & (F.col("wanted") > 0)).checkpoint())
     placed = ranked.join(bins, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("at")), "left")
 
     # Bins that fit whole are taken; in the bin where the target is reached, rows are taken in order.
