@@ -24,6 +24,7 @@ only sent for pairs that may be linked.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -34,8 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regaudit.llm import textarrays
-from regaudit.operators.clusters import component_roots
-from regaudit.operators.joins import broadcast_if_small
+from regaudit.operators.joins import broadcast_if_small, fits
 from regaudit.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -113,7 +113,7 @@ def _reorder(search: int):
                 rows = np.ascontiguousarray(symbols[:, sequence])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), order, np.int32)), pa.array([row.tobytes() for row in rows], pa.binary()),
-                     batch["doc_id"], batch["group"]], ["forest_order", "symbols", "doc_id", "group"])
+                     *(batch[c] for c in ("doc_id", "group", "centre"))], ["forest_order", "symbols", "doc_id", "group", "centre"])
 
     return reorder
 
@@ -139,10 +139,13 @@ def _least_alike(percent: int) -> int:
 
 
 def _neighbours(reach: int, least: int):
-    """Alike rows among each row's ``reach`` nearest ones of other groups, on either side in the sorted input."""
+    """Alike rows among each row's ``reach`` nearest ones of other groups, on either side in the sorted input.
+
+    Each is also paired with the other's centre.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, ids, groups = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        order, (ids, groups, centres) = np.zeros(0, np.int32), np.zeros((3, 0), np.int64)
         symbols = np.zeros((0, SYMBOLS), np.uint8)
         for batch in batches:
             if not batch.num_rows:
@@ -151,6 +154,7 @@ def _neighbours(reach: int, least: int):
             order = np.concatenate([order, batch["forest_order"].to_numpy()])
             ids = np.concatenate([ids, batch["doc_id"].to_numpy()])
             groups = np.concatenate([groups, batch["group"].to_numpy()])
+            centres = np.concatenate([centres, batch["centre"].to_numpy()])
             new = np.frombuffer(b"".join(batch["symbols"].to_pylist()), np.uint8).reshape(-1, SYMBOLS)
             symbols = np.concatenate([symbols, new])
             later = _next_of_others(groups, reach)
@@ -159,12 +163,13 @@ def _neighbours(reach: int, least: int):
                 fresh = (y >= old) & (order[x] == order[y])  # earlier pairs were seen with the batch before
                 x, y = x[fresh], y[fresh]
                 alike = (symbols[x] == symbols[y]).sum(axis=1) >= least
-                a, b = ids[x[alike]], ids[y[alike]]
+                x, y = x[alike], y[alike]
+                a, b = (np.concatenate(ends) for ends in ((ids[x], ids[x], centres[x]), (ids[y], centres[y], ids[y])))
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             # The nearest rows of the last group and of others: whatever comes next has neighbours among them.
             own = groups == groups[-1]
             kept = np.sort(np.concatenate([np.flatnonzero(own)[-reach:], np.flatnonzero(~own)[-reach:]]))
-            order, ids, groups, symbols = (values[kept] for values in (order, ids, groups, symbols))
+            order, ids, groups, centres, symbols = (values[kept] for values in (order, ids, groups, centres, symbols))
 
     return pairs
 
@@ -203,54 +208,46 @@ def _confirm(percent: int):
     return confirm
 
 
-def _centres(links: DataFrame) -> DataFrame:
+def _centres(links: DataFrame, rows: int) -> DataFrame:
     """doc_id, centre: the most linked document among those that a document is linked to, if it has more links itself."""
-    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degrees = ends.groupBy("a").agg(F.count("b").alias("degree")).checkpoint()
-    ways = ends.unionByName(degrees.select("a", F.col("a").alias("b")))
-    return (ways.join(broadcast_if_small(degrees.withColumnRenamed("a", "b")), "b")
+    def pairs(*ways: str) -> DataFrame:
+        return links.select(F.inline(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ways])))
+
+    degrees, ways = pairs("ab", "ba").groupBy("a").agg(F.count("b").alias("degree")), pairs("ab", "ba", "aa", "bb")
+    degrees = degrees.withColumnRenamed("a", "b")
+    return (ways.join(F.broadcast(degrees) if fits(2 * rows) else degrees, "b")
             .groupBy(F.col("a").alias("doc_id")).agg(F.max(F.struct("degree", F.col("b").alias("centre"))).alias("most"))
-            .select("doc_id", "most.centre").filter("centre != doc_id").checkpoint())
+            .select("doc_id", "most.centre"))
 
 
-def _with_centres(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs, and each side also with the other side's centre."""
-    centres = _centres(links)
-    for side in ("a", "b"):
-        own = broadcast_if_small(centres.select(F.col("doc_id").alias(side), F.col("centre").alias(f"centre_{side}")))
-        pairs = pairs.join(own, side, "left")
-    ways = F.array(*[F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x, y in (
-        ("a", "b"), ("a", F.coalesce("centre_b", "b")), (F.coalesce("centre_a", "a"), "b"))])
-    return pairs.select(F.inline(ways)).filter("a != b").distinct()
+def _with_both(pairs: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
+    """The pairs with these columns of both documents, named for their side.
+
+    Each document meets its pairs first, so few pairs cost one shuffle of what they need.
+    """
+    ends = pairs.select(F.inline(F.array(*[
+        F.struct(F.col(side).alias("doc_id"), F.lit(side).alias("side"), *pairs.columns) for side in "ab"])))
+    return (documents.select("doc_id", *columns).join(broadcast_if_small(ends), "doc_id")
+            .groupBy(*pairs.columns)
+            .agg(*[F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{c}_{side}") for side in "ab" for c in columns]))
 
 
-def _candidates(sets: DataFrame, search: int, reach: int, percent: int, links: DataFrame | None) -> DataFrame:
+def _candidates(sets: DataFrame, search: int, reach: int, percent: int) -> DataFrame:
     """Neighbours in the search's orders that are not yet in one group and may be linked: a, b, their groups, estimated similarity."""
-    ordered = (sets.select("doc_id", "signature", "group")
-               .mapInArrow(_reorder(search), "forest_order int, symbols binary, doc_id long, group long")
+    ordered = (sets.select("doc_id", "signature", "group", "centre")
+               .mapInArrow(_reorder(search), "forest_order int, symbols binary, doc_id long, group long, centre long")
                .repartitionByRange("forest_order", "symbols", "doc_id")
                .sortWithinPartitions("forest_order", "symbols", "doc_id"))
-    pairs = ordered.mapInArrow(_neighbours(reach, _least_alike(percent)), "a long, b long").distinct()
-    if links is not None:
-        pairs = _with_centres(pairs, links)
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    sets = sets.join(broadcast_if_small(wanted), "doc_id", "left_semi")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(*[F.col(c).alias(side if c == "doc_id" else f"{c}_{side}")
-                                         for c in ("doc_id", "group", "sketch")]), side)
-    return (pairs.filter("group_a != group_b")
+    pairs = ordered.mapInArrow(_neighbours(reach, _least_alike(percent)), "a long, b long").distinct().checkpoint()
+    return (_with_both(pairs, sets, ["group", "sketch"]).filter("group_a != group_b")
             .mapInArrow(_estimate, "a long, b long, group_a long, group_b long, estimate double")
             .filter(F.col("estimate") >= percent / 100 - MARGIN).checkpoint())
 
 
 def _links(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.mapInArrow(_confirm(percent), "a long, b long, group_a long, group_b long").checkpoint()
+    return (_with_both(pairs, documents, ["text"])
+            .mapInArrow(_confirm(percent), "a long, b long, group_a long, group_b long").checkpoint())
 
 
 def _one_for_each_group(pairs: DataFrame) -> DataFrame:
@@ -264,20 +261,69 @@ def _one_for_each_group(pairs: DataFrame) -> DataFrame:
             .select("way.a", "way.b", "way.group_a", "way.group_b").distinct().checkpoint())
 
 
-def _merges(links: DataFrame) -> DataFrame:
+def _merges(links: DataFrame, rows: int) -> DataFrame:
     """group, into: each linked group and a smaller one that it joins, two steps on where there are two.
 
-    This need not join all that is linked; the last search for components does.
+    This need not join all that is linked; links between different groups that are left do so in later turns.
     """
     step = (links.select(F.greatest("group_a", "group_b").alias("group"), F.least("group_a", "group_b").alias("to"))
-            .groupBy("group").agg(F.min("to").alias("to")).checkpoint())
-    further = broadcast_if_small(step.select(F.col("group").alias("to"), F.col("to").alias("further")))
-    return step.join(further, "to", "left").select("group", F.coalesce("further", "to").alias("into")).checkpoint()
+            .groupBy("group").agg(F.min("to").alias("to")))
+    further = step.select(F.col("group").alias("to"), F.col("to").alias("further"))
+    return (step.join(F.broadcast(further) if fits(rows) else further, "to", "left")
+            .select("group", F.coalesce("further", "to").alias("into")).checkpoint())
+
 
+def _merged(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    """The rows with their groups' new numbers."""
+    for column in columns:
+        rows = (rows.join(merges.withColumnRenamed("group", column), column, "left")
+                .withColumn(column, F.coalesce("into", column)).drop("into"))
+    return rows
 
-def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    return (rows.join(merges.withColumnRenamed("group", column), column, "left")
-            .withColumn(column, F.coalesce("into", column)).drop("into"))
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    """All rows, in no more partitions than a shuffle has."""
+    partitions = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return functools.reduce(DataFrame.unionByName, frames).coalesce(partitions)
+
+
+def _join_groups(pairs: DataFrame, documents: DataFrame, percent: int, few: float,
+                 rest: bool) -> tuple[list[DataFrame], int, list[DataFrame]]:
+    """The links found among the pairs, their number, and the merges of groups that follow, in their order.
+
+    While more than ``few`` likely pairs are left, each turn tries one for each group;
+    then come all that are left, if ``rest``.
+    """
+    links, found, merges = [], 0, []
+    apart, rows = None, 0  # links whose groups are not merged yet
+
+    def confirm(chosen: DataFrame) -> int:
+        nonlocal apart, rows, found
+        links.append(_links(chosen, documents, percent))
+        linked = links[-1].count()
+        apart = _union([apart, links[-1]]) if rows else links[-1]
+        rows, found = rows + linked, found + linked
+        return linked
+
+    def merge() -> None:
+        nonlocal apart, rows
+        merges.append(broadcast_if_small(_merges(apart, rows)))
+        apart = _merged(apart, merges[-1], "group_a", "group_b").filter("group_a != group_b").checkpoint()
+        rows = apart.count()
+
+    while (likely := pairs.filter(F.col("estimate") >= percent / 100)).count() > few:
+        chosen = _one_for_each_group(likely)
+        linked = confirm(chosen)
+        merge()
+        pairs = pairs.join(broadcast_if_small(chosen.select("a", "b")), ["a", "b"], "left_anti")
+        pairs = _merged(pairs, merges[-1], "group_a", "group_b").filter("group_a != group_b").checkpoint()
+        if linked < chosen.count() / 4:
+            break  # sketches say little here, so further turns would not merge much
+    if rest:
+        confirm(pairs.drop("estimate"))
+    while rows:
+        merge()
+    return links, found, merges
 
 
 def _free_disk(spark: SparkSession) -> None:
@@ -308,40 +354,30 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
             .groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.max("signature").alias("signature"),
                                           F.max("sketch").alias("sketch"))
             .checkpoint())
-    grouped, total = sets.withColumn("group", F.col("doc_id")), sets.count()
-    links = None
+    # Groups are numbered by scrambled doc_ids, no two alike, so that a chain of versions in order of doc_id soon merges too.
+    groups = sets.select("doc_id").distinct().withColumn("group", F.xxhash64("doc_id"))
+    grouped = sets.withColumn("group", F.xxhash64("doc_id")).withColumn("centre", F.col("doc_id"))
+    total, links, known = sets.count(), None, 0
     for turn in itertools.count():
         # The nearest alone join most of a large group, so the first orders are read twice.
-        pairs = _candidates(grouped, max(0, turn - 1), NEIGHBOURS if turn else 1, percent, links)
-        found = 0
-        while True:
-            likely = pairs.filter(F.col("estimate") >= percent / 100)
-            if likely.count() <= total * FEW:
-                break
-            chosen = _one_for_each_group(likely)
-            new = _links(chosen, documents, percent)
-            links = new if links is None else links.unionByName(new)
-            merges = broadcast_if_small(_merges(new))
-            pairs = pairs.join(broadcast_if_small(chosen.select("a", "b")), ["a", "b"], "left_anti")
-            pairs = _merged(_merged(pairs, "group_a", merges), "group_b", merges).filter("group_a != group_b").checkpoint()
-            linked = new.count()
-            found += linked
-            if linked < chosen.count() / 4:
-                break  # sketches say little here, so further turns would not merge much
-        if turn:
-            new = _links(pairs.drop("estimate"), documents, percent)
-            links = new if links is None else links.unionByName(new)
-            found += new.count()
-            if not found:
-                break
+        pairs = _candidates(grouped, max(0, turn - 1), NEIGHBOURS if turn else 1, percent)
+        new, found, merges = _join_groups(pairs, documents, percent, total * FEW, rest=turn > 0)
         if found:
-            roots = component_roots(links, sets.select(F.col("doc_id").alias("node")))
-            groups = roots.select(F.col("node").alias("doc_id"), F.col("root").alias("group")).checkpoint()
+            known += found
+            links = _union(new if links is None else [links, *new])
+            groups, centres = groups.select("doc_id", "group"), _centres(links, known)
+            for merged in merges:
+                groups = _merged(groups, merged, "group")
+            groups = (groups.join(F.broadcast(centres) if fits(2 * known) else centres, "doc_id", "left")
+                      .withColumn("centre", F.coalesce("centre", "doc_id")).checkpoint())
             grouped = sets.join(broadcast_if_small(groups), "doc_id")
+        elif turn:
+            break
         _free_disk(documents.sparkSession)
 
     # Linked sets, then all documents of each set; equal sets form a group without any other link.
-    groups = grouped.select("sum_a", "sum_b", F.col("group").alias("component_id"))
+    first = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")).checkpoint()
+    groups = grouped.select("sum_a", "sum_b", "group").join(broadcast_if_small(first), "group").drop("group")
     return (signed.join(groups, ["sum_a", "sum_b"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")))
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
