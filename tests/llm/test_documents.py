@@ -72,6 +72,17 @@ def test_copies_linked_only_to_their_original(spark):
     assert len(groups) == 3001 and {r.component_id for r in groups} == {0}
 
 
+def test_planned_sizes_stay_bounded(spark, capsys):
+    # Invented texts: a chain of versions, each of which drops eight words of the one before and adds eight.
+    words = some_words(random.Random(4), 1200)
+    rows = [(i, " ".join(words[8 * i:8 * i + 200])) for i in range(120)]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    groups.explain(mode="cost")
+    powers = [int(power) for power in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)]
+    assert max(powers, default=0) < 200
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
 def test_quality_on_held_out_labels(spark, medium_dir):
     documents, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
