@@ -49,7 +49,7 @@ NEIGHBOURS = 2    # rows of other groups compared on either side in each order;
 SLOTS = 512       # a set's sketch: the least hash of each slot, in four bits
 MARGIN = 0.085    # four standard errors of a sketch's estimate: pairs further below the threshold are not linked
 FEW = 0.05        # likely candidates for each document below which turns end
-SENT = 2_000_000  # most rows sent to every executor; they pass through the driver, whose memory does not grow with the documents
+SENT = 200_000    # most rows sent to every executor; they pass through the driver, whose memory does not grow with the documents
 RUN = 1 << 19     # bytes of text hashed at once, unless one text is longer
 
 _random = np.random.default_rng(5)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from regaudit.llm.decontamination import find_leaks
 from regaudit.llm.mixing import mix_sources
-from regaudit.llm.near_duplicates import near_duplicate_groups
+from regaudit.llm.near_duplicates import _send, near_duplicate_groups
 from regaudit.llm.sharding import place_cells, shard_rows
 from regaudit.llm.site_quality import judge_quality
 
@@ -72,6 +72,12 @@ def test_copies_linked_only_to_their_original(spark):
     assert len(groups) == 3001 and {r.component_id for r in groups} == {0}
 
 
+def test_large_sides_do_not_pass_through_the_driver(spark, capsys):
+    for rows, sent in ((1000, True), (300_000, False)):
+        _send(spark.range(rows).checkpoint()).explain(True)
+        assert ("broadcast" in capsys.readouterr().out) == sent
+
+
 def test_planned_sizes_stay_bounded(spark, capsys):
     # Invented texts: a chain of versions, each of which drops eight words of the one before and adds eight.
     words = some_words(random.Random(4), 1200)
