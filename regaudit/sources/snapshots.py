@@ -1,6 +1,7 @@
-"""Published result snapshots for streaming jobs, one committed version per micro-batch.
+"""Published results of streaming jobs, one committed version per micro-batch.
 
-Each snapshot is written to a fresh folder and made visible by a commit
+A version is a whole snapshot, or what a batch adds to the versions before it.
+Each is written to a fresh folder and made visible by a commit
 record carrying the batch id (see :mod:`regaudit.sources.ledger_store`), so a
 micro-batch replayed after a crash is recognised and skipped, and readers
 always see a whole snapshot.
@@ -31,6 +32,15 @@ class Snapshots:
         self.store.commit([path], None, {"batch_id": batch_id, **meta}, self.store.latest())
         return True
 
+    def add(self, df: DataFrame, batch_id: int) -> bool:
+        """Publish ``df`` beside all that earlier batches added; False if ``batch_id`` was added already."""
+        latest = self.store.latest()
+        if latest and batch_id <= latest.meta["batch_id"]:
+            return False
+        path = self.store.write_table(df, "part")
+        self.store.commit([*(latest.ledger_paths if latest else []), path], None, {"batch_id": batch_id}, latest)
+        return True
+
     def read(self, schema=None) -> DataFrame | None:
         latest = self.store.latest()
         if latest is None:

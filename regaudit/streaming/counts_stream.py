@@ -1,16 +1,16 @@
 """Running registration counts and delivery checks as Structured Streaming jobs.
 
-* Registration counts: rows per (token, label) come from a streaming
-  aggregation; distinct registrants from streaming de-duplication on
-  (token, label, names, address) followed by a count, so the state store
-  holds each registrant key once, spread over its partitions. Rows may
-  arrive in any order and tokens never close, so there is no watermark.
+* Registration counts: each micro-batch is counted by registrant (token, label,
+  names, address) and its counts are added to those published before; reading
+  the result sums them up. Rows may arrive in any order and tokens never close,
+  so nothing could ever leave a state store: a trigger would carry everybody seen
+  so far. This way its work depends on its own rows only.
 * Delivery checks: each delivered file is validated as its manifest row
   arrives, rejected files go to a quarantine list in the same micro-batch,
-  and row counts per file come from a second streaming aggregation over the
-  registration rows; the published result joins the two.
+  and row counts per file are added up in the same way from the registration
+  rows; the published result joins the two.
 
-Both publish complete snapshots through ``foreachBatch`` into
+Both publish through ``foreachBatch`` into
 :class:`regaudit.sources.snapshots.Snapshots`, keyed by batch id.
 """
 
@@ -24,6 +24,8 @@ from regaudit.operators import deliveries as D
 from regaudit.sources.snapshots import Snapshots
 from regaudit.sources.tables import DELIVERIES_SCHEMA, REGISTRATIONS_SCHEMA
 
+REGISTRANT = ["token", "label", "first_name", "last_name", "email"]
+
 
 def _rows_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(REGISTRATIONS_SCHEMA).option("recursiveFileLookup", "true")
@@ -32,38 +34,29 @@ def _rows_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(source)
 
 
-def _start(df: DataFrame, snapshots: Snapshots, checkpoint: str, mode: str, available_now: bool):
+def _start_counts(rows: DataFrame, keys: list[str], snapshots: Snapshots, checkpoint: str, available_now: bool):
+    """Start adding each micro-batch's rows per key to the published ones."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        snapshots.publish(batch, batch_id)
-    w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+        snapshots.add(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), batch_id)
+    w = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def start_registration_counts(spark: SparkSession, source: str, out_root: str, checkpoint_root: str,
                               files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the two count streams; returns their StreamingQuery handles."""
+    """Start the count stream; returns a list with its StreamingQuery handle."""
     rows = _rows_stream(spark, source, files_per_trigger).withColumn("token", batch_token("source_file"))
-    totals = rows.groupBy("token", "label").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    people = (rows.dropDuplicates(["token", "label", "first_name", "last_name", "email"])
-              .groupBy("token", "label").agg(F.count(F.lit(1)).cast("bigint").alias("people")))
-    return [
-        _start(totals, Snapshots(spark, f"{out_root}/rows"), f"{checkpoint_root}/rows", "complete", available_now),
-        _start(people, Snapshots(spark, f"{out_root}/people"), f"{checkpoint_root}/people", "complete",
-               available_now),
-    ]
+    return [_start_counts(rows, REGISTRANT, Snapshots(spark, f"{out_root}/people"), f"{checkpoint_root}/people", available_now)]
 
 
 def registration_counts_result(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest published counts: token, label, rows, people."""
-    totals = Snapshots(spark, f"{out_root}/rows").read()
     people = Snapshots(spark, f"{out_root}/people").read()
-    if totals is None:
+    if people is None:
         return spark.createDataFrame([], "token string, label string, rows bigint, people bigint")
-    p = people.select(F.col("token").alias("_t"), F.col("label").alias("_l"), "people")
-    cond = (totals["token"] == p["_t"]) & totals["label"].eqNullSafe(p["_l"])
-    return totals.join(p, cond, "left").select(
-        "token", "label", "rows", F.coalesce("people", F.lit(0)).cast("bigint").alias("people"))
+    return (people.groupBy(*REGISTRANT).agg(F.sum("n").alias("n")).groupBy("token", "label")
+            .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("people")))
 
 
 def start_delivery_validation(spark: SparkSession, deliveries_source: str, rows_source: str, out_root: str,
@@ -94,10 +87,9 @@ def start_delivery_validation(spark: SparkSession, deliveries_source: str, rows_
     w = (checked.writeStream.foreachBatch(files_sink)
          .option("checkpointLocation", f"{checkpoint_root}/files"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    counts = (_rows_stream(spark, rows_source, files_per_trigger)
-              .groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("data_rows")))
-    return [w.start(), _start(counts, Snapshots(spark, f"{out_root}/counts"), f"{checkpoint_root}/counts",
-                              "complete", available_now)]
+    rows = _rows_stream(spark, rows_source, files_per_trigger)
+    return [w.start(), _start_counts(rows, ["source_file"], Snapshots(spark, f"{out_root}/counts"), f"{checkpoint_root}/counts",
+                                     available_now)]
 
 
 def delivery_validation_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -107,9 +99,10 @@ def delivery_validation_result(spark: SparkSession, out_root: str) -> DataFrame:
     if files is None:
         return spark.createDataFrame([], "source_file string, token string, missing array<string>, "
                                          "extra array<string>, reordered boolean, data_rows bigint, status string")
-    joined = files if counts is None else files.join(counts, "source_file", "left")
     if counts is None:
-        joined = joined.withColumn("data_rows", F.lit(None).cast("bigint"))
+        joined = files.withColumn("data_rows", F.lit(None).cast("bigint"))
+    else:
+        joined = files.join(counts.groupBy("source_file").agg(F.sum("n").alias("data_rows")), "source_file", "left")
     return joined.select("source_file", "token", "missing", "extra", "reordered",
                          F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"), "status")
 
