@@ -7,8 +7,12 @@ the graph is bipartite, rows on one side and keys on the other. Components
 are found on the much smaller key graph, whose edges are the distinct
 (name key, local key) pairs that some row carries, by star contraction; a
 cluster is named by the smallest (source_file, line_no) of the rows on its
-keys. Every round is checkpointed so lineage stays short and a lost executor
+keys. Every round is stored so lineage stays short and a lost executor
 recomputes one step, not the whole loop.
+
+One cluster may hold a large share of all rows. Values per key are therefore
+stored before they are joined back: Spark splits a hot key's rows over several
+tasks only when both sides of a join come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.functions import email_local
-from regaudit.session import checkpoint_dir
+from regaudit.session import checkpoint_dir, store_table
 
 
 def _keyed_rows(registrations: DataFrame) -> DataFrame:
@@ -46,15 +50,16 @@ def component_roots(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = both.groupBy("node").agg(F.min("to").alias("least"))
+        least = both.groupBy("node").agg(F.min("to").alias("least")).checkpoint()
         larger = (both.join(least, "node").filter(F.col("to") > F.col("node"))
                   .select(F.col("to").alias("node"), F.least("node", "least").alias("to"))
                   .distinct().checkpoint())
-        least = larger.groupBy("node").agg(F.min("to").alias("least"))
-        links = (larger.join(least, "node").filter(F.col("to") != F.col("least"))
-                 .select(F.col("to").alias("node"), F.col("least").alias("to"))
-                 .unionByName(least.withColumnRenamed("least", "to"))
-                 .distinct().checkpoint())
+        least = larger.groupBy("node").agg(F.min("to").alias("least")).checkpoint()
+        links = store_table(
+            larger.join(least, "node").filter(F.col("to") != F.col("least"))
+            .select(F.col("to").alias("node"), F.col("least").alias("to"))
+            .unionByName(least.withColumnRenamed("least", "to"))
+            .distinct())
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
         if now == before:
             break
@@ -74,7 +79,7 @@ def registrant_clusters(registrations: DataFrame) -> DataFrame:
     edges = rows.filter(F.col("nk").isNotNull() & F.col("lk").isNotNull()).select(
         F.col("nk").alias("a"), F.col("lk").alias("b")).distinct()
     roots = component_roots(edges, node_first.select("node"))
-    firsts = (roots.join(node_first, "node").groupBy("root").agg(F.min("first").alias("cluster")))
+    firsts = store_table(roots.join(node_first, "node").groupBy("root").agg(F.min("first").alias("cluster")))
     labels = roots.join(firsts, "root").select("node", "cluster")
     by_name = labels.select(F.col("node").alias("nk"), F.col("cluster").alias("_ln"))
     by_local = labels.select(F.col("node").alias("lk"), F.col("cluster").alias("_ll"))
@@ -82,7 +87,7 @@ def registrant_clusters(registrations: DataFrame) -> DataFrame:
     labelled = (rows.join(by_name, "nk", "left").join(by_local, "lk", "left")
                 .select("source_file", "line_no", F.coalesce("_ln", "_ll", "rid").alias("cluster"))
                 .checkpoint(eager=True))
-    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+    sizes = store_table(labelled.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size")))
     return (labelled.join(sizes, "cluster")
             .select("source_file", "line_no", F.col("cluster.f").alias("cluster_file"),
                     F.col("cluster.l").alias("cluster_line"), "cluster_size"))

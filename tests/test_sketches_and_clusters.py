@@ -95,6 +95,26 @@ def test_clusters_on_a_chain(spark):
     assert got[("f3", 2)] == (("f1", 2), 5)
 
 
+def test_rows_of_a_large_cluster_are_split_over_tasks(spark, capsys):
+    # Made-up people: all share a local part, so every row belongs to one cluster.
+    rows = spark.range(20_000).selectExpr("concat('f', id % 7) AS source_file", "id AS line_no", "concat('N', id % 900) AS first_name",
+                                          "'Lee' AS last_name", "concat('a@', id % 5) AS email")
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        clusters = CL.registrant_clusters(rows.repartition(8))
+        assert {r.cluster_size for r in clusters.collect()} == {20_000}
+        clusters.explain()
+        assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_clusters_match_brute_force(spark, small_dir):
     regs = read_registrations(spark, small_dir).select("source_file", "line_no", "first_name", "last_name", "email")
     rows = [tuple(r) for r in regs.collect()]
