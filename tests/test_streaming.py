@@ -114,6 +114,21 @@ def test_parquet_rows_stream(spark, scratch):
     assert normalise(spark_rows(stream_intake_rows(store).select(*I.INTAKE_COLUMNS))) == normalise(spark_rows(want.select(*I.INTAKE_COLUMNS)))
 
 
+def test_counts_keep_no_state(spark, scratch):
+    rows = spark.createDataFrame([("s/reg_20251201.csv", i, "Ann", "Lee", "a@x.example", "Student", None, None) for i in range(6)], REGISTRATIONS_SCHEMA)
+    rows.repartition(3).write.parquet(f"{scratch}/rows")
+    manifest = spark.createDataFrame([("s/reg_20251201.csv", dt.datetime(2025, 12, 4), HEADER, None, None)], DELIVERIES_SCHEMA)
+    manifest.write.parquet(f"{scratch}/manifest")
+    for _ in range(2):  # the second start finds nothing new
+        streams = [*CS.start_registration_counts(spark, f"{scratch}/rows", f"{scratch}/a", f"{scratch}/ck-a", files_per_trigger=1),
+                   *CS.start_delivery_validation(spark, f"{scratch}/manifest", f"{scratch}/rows", f"{scratch}/b", f"{scratch}/ck-b", 1)]
+        for query in streams:
+            query.awaitTermination()
+            assert not any(progress.stateOperators for progress in query.recentProgress)
+        assert [tuple(r) for r in CS.registration_counts_result(spark, f"{scratch}/a").collect()] == [("20251201", "Student", 6, 1)]
+        assert [r.data_rows for r in CS.delivery_validation_result(spark, f"{scratch}/b").collect()] == [6]
+
+
 def test_registration_count_stream(spark, scratch):
     rows = spark.createDataFrame(
         [("s/reg_20251201.csv", i, f"F{i % 3}", "L", None, None if i % 4 == 0 else "Student", None, None)
