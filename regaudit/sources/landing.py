@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +55,8 @@ class _Lines:
         self.open_quote = not self.between_records
 
 
-def parse_file(content: bytes | None) -> tuple[str, list[str], list[list[str]]]:
-    """(status, header, records) of a file's bytes.
+def scan_file(content: bytes | None, take: Callable[[list[str]], object]) -> tuple[str, list[str]]:
+    """(status, header) of a file's bytes; ``take`` gets its records one by one.
 
     The status is ``accepted``, or else ``encoding`` (not UTF-8), ``header`` (a
     required column is missing or named twice) or ``record`` (a record has more
@@ -65,33 +66,51 @@ def parse_file(content: bytes | None) -> tuple[str, list[str], list[list[str]]]:
     try:
         lines = _Lines((content or b"").removeprefix(BYTE_ORDER_MARK).decode("utf-8"))
     except UnicodeDecodeError:
-        return "encoding", [], []
+        return "encoding", []
     csv.field_size_limit(sys.maxsize)
-    records = []
+    header, most = None, 0
     for record in csv.reader(lines):
-        records.append(record)
         lines.between_records = True
-    header = records.pop(0) if records else []
+        if header is None:
+            header = record
+        else:
+            most = max(most, len(record))
+            take(record)
+    header = header or []
     if any(header.count(name) != 1 for name in REQUIRED_HEADERS):
-        return "header", header, []
-    if lines.open_quote or any(len(record) > len(header) for record in records):
-        return "record", header, []
-    return ACCEPTED, header, records
+        return "header", header
+    if lines.open_quote or most > len(header):
+        return "record", header
+    return ACCEPTED, header
+
+
+def parse_file(content: bytes | None) -> tuple[str, list[str], list[list[str]]]:
+    """(status, header, records) of a file's bytes; only an accepted file has records (see :func:`scan_file`)."""
+    records = []
+    status, header = scan_file(content, records.append)
+    return status, header, records if status == ACCEPTED else []
+
+
+def _count_records(content: bytes | None) -> tuple[str, list[str], int]:
+    """(status, header, number of records) of a file's bytes, without keeping the records."""
+    numbers = itertools.count()
+    status, header = scan_file(content, lambda record: next(numbers))
+    return status, header, next(numbers) if status == ACCEPTED else 0
 
 
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [parse_file(content) for content in batch["content"].to_pylist()]
+        found = [_count_records(content.as_py()) for content in batch["content"]]
         yield pa.RecordBatch.from_arrays(
             [batch["source_file"], batch["landed_at"], pa.array([f[0] for f in found], pa.string()),
-             pa.array([f[1] for f in found], pa.list_(pa.string())), pa.array([len(f[2]) for f in found], pa.int64()), batch["byte_size"]],
+             pa.array([f[1] for f in found], pa.list_(pa.string())), pa.array([f[2] for f in found], pa.int64()), batch["byte_size"]],
             ["source_file", "landed_at", "found", "header", "records", "byte_size"])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for source_file, content in zip(batch["source_file"].to_pylist(), batch["content"].to_pylist()):
-            status, header, records = parse_file(content)
+        for source_file, content in zip(batch["source_file"].to_pylist(), batch["content"]):
+            status, header, records = parse_file(content.as_py())
             own = [header.index(name) for name in REQUIRED_HEADERS] if status == ACCEPTED else []
             others = [i for i in range(len(header)) if i not in own]
             for first in range(0, len(records), _BATCH):

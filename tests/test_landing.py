@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from frames import deliveries
 
-from regaudit.sources.landing import LANDING_SCHEMA, check_landed_files, parse_file, read_landed_records
+from regaudit.sources.landing import LANDING_SCHEMA, _check, check_landed_files, parse_file, read_landed_records
 
 HEADER = "FIRST NAME,LAST NAME,COMPANY EMAIL,LABEL"
 
@@ -45,6 +47,17 @@ def test_statuses(content, status):
     assert parse_file(content)[0] == status
 
 
+def test_checking_keeps_no_records():
+    # Made-up files: the records of one take about 30 MB as lists.
+    content = (HEADER + "\n" + "a,b,c,d\n" * 200_000).encode()
+    batch = pa.RecordBatch.from_pydict({"source_file": ["f"] * 3, "landed_at": [None] * 3, "content": [content] * 3, "byte_size": [0] * 3})
+    tracemalloc.start()
+    [checked] = _check(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert checked["records"].to_pylist() == [200_000] * 3 and peak < 8 * len(content)
+
+
 def test_files_are_checked_and_read(spark):
     files = {
         "in/reg_20251203.csv": b'LABEL,site code,LAST NAME,"FIRST NAME",COMPANY EMAIL,CONSENT\nStudent,7,Lee,Ann,a@x.example\n',
