@@ -8,7 +8,8 @@
 * Delivery checks: each delivered file is validated as its manifest row
   arrives, rejected files go to a quarantine list in the same micro-batch,
   and row counts per file are added up in the same way from the registration
-  rows; the published result joins the two.
+  rows. Batches only add to what is published; reading the result keeps each
+  file's last delivery and joins the counts.
 
 Both publish through ``foreachBatch`` into
 :class:`regaudit.sources.snapshots.Snapshots`, keyed by batch id.
@@ -73,16 +74,8 @@ def start_delivery_validation(spark: SparkSession, deliveries_source: str, rows_
     quarantine = Snapshots(spark, f"{out_root}/quarantine")
 
     def files_sink(batch: DataFrame, batch_id: int) -> None:
-        if seen.last_batch() is not None and batch_id <= seen.last_batch():
-            return
-        previous = seen.read()
-        merged = batch if previous is None else previous.unionByName(batch)
-        latest = (merged.groupBy("source_file")
-                  .agg(F.max_by(F.struct(*[c for c in merged.columns if c != "source_file"]), "delivered_at").alias("s"))
-                  .select("source_file", "s.*"))
-        bad = latest.filter(F.col("status") == D.STATUS_REJECTED).select("source_file", "token", "missing")
-        quarantine.publish(bad, batch_id)
-        seen.publish(latest, batch_id)
+        quarantine.add(batch.filter(F.col("status") == D.STATUS_REJECTED).select("source_file", "delivered_at"), batch_id)
+        seen.add(batch, batch_id)
 
     w = (checked.writeStream.foreachBatch(files_sink)
          .option("checkpointLocation", f"{checkpoint_root}/files"))
@@ -92,9 +85,19 @@ def start_delivery_validation(spark: SparkSession, deliveries_source: str, rows_
                                      available_now)]
 
 
+def _last_deliveries(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Every file as it was delivered last."""
+    files = Snapshots(spark, f"{out_root}/files").read()
+    if files is None:
+        return None
+    return (files.groupBy("source_file")
+            .agg(F.max_by(F.struct(*[c for c in files.columns if c != "source_file"]), "delivered_at").alias("s"))
+            .select("source_file", "s.*"))
+
+
 def delivery_validation_result(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest validation of every delivered file seen so far."""
-    files = Snapshots(spark, f"{out_root}/files").read()
+    files = _last_deliveries(spark, out_root)
     counts = Snapshots(spark, f"{out_root}/counts").read()
     if files is None:
         return spark.createDataFrame([], "source_file string, token string, missing array<string>, "
@@ -108,4 +111,9 @@ def delivery_validation_result(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def quarantined_files(spark: SparkSession, out_root: str) -> DataFrame | None:
-    return Snapshots(spark, f"{out_root}/quarantine").read()
+    """Rejected files that were not delivered anew since."""
+    rejected, files = Snapshots(spark, f"{out_root}/quarantine").read(), _last_deliveries(spark, out_root)
+    if rejected is None or files is None:
+        return None
+    return (files.filter(F.col("status") == D.STATUS_REJECTED).join(rejected, ["source_file", "delivered_at"], "left_semi")
+            .select("source_file", "token", "missing"))

@@ -129,6 +129,22 @@ def test_counts_keep_no_state(spark, scratch):
         assert [r.data_rows for r in CS.delivery_validation_result(spark, f"{scratch}/b").collect()] == [6]
 
 
+def test_delivery_checks_only_add_to_what_is_published(spark, scratch):
+    first, second = "s/reg_20251201.csv", "s/reg_20251202.csv"
+    spark.createDataFrame([], REGISTRATIONS_SCHEMA).write.parquet(f"{scratch}/rows")
+    rejected = []
+    for day, name, header in ((1, first, HEADER[:3]), (2, second, HEADER[:3]), (3, first, HEADER)):
+        manifest = spark.createDataFrame([(name, dt.datetime(2025, 12, day), header, None, None)], DELIVERIES_SCHEMA)
+        manifest.write.mode("append").parquet(f"{scratch}/manifest")
+        for query in CS.start_delivery_validation(spark, f"{scratch}/manifest", f"{scratch}/rows", f"{scratch}/out", f"{scratch}/ck"):
+            query.awaitTermination()
+        rejected.append({r.source_file for r in CS.quarantined_files(spark, f"{scratch}/out").collect()})
+    assert rejected == [{first}, {first, second}, {second}]
+    assert {r.source_file: r.status for r in CS.delivery_validation_result(spark, f"{scratch}/out").collect()} == {first: "pending", second: "rejected"}
+    files = LedgerStore(spark, f"{scratch}/out/files").latest().ledger_paths
+    assert [spark.read.parquet(path).count() for path in files if spark.read.parquet(path).count()] == [1, 1, 1]
+
+
 def test_registration_count_stream(spark, scratch):
     rows = spark.createDataFrame(
         [("s/reg_20251201.csv", i, f"F{i % 3}", "L", None, None if i % 4 == 0 else "Student", None, None)
