@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from regaudit.llm import near_duplicates
 from regaudit.llm.decontamination import find_leaks
 from regaudit.llm.mixing import mix_sources
 from regaudit.llm.near_duplicates import _send, near_duplicate_groups
@@ -72,6 +73,18 @@ def test_copies_linked_only_to_their_original(spark):
     assert len(groups) == 3001 and {r.component_id for r in groups} == {0}
 
 
+def test_later_searches_leave_out_documents_unlike_all_others(spark, monkeypatch):
+    # Invented texts: 400 documents with nothing in common, and two versions of one more.
+    rng, searched = random.Random(6), []
+    rows = [(i, " ".join(some_words(rng, 60))) for i in range(401)]
+    rows.append((401, rows[400][1] + " more"))
+    search = near_duplicates._neighbour_pairs
+    monkeypatch.setattr(near_duplicates, "_neighbour_pairs", lambda sets, *rest: searched.append(sets.count()) or search(sets, *rest))
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: min(i, 400) for i, _ in rows}
+    assert searched[:3] == [402] * 3 and max(searched[3:]) == 2
+
+
 def test_large_sides_do_not_pass_through_the_driver(spark, capsys):
     for rows, sent in ((1000, True), (300_000, False)):
         _send(spark.range(rows).checkpoint()).explain(True)
