@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -85,6 +88,22 @@ def test_later_searches_leave_out_documents_unlike_all_others(spark, monkeypatch
     assert searched[:3] == [402] * 3 and max(searched[3:]) == 2
 
 
+def test_reading_many_neighbours_takes_little_memory():
+    # Invented signatures: 10,000 that are all alike, each a group of its own.
+    size = 10_000
+    symbols = np.random.default_rng(2).integers(0, 2, (size, near_duplicates.SYMBOLS), np.uint8)
+    rows = sorted(row.tobytes() for row in symbols)
+    ids = pa.array(np.arange(size))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(size, np.int32)), pa.array(rows, pa.binary()), ids, ids, ids],
+                                       ["forest_order", "symbols", "doc_id", "group", "centre"])
+    tracemalloc.start()
+    try:
+        pairs = sum(found.num_rows for found in near_duplicates._neighbours(128, near_duplicates.SYMBOLS)(iter([batch])))
+        assert pairs and tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_large_sides_do_not_pass_through_the_driver(spark, capsys):
     for rows, sent in ((1000, True), (300_000, False)):
         _send(spark.range(rows).checkpoint()).explain(True)
