@@ -104,6 +104,24 @@ def test_reading_many_neighbours_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_a_crowd_of_mere_look_alikes_makes_few_pairs(spark):
+    # Invented texts: each of 400 documents is about 60% similar to every other; two more are linked to the first and second.
+    rng = random.Random(12)
+    original, rows = some_words(rng, 300), []
+    for i in range(400):
+        changed = list(original)
+        for part in range(8):
+            changed[part * 37 + rng.randrange(5, 32)] = f"new{i}x{part}"
+        rows.append((i, " ".join(changed)))
+    rows += [(400 + i, rows[i][1] + " and more") for i in range(2)]
+    signed = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(
+        near_duplicates._sign, "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary, sketch binary")
+    sets = signed.withColumn("group", F.col("doc_id")).withColumn("centre", F.col("doc_id"))
+    pairs = near_duplicates._neighbour_pairs(sets, None, 4, near_duplicates.ORDERS, 128, 75).filter("a != b").collect()
+    assert {(0, 400), (1, 401)} <= {(r.a, r.b) for r in pairs}
+    assert len(pairs) < 2 * len(rows)
+
+
 def test_large_sides_do_not_pass_through_the_driver(spark, capsys):
     for rows, sent in ((1000, True), (300_000, False)):
         _send(spark.range(rows).checkpoint()).explain(True)
